@@ -27,8 +27,10 @@ def row_ngrams(df: DataFrame, n: int = 2, col: str = "line",
     """N-grams that never cross a row: ``keep`` columns, ``pos``, ``ngram``."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    return df.select(*keep, F.posexplode(ngrams_of(letter_words(col), n))
-                     .alias("pos", "ngram"))
+    # the words are projected once; the n-gram lambda then reads the column
+    words = df.select(*keep, letter_words(col).alias("__w"))
+    return words.select(*keep, F.posexplode(ngrams_of(F.col("__w"), n))
+                        .alias("pos", "ngram"))
 
 
 def stream_words(df: DataFrame, col: str = "line", file_col: str = "file",
