@@ -243,3 +243,157 @@ def top_abstract_ngrams(spark: SparkSession, data_dir: str, n: int = 4, k: int =
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Line files below ``path`` (plain or gzip) as ``file, line_no, line``."""
     return read_lines(spark, path)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# they state what the jobs above return and serve as their tests.  DuckDB's
+# lower() uses simple case mapping, so the word expression spells out the two
+# full-mapping cases that occur in letter words: a final capital sigma and a
+# dotted capital I.
+
+def _sql_words(col: str) -> str:
+    return (f"list_transform(regexp_extract_all({col}, '\\p{{L}}+'), lambda w: "
+            "CASE WHEN length(w) > 1 AND right(w, 1) = 'Σ' "
+            "THEN lower(replace(left(w, length(w) - 1), 'İ', 'i' || chr(775))) || 'ς' "
+            "ELSE lower(replace(w, 'İ', 'i' || chr(775))) END)")
+
+
+WORDS_SQL = f"""
+SELECT file, line_no, CAST(p - 1 AS INTEGER) AS pos, ws[p] AS word
+FROM (SELECT file, line_no, {_sql_words('line')} AS ws FROM corpus_lines)
+CROSS JOIN LATERAL (SELECT unnest(generate_series(1, len(ws))) AS p)
+"""
+
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest({_sql_words('line')}) AS word FROM corpus_lines)
+GROUP BY word
+"""
+
+CORPUS_WORD_STATS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS n_total, CAST(count(DISTINCT word) AS BIGINT) AS n_unique
+FROM ({WORDS_SQL})
+"""
+
+WORD_COUNT_REPORT_SQL = f"""
+WITH c AS ({WORD_COUNTS_SQL}),
+t AS (SELECT CAST(sum(count) AS BIGINT) AS n_total, CAST(count(*) AS BIGINT) AS n_unique FROM c),
+r AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count FROM c)
+SELECT rank, word, count, n_total, n_unique FROM r, t WHERE rank <= 10
+"""
+
+RAREST_WORDS_SQL = f"""
+WITH c AS ({WORD_COUNTS_SQL})
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY count, word) AS INTEGER) AS rank, word, count
+               FROM c) WHERE rank <= 20
+"""
+
+WORD_COUNT_SORTED_SQL = f"""
+SELECT word, count, row_number() OVER (ORDER BY count DESC, word) AS rank
+FROM ({WORD_COUNTS_SQL})
+"""
+
+ROW_NGRAMS_SQL = f"""
+SELECT file, line_no, CAST(p - 1 AS INTEGER) AS pos, array_to_string(ws[p:p + 1], ' ') AS ngram
+FROM (SELECT file, line_no, {_sql_words('line')} AS ws FROM corpus_lines)
+CROSS JOIN LATERAL (SELECT unnest(generate_series(1, len(ws) - 1)) AS p)
+"""
+
+NGRAM_COUNT_ROW_SCOPE_SQL = f"""
+SELECT ngram, count(*) AS count FROM (
+  SELECT array_to_string(ws[p:p + 3], ' ') AS ngram
+  FROM (SELECT {_sql_words('line')} AS ws FROM corpus_lines)
+  CROSS JOIN LATERAL (SELECT unnest(generate_series(1, len(ws) - 3)) AS p))
+GROUP BY ngram
+"""
+
+STREAM_WORDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY file, line_no, p) - 1 AS pos, ws[p] AS word
+FROM (SELECT file, line_no, {_sql_words('line')} AS ws FROM corpus_lines)
+CROSS JOIN LATERAL (SELECT unnest(generate_series(1, len(ws))) AS p)
+"""
+
+STREAM_TRIGRAMS_SQL = f"""
+SELECT pos, ngram FROM (
+  SELECT pos, word || ' ' || lead(word, 1) OVER (ORDER BY pos) || ' '
+              || lead(word, 2) OVER (ORDER BY pos) AS ngram
+  FROM ({STREAM_WORDS_SQL})) WHERE ngram IS NOT NULL
+"""
+
+NGRAM_COUNT_CORPUS_SCOPE_SQL = f"""
+SELECT ngram, count(*) AS count FROM ({STREAM_TRIGRAMS_SQL}) GROUP BY ngram
+"""
+
+CORPUS_NGRAM_STATS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS n_total, CAST(count(DISTINCT ngram) AS BIGINT) AS n_unique
+FROM ({STREAM_TRIGRAMS_SQL})
+"""
+
+NGRAM_EXTRACTION_SQL = f"""
+SELECT pos, ngram FROM (
+  SELECT pos, word || ' ' || lead(word, 1) OVER (ORDER BY pos) || ' '
+              || lead(word, 2) OVER (ORDER BY pos) || ' '
+              || lead(word, 3) OVER (ORDER BY pos) AS ngram
+  FROM ({STREAM_WORDS_SQL})) WHERE ngram IS NOT NULL
+"""
+
+NGRAM_COUNT_REPORT_SQL = f"""
+WITH g AS (
+  SELECT word || ' ' || lead(word, 1) OVER (ORDER BY pos) AS ngram FROM ({STREAM_WORDS_SQL})),
+c AS (SELECT ngram, count(*) AS count FROM g WHERE ngram IS NOT NULL GROUP BY ngram),
+t AS (SELECT CAST(sum(count) AS BIGINT) AS n_total, CAST(count(*) AS BIGINT) AS n_unique FROM c),
+r AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, ngram) AS INTEGER) AS rank, ngram, count FROM c)
+SELECT rank, ngram, count, n_total, n_unique FROM r, t WHERE rank <= 10
+"""
+
+HEAD_LINES_SQL = "SELECT file, line_no, line FROM corpus_lines WHERE line_no <= 10"
+
+SORTED_LINES_SQL = """
+SELECT row_number() OVER (ORDER BY line) AS rank, line FROM corpus_lines
+"""
+
+LINE_RUN_COUNTS_SQL = """
+WITH g AS (
+  SELECT file, line_no, line,
+         line_no - row_number() OVER (PARTITION BY file, line ORDER BY line_no) AS grp
+  FROM corpus_lines)
+SELECT file, min(line_no) AS first_line_no, line, count(*) AS count,
+       lpad(CAST(count(*) AS VARCHAR), 10, '0') AS padded_count
+FROM g GROUP BY file, line, grp
+"""
+
+SPACE_WORD_COUNT_SQL = """
+WITH t AS (
+  SELECT CASE WHEN line = '' THEN ['']
+              WHEN rtrim(line, ' ') = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(rtrim(line, ' '), ' ') END AS toks
+  FROM corpus_lines)
+SELECT tok AS word, count(*) AS count FROM (SELECT unnest(toks) AS tok FROM t) GROUP BY tok
+"""
+
+COUNT_LINES_PARSE_SQL = """
+SELECT file, line_no, string_split(line, chr(9))[1] AS key,
+       CASE WHEN regexp_full_match(coalesce(string_split(line, chr(9))[2], ''), '-?[0-9]+')
+            THEN TRY_CAST(string_split(line, chr(9))[2] AS BIGINT) END AS count
+FROM count_lines
+"""
+
+COUNT_TABLE_MERGE_SQL = f"""
+SELECT key, CAST(sum(count) AS BIGINT) AS count FROM ({COUNT_LINES_PARSE_SQL})
+WHERE count IS NOT NULL GROUP BY key
+"""
+
+ABSTRACTS_SQL = """
+SELECT file, line_no,
+       replace(substr(line, instr(line, ' "') + 2,
+                      instr(line, '"@es .') - instr(line, ' "') - 2), '\\"', '"') AS text
+FROM abstract_triples
+WHERE instr(line, ' "') > 1 AND instr(line, '"@es .') > instr(line, ' "')
+"""
+
+ABSTRACT_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest({_sql_words('text')}) AS word FROM ({ABSTRACTS_SQL}))
+GROUP BY word
+"""

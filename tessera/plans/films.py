@@ -265,3 +265,128 @@ def cast_list_top_stars(spark: SparkSession, data_dir: str,
     ratings, _ = I.ingest_rating_list(_rating_lines(spark, data_dir))
     counts = M.good_movie_counts(credits, ratings)
     return _rank_stars(counts, out_dir or work_dir(spark, "list-top-stars"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# they state what the jobs above return and serve as their tests.
+
+_TH = "SELECT title, year, num, star FROM film_roles WHERE type = 'THEATRICAL_MOVIE'"
+_KEY_EQ = ("a.title = b.title AND a.year IS NOT DISTINCT FROM b.year "
+           "AND a.num IS NOT DISTINCT FROM b.num")
+
+THEATRICAL_ROLES_SQL = _TH
+
+RATED_EPISODES_SQL = """
+SELECT title, year, num, episode, score FROM film_ratings
+WHERE type = 'TV_SERIES' AND episode IS NOT NULL
+"""
+
+GOOD_MOVIES_SQL = """
+SELECT title, year, num, votes, score FROM film_ratings
+WHERE type = 'THEATRICAL_MOVIE' AND votes >= 10001 AND score >= 7.8
+"""
+
+COSTAR_PAIRS_SQL = f"""
+SELECT a.title, a.year, a.num, a.star AS star_a, b.star AS star_b
+FROM ({_TH}) a JOIN ({_TH}) b ON {_KEY_EQ} AND a.star < b.star
+"""
+
+CAST_PAIRS_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY title, year, num ORDER BY star) AS i
+           FROM ({_TH}))
+SELECT a.title, a.year, a.num, a.star AS star_a, b.star AS star_b
+FROM c a JOIN c b ON {_KEY_EQ} AND a.i < b.i
+"""
+
+COSTAR_COUNT_SQL = f"""
+SELECT star_a, star_b, count(*) AS count FROM ({COSTAR_PAIRS_SQL}) GROUP BY star_a, star_b
+"""
+
+TOP_COSTAR_PAIRS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count DESC, star_a, star_b) AS INTEGER) AS rank,
+         star_a, star_b, count FROM ({COSTAR_COUNT_SQL})) WHERE rank <= 10
+"""
+
+COSTAR_COUNT_SORTED_SQL = f"""
+SELECT star_a, star_b, count, row_number() OVER (ORDER BY count DESC, star_a, star_b) AS rank
+FROM ({COSTAR_COUNT_SQL})
+"""
+
+COACTOR_COUNT_SORTED_SQL = f"""
+WITH p AS (SELECT star_a, star_b, count(*) AS count FROM ({CAST_PAIRS_SQL}) GROUP BY ALL)
+SELECT star_a, star_b, count, row_number() OVER (ORDER BY count DESC, star_a, star_b) AS rank
+FROM p
+"""
+
+_EPS = RATED_EPISODES_SQL
+
+SERIES_AVG_SQL = f"""
+SELECT title, year, num,
+       CAST(sum(CAST(round(score * 10) AS BIGINT)) AS DOUBLE) / (count(*) * 10) AS avg_score
+FROM ({_EPS}) GROUP BY title, year, num
+"""
+
+SERIES_AVG_TITLE_YEAR_SQL = f"""
+SELECT title, year,
+       CAST(sum(CAST(round(score * 10) AS BIGINT)) AS DOUBLE) / (count(*) * 10) AS avg_score
+FROM ({_EPS}) GROUP BY title, year
+"""
+
+SERIES_INFO_SQL = f"""
+WITH e AS ({_EPS}),
+m AS (SELECT title, year, num, max(score) AS best_score,
+             CAST(sum(CAST(round(score * 10) AS BIGINT)) AS DOUBLE) / (count(*) * 10) AS avg_score
+      FROM e GROUP BY title, year, num)
+SELECT m.title, m.year, m.num, m.title || '#' || CAST(coalesce(m.year, -1) AS VARCHAR) AS label,
+       array_to_string(list_sort(list(e.episode)), '|') AS best_episodes,
+       m.best_score, m.avg_score
+FROM m JOIN e ON e.title = m.title AND e.year IS NOT DISTINCT FROM m.year
+              AND e.num IS NOT DISTINCT FROM m.num AND e.score = m.best_score
+GROUP BY m.title, m.year, m.num, m.best_score, m.avg_score
+"""
+
+BEST_EPISODES_SQL = f"""
+SELECT title, year, num, best_episodes, best_score FROM ({SERIES_INFO_SQL})
+"""
+
+_GOOD_KEYS = f"SELECT DISTINCT title, year, num FROM ({GOOD_MOVIES_SQL})"
+
+STAR_GOOD_MOVIES_SQL = f"""
+SELECT r.star, r.gender, r.title, r.year, r.num,
+       (r.type = 'THEATRICAL_MOVIE' AND EXISTS (
+          SELECT 1 FROM ({_GOOD_KEYS}) g WHERE g.title = r.title
+            AND g.year IS NOT DISTINCT FROM r.year AND g.num IS NOT DISTINCT FROM r.num)) AS is_good
+FROM film_roles r
+"""
+
+COSTAR_GOOD_MOVIES_SQL = f"""
+WITH c AS (SELECT DISTINCT t.title, t.year, t.num, t.star FROM ({_TH}) t
+           JOIN ({_GOOD_KEYS}) g ON g.title = t.title AND g.year IS NOT DISTINCT FROM t.year
+                                 AND g.num IS NOT DISTINCT FROM t.num)
+SELECT a.star AS star_a, b.star AS star_b, count(*) AS good_movies
+FROM c a JOIN c b ON {_KEY_EQ} AND a.star < b.star GROUP BY a.star, b.star
+"""
+
+TOP_STARS_BY_GENDER_SQL = f"""
+WITH s AS (SELECT DISTINCT gender, star FROM film_roles),
+h AS (SELECT r.gender, r.star, count(DISTINCT (r.title, r.year, r.num)) AS n
+      FROM film_roles r JOIN ({_GOOD_KEYS}) g ON g.title = r.title
+        AND g.year IS NOT DISTINCT FROM r.year AND g.num IS NOT DISTINCT FROM r.num
+      WHERE r.type = 'THEATRICAL_MOVIE' GROUP BY r.gender, r.star),
+c AS (SELECT s.gender, s.star, CAST(coalesce(h.n, 0) AS BIGINT) AS good_movies
+      FROM s LEFT JOIN h ON h.gender = s.gender AND h.star = s.star)
+SELECT gender, star, good_movies,
+       row_number() OVER (PARTITION BY gender ORDER BY good_movies DESC, star) AS rank
+FROM c
+"""
+
+FILM_TSV_ROUNDTRIP_SQL = """
+SELECT nullif(nullif(star, 'null'), '') AS star, nullif(nullif(title, 'null'), '') AS title,
+       nullif(year, -1) AS year, nullif(nullif(num, 'null'), '') AS num,
+       nullif(nullif(type, 'null'), '') AS type, nullif(nullif(episode, 'null'), '') AS episode,
+       nullif(billing, -1) AS billing, nullif(nullif(role, 'null'), '') AS role,
+       nullif(nullif(gender, 'null'), '') AS gender
+FROM film_roles
+"""

@@ -129,3 +129,82 @@ def keyword_burst_levels(spark: SparkSession, data_dir: str,
 def topic_records(spark: SparkSession, topic: str, servers: str | None = None) -> DataFrame:
     """The records of a topic as a batch table."""
     return read_topic_batch(spark, topic, servers)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# they state what the jobs above return and serve as their tests.
+
+_CTRL = "chr(0) || chr(1) || chr(2) || chr(3) || chr(4) || chr(5) || chr(6) || chr(7) || " \
+        "chr(8) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(14) || " \
+        "chr(15) || chr(16) || chr(17) || chr(18) || chr(19) || chr(20) || chr(21) || " \
+        "chr(22) || chr(23) || chr(24) || chr(25) || chr(26) || chr(27) || chr(28) || " \
+        "chr(29) || chr(30) || chr(31) || chr(32)"
+
+
+def _sql_widths(tbl: str) -> str:
+    return f"""
+    SELECT file, line_no, line,
+           CAST(CASE WHEN line = '' THEN 1
+                     WHEN rtrim(line, chr(9)) = '' THEN 0
+                     ELSE len(string_split(rtrim(line, chr(9)), chr(9))) END AS INTEGER) AS width
+    FROM {tbl}"""
+
+
+def _sql_kept(tbl: str, min_width: int) -> str:
+    return f"""
+    SELECT w.* FROM ({_sql_widths(tbl)}) w
+    JOIN (SELECT file, width AS expected FROM ({_sql_widths(tbl)}) WHERE line_no = 1) f
+      ON f.file = w.file
+    WHERE w.width = f.expected AND w.width >= {min_width}"""
+
+
+def _sql_field(i: int, name: str) -> str:
+    return f"trim(string_split(line, chr(9))[{i + 1}], {_CTRL}) AS {name}"
+
+
+UNEVEN_ROWS_REJECTED_SQL = " UNION ALL ".join(f"""
+SELECT '{tbl}' AS "table", w.file, w.line_no, w.width, f.expected
+FROM ({_sql_widths(tbl)}) w
+LEFT JOIN (SELECT file, width AS expected FROM ({_sql_widths(tbl)}) WHERE line_no = 1) f
+  ON f.file = w.file
+WHERE f.expected IS NULL OR w.width <> f.expected""" for tbl in ("raw_users", "raw_tweets"))
+
+CLEAN_TWEETS_SQL = "SELECT file, line_no, " + ", ".join(
+    _sql_field(i, n) for i, n in K.TWEET_FIELDS.items()) + \
+    f" FROM ({_sql_kept('raw_tweets', 14)})"
+
+CLEAN_USERS_SQL = "SELECT file, line_no, " + ", ".join(
+    _sql_field(i, f"c{i}") for i in K.USER_FIELDS) + f" FROM ({_sql_kept('raw_users', 20)})"
+
+CLEAN_GEO_SQL = "SELECT * FROM (SELECT file, line_no, " + ", ".join(
+    _sql_field(i, n) for i, n in K.GEO_FIELDS.items()) + \
+    f" FROM ({_sql_kept('raw_tweets', 34)})) WHERE " + " + ".join(
+    f"CAST({n} = 'NULL' AS INTEGER)" for n in K.GEO_FIELDS.values()) + " <> 5"
+
+KEYWORD_FILTER_TWEETS_SQL = f"""
+SELECT * FROM ({CLEAN_TWEETS_SQL})
+WHERE lower(text) LIKE '%terremoto%' OR lower(text) LIKE '%temblor%'
+   OR lower(text) LIKE '%sismo%' OR lower(text) LIKE '%quake%'
+"""
+
+_LEVEL = ("CASE WHEN span_s <= 25 THEN 'major' WHEN span_s <= 50 THEN 'minor' "
+          "ELSE 'none' END")
+
+
+def _sql_bursts(source: str) -> str:
+    return f"""
+    SELECT partition, "offset", span_s, {_LEVEL} AS level FROM (
+      SELECT partition, "offset",
+             sec - lag(sec, 49) OVER (PARTITION BY partition ORDER BY "offset") AS span_s
+      FROM (SELECT partition, "offset", CAST(trunc(epoch_ms("timestamp") / 1000) AS BIGINT) AS sec
+            FROM ({source})))
+    WHERE span_s IS NOT NULL"""
+
+
+BURST_LEVELS_BATCH_SQL = _sql_bursts("SELECT * FROM tweet_stream")
+
+KEYWORD_BURST_LEVELS_SQL = _sql_bursts("""
+SELECT * FROM tweet_stream
+WHERE lower(value) LIKE '%terremoto%' OR lower(value) LIKE '%temblor%'
+   OR lower(value) LIKE '%sismo%' OR lower(value) LIKE '%quake%'""")
