@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tessera.plans import corpus, films, tweets
 
+from .conftest import data_root
 from .oracle import assert_same, duck
 
 CASES = [
@@ -58,3 +61,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), duck(sf01), sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
+    """The same on a small copy full of nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_root(), "odd")
+    assert_same(job(spark, odd), duck(odd), sql)
