@@ -112,10 +112,14 @@ def lag_within(df: DataFrame, idx_col: str, value_col: str, k: int, out_col: str
     bucket = max(bucket, k)
     part = _cols(part_cols)
     b = F.floor(F.col(idx_col) / F.lit(bucket)).cast("long")
-    own = df.withColumn("__b", b).withColumn("__own", F.lit(True))
-    spill = (df.filter(F.pmod(F.col(idx_col), F.lit(bucket)) >= bucket - k)
-             .withColumn("__b", b + 1).withColumn("__own", F.lit(False)))
-    both = own.unionByName(spill)
+    # one pass: every row goes to its bucket, the last k of a bucket also
+    # to the next one (a generator, not a union that would re-run the input)
+    spill = F.pmod(F.col(idx_col), F.lit(bucket)) >= bucket - k
+    targets = F.when(spill, F.array(F.struct(b.alias("b"), F.lit(True).alias("own")),
+                                    F.struct((b + 1).alias("b"), F.lit(False).alias("own"))))
+    targets = targets.otherwise(F.array(F.struct(b.alias("b"), F.lit(True).alias("own"))))
+    both = df.withColumn("__t", F.explode(targets)).select(
+        "*", F.col("__t.b").alias("__b"), F.col("__t.own").alias("__own")).drop("__t")
     w = Window.partitionBy(*part, "__b").orderBy(idx_col)
     return (both.withColumn(out_col, F.lag(value_col, k).over(w))
             .filter("__own").drop("__b", "__own"))
@@ -134,10 +138,12 @@ def leads_within(df: DataFrame, idx_col: str, value_col: str, n: int,
     bucket = max(bucket, n)
     part = _cols(part_cols)
     b = F.floor(F.col(idx_col) / F.lit(bucket)).cast("long")
-    own = df.withColumn("__b", b).withColumn("__own", F.lit(True))
-    spill = (df.filter((F.pmod(F.col(idx_col), F.lit(bucket)) < n) & (b > 0))
-             .withColumn("__b", b - 1).withColumn("__own", F.lit(False)))
-    both = own.unionByName(spill)
+    spill = (F.pmod(F.col(idx_col), F.lit(bucket)) < n) & (b > 0)
+    targets = F.when(spill, F.array(F.struct(b.alias("b"), F.lit(True).alias("own")),
+                                    F.struct((b - 1).alias("b"), F.lit(False).alias("own"))))
+    targets = targets.otherwise(F.array(F.struct(b.alias("b"), F.lit(True).alias("own"))))
+    both = df.withColumn("__t", F.explode(targets)).select(
+        "*", F.col("__t.b").alias("__b"), F.col("__t.own").alias("__own")).drop("__t")
     w = Window.partitionBy(*part, "__b").orderBy(idx_col)
     for j, name in enumerate(out_cols, start=1):
         both = both.withColumn(name, F.lead(value_col, j).over(w))

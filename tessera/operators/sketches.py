@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import checkpoint_root
+
 #: Relative standard deviation of the distinct-count sketch.  The stated
 #: error bound is five of these, a margin well past any observed deviation.
 DISTINCT_RSD = 0.01
@@ -74,6 +76,10 @@ def frequent_items(df: DataFrame, col: str, phi: float) -> DataFrame:
     m = math.ceil(2 / phi)
     fn, schema = _summaries(m, col)
     summ = df.select(F.col(col).cast("string").alias(col)).mapInPandas(fn, schema)
+    # at most m + 1 rows per task: checkpoint them so the totals and the items
+    # below read the summaries instead of re-running the tasks
+    checkpoint_root(df.sparkSession)
+    summ = summ.checkpoint(eager=True)
     merged = summ.groupBy("item").agg(F.sum("c").alias("est"), F.sum("n").alias("nn"))
     total = merged.filter(F.col("item").isNull()).select(F.col("nn").alias("N"))
     items = merged.filter(F.col("item").isNotNull()).select("item", "est")

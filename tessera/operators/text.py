@@ -41,9 +41,10 @@ def stream_words(df: DataFrame, col: str = "line", file_col: str = "file",
     word's place in its row.  Stream positions come from a blocked prefix sum
     of words per row, so no task ever holds a whole file.
     """
+    # lines without words add 0 to the offsets and explode to nothing; no
+    # filter here, since a pushed-down filter would run the regex twice
     lines = (df.select(file_col, seq_col, letter_words(col).alias("__w"))
-             .withColumn("__nw", F.size("__w"))
-             .filter(F.col("__nw") > 0))
+             .withColumn("__nw", F.size("__w")))
     lines = running_offsets(lines, "__nw", "__start", seq_col, chain_col=file_col)
     words = lines.select("__start", F.posexplode("__w").alias("__p", "word"))
     return words.select((F.col("__start") + F.col("__p")).alias("pos"), "word")

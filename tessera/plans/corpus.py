@@ -18,7 +18,7 @@ from tessera.operators import text as X
 from tessera.operators.ingest import extract_abstracts
 from tessera.operators.sequence import rank_within, top_k
 from tessera.operators.sketches import approx_distinct, frequent_items
-from tessera.session import table, work_dir
+from tessera.session import checkpoint_root, table, work_dir
 from tessera.sources.lines import read_lines, write_lines
 from tessera.sources.tsv import parse_counts, read_counts, tuple_line, write_counts
 
@@ -77,7 +77,9 @@ def corpus_ngram_stats(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
 def word_count_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent words with the corpus's total and distinct words."""
     _check_k(k)
-    counts = C.count_keys(_words(spark, data_dir), "word")
+    checkpoint_root(spark)
+    # the count table feeds both the totals and the top k: checkpoint it once
+    counts = C.count_keys(_words(spark, data_dir), "word").checkpoint(eager=True)
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("n_total"),
                         F.count(F.lit(1)).cast("long").alias("n_unique"))
     top = C.rank_counts(counts, "word", k)
@@ -89,7 +91,10 @@ def ngram_count_report(spark: SparkSession, data_dir: str, n: int = 2,
                        k: int = 10) -> DataFrame:
     """The k most frequent corpus-scope n-grams with total and distinct counts."""
     _check_k(k)
-    counts = C.count_keys(X.stream_ngrams(_corpus(spark, data_dir), n), "ngram")
+    checkpoint_root(spark)
+    # the count table feeds both the totals and the top k: checkpoint it once
+    counts = C.count_keys(X.stream_ngrams(_corpus(spark, data_dir), n), "ngram").checkpoint(
+        eager=True)
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("n_total"),
                         F.count(F.lit(1)).cast("long").alias("n_unique"))
     top = C.rank_counts(counts, "ngram", k)
