@@ -81,18 +81,35 @@ def ingest_cast_list(lines: DataFrame, skip: int = CAST_LIST_HEADER):
     Accepted columns: star, title, year, num, type, episode, billing, role,
     gender, file, line_no.  Rejected: file, line_no, line, reason.
     """
+    return split_accepted(classify_cast_list(lines, skip))
+
+
+def classify_cast_list(lines: DataFrame, skip: int = CAST_LIST_HEADER) -> DataFrame:
+    """Every non-header, non-empty line with its parsed credit and a
+    ``reason`` that is null for accepted lines."""
     cl = cast_list_lines(lines, skip).withColumn("__p", parse_credit(F.col("credit")))
     reason = (F.when(~F.col("__tab"), F.lit("no tab"))
               .when(F.col("star").isNull() | (F.col("star") == ""), F.lit("no star"))
               .when(F.col("__p").isNull(), F.lit("no year token")))
     cl = cl.withColumn("reason", reason)
-    ok = cl.filter(F.col("reason").isNull()).select(
-        "star", *[F.col(f"__p.{f}").alias(f) for f in CREDIT_FIELDS], "gender",
-        "file", "line_no")
-    bad = cl.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
+    return cl.select("star", *[F.col(f"__p.{f}").alias(f) for f in CREDIT_FIELDS], "gender",
+                     "file", "line_no", "line", "reason")
+
+
+def split_accepted(rows: DataFrame):
+    """(accepted rows without line and reason, rejected file/line_no/line/reason)."""
+    ok = rows.filter(F.col("reason").isNull()).drop("line", "reason")
+    bad = rows.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
     return ok, bad
 
 
+def write_split(rows: DataFrame, path: str) -> None:
+    """Write accepted and rejected rows in one pass, under ``accepted=true``
+    and ``accepted=false``."""
+    (rows.withColumn("accepted", F.col("reason").isNull())
+     .write.partitionBy("accepted").parquet(path))
+
+
 def cast_list_credits(lines: DataFrame, skip: int = CAST_LIST_HEADER):
     """Credit strings of performer lists (every body line with a tab), parsed.
 
@@ -110,6 +127,12 @@ def ingest_rating_list(lines: DataFrame, skip: int = RATING_LIST_HEADER):
     credit from 32.  Accepted columns: dist, votes, score, title, year, num,
     type, episode, file, line_no.
     """
+    return split_accepted(classify_rating_list(lines, skip))
+
+
+def classify_rating_list(lines: DataFrame, skip: int = RATING_LIST_HEADER) -> DataFrame:
+    """Every non-header line with its parsed fields and a ``reason`` that is
+    null for accepted lines."""
     body = lines.filter(F.col("line_no") > skip)
     line = F.col("line")
     votes = strict_long(java_trim(F.substr(line, F.lit(18), F.lit(8))))
@@ -124,12 +147,10 @@ def ingest_rating_list(lines: DataFrame, skip: int = RATING_LIST_HEADER):
               .when(F.col("score").isNull(), F.lit("bad score"))
               .when(F.col("__p").isNull(), F.lit("no year token")))
     rows = rows.withColumn("reason", reason)
-    ok = rows.filter(F.col("reason").isNull()).select(
+    return rows.select(
         "dist", "votes", "score",
         *[F.col(f"__p.{f}").alias(f) for f in ("title", "year", "num", "type", "episode")],
-        "file", "line_no")
-    bad = rows.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-    return ok, bad
+        "file", "line_no", "line", "reason")
 
 
 def filmographies(credits: DataFrame) -> DataFrame:

@@ -217,21 +217,21 @@ def _rating_lines(spark, data_dir):
 def cast_list_ingestion(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Performer list files into typed credits; rejects written apart."""
-    ok, bad = I.ingest_cast_list(_cast_lines(spark, data_dir))
+    rows = I.classify_cast_list(_cast_lines(spark, data_dir))
     out_dir = out_dir or work_dir(spark, "cast-list")
-    bad.write.parquet(f"{out_dir}/rejected")
-    ok.write.parquet(f"{out_dir}/credits")
-    return spark.read.parquet(f"{out_dir}/credits")
+    I.write_split(rows, out_dir)
+    ok, _ = I.split_accepted(rows)
+    return spark.read.parquet(f"{out_dir}/accepted=true").select(*ok.columns)
 
 
 def rating_list_ingestion(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Rating list files into typed ratings; rejects written apart."""
-    ok, bad = I.ingest_rating_list(_rating_lines(spark, data_dir))
+    rows = I.classify_rating_list(_rating_lines(spark, data_dir))
     out_dir = out_dir or work_dir(spark, "rating-list")
-    bad.write.parquet(f"{out_dir}/rejected")
-    ok.write.parquet(f"{out_dir}/ratings")
-    return spark.read.parquet(f"{out_dir}/ratings")
+    I.write_split(rows, out_dir)
+    ok, _ = I.split_accepted(rows)
+    return spark.read.parquet(f"{out_dir}/accepted=true").select(*ok.columns)
 
 
 def credit_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
