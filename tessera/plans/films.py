@@ -390,3 +390,11 @@ SELECT nullif(nullif(star, 'null'), '') AS star, nullif(nullif(title, 'null'), '
        nullif(nullif(gender, 'null'), '') AS gender
 FROM film_roles
 """
+
+RATINGS_TSV_ROUNDTRIP_SQL = """
+SELECT nullif(nullif(dist, 'null'), '') AS dist, votes, score,
+       nullif(nullif(title, 'null'), '') AS title, nullif(year, -1) AS year,
+       nullif(nullif(num, 'null'), '') AS num, nullif(nullif(type, 'null'), '') AS type,
+       nullif(nullif(episode, 'null'), '') AS episode
+FROM film_ratings
+"""

@@ -48,6 +48,7 @@ CASES = [
     (films.costar_good_movies, films.COSTAR_GOOD_MOVIES_SQL),
     (films.top_stars_by_gender, films.TOP_STARS_BY_GENDER_SQL),
     (films.film_tsv_roundtrip, films.FILM_TSV_ROUNDTRIP_SQL),
+    (films.ratings_tsv_roundtrip, films.RATINGS_TSV_ROUNDTRIP_SQL),
     (tweets.uneven_rows_rejected, tweets.UNEVEN_ROWS_REJECTED_SQL),
     (tweets.clean_tweets_job, tweets.CLEAN_TWEETS_SQL),
     (tweets.clean_users_job, tweets.CLEAN_USERS_SQL),
