@@ -250,7 +250,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 # DuckDB statements over the tables registered as views under their names;
 # they state what the jobs above return and serve as their tests.  DuckDB's
 # lower() uses simple case mapping, so the word expression spells out the two

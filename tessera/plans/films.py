@@ -267,7 +267,7 @@ def cast_list_top_stars(spark: SparkSession, data_dir: str,
     return _rank_stars(counts, out_dir or work_dir(spark, "list-top-stars"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 # DuckDB statements over the tables registered as views under their names;
 # they state what the jobs above return and serve as their tests.
 

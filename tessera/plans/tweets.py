@@ -131,7 +131,7 @@ def topic_records(spark: SparkSession, topic: str, servers: str | None = None) -
     return read_topic_batch(spark, topic, servers)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 # DuckDB statements over the tables registered as views under their names;
 # they state what the jobs above return and serve as their tests.
 

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns exactly its rows at sf0.01."""
+"""Every job with an expected-result statement returns exactly its rows at sf0.01."""
 
 from __future__ import annotations
 
@@ -60,12 +60,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf01, job, sql):
+def test_job_matches_expected_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), duck(sf01), sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
+def test_job_matches_expected_sql_on_odd_rows(spark, job, sql):
     """The same on a small copy full of nulls, repeated rows and repeated keys."""
     odd = os.path.join(data_root(), "odd")
     assert_same(job(spark, odd), duck(odd), sql)
