@@ -60,11 +60,6 @@ def rank_counts(counts: DataFrame, key: str, k: int | None = None, count: str =
 
 
 def with_totals(ranked: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row totals table to every row.
-
-    The totals row is joined on a constant key, which plans as a broadcast
-    hash join of a single row.
-    """
-    one = F.lit(1).alias("__one")
-    return (ranked.select("*", one)
-            .join(F.broadcast(totals.select("*", one)), "__one").drop("__one"))
+    """Attach the columns of a one-row totals table to every row, as scalar
+    subqueries (no join)."""
+    return ranked.select("*", *[totals.select(c).scalar().alias(c) for c in totals.columns])

@@ -83,7 +83,6 @@ def frequent_items(df: DataFrame, col: str, phi: float) -> DataFrame:
     merged = summ.groupBy("item").agg(F.sum("c").alias("est"), F.sum("n").alias("nn"))
     total = merged.filter(F.col("item").isNull()).select(F.col("nn").alias("N"))
     items = merged.filter(F.col("item").isNotNull()).select("item", "est")
-    one = F.lit(1).alias("__one")
-    both = items.select("*", one).join(F.broadcast(total.select("*", one)), "__one")
+    both = items.withColumn("N", total.select("N").scalar())
     return both.filter(F.col("est") * 2 >= F.col("N") * F.lit(phi)).select(
         "item", F.col("est").cast("long").alias("count_approx"))
