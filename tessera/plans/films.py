@@ -398,3 +398,114 @@ SELECT nullif(nullif(dist, 'null'), '') AS dist, votes, score,
        nullif(nullif(episode, 'null'), '') AS episode
 FROM film_ratings
 """
+
+
+def _sql_trim(expr: str) -> str:
+    ctrl = " || ".join(f"chr({i})" for i in range(33))
+    return f"trim({expr}, {ctrl})"
+
+
+def _sql_between(details: str, o: str, c: str) -> str:
+    pat = f"(?s)^[^\\{o}]*\\{o}([^\\{c}]*)\\{c}"
+    return f"CASE WHEN regexp_matches({details}, '{pat}') THEN regexp_extract({details}, '{pat}', 1) END"
+
+
+_KNOWN_RE = r"(?s)^(.*).(\([12][890][0-9]{2}/?[IVX]*\))(.*)$"
+_UNKNOWN_RE = r"(?s)^(.*?).(\(\?{4}[^)]*\))(.*)$"
+
+
+def _sql_parsed(src: str, credit: str = "credit") -> str:
+    """Parsed credit columns over ``src`` (which has a ``credit`` column)."""
+    part = (lambda g: f"CASE WHEN regexp_matches({credit}, '{_KNOWN_RE}') "
+            f"THEN regexp_extract({credit}, '{_KNOWN_RE}', {g}) "
+            f"WHEN regexp_matches({credit}, '{_UNKNOWN_RE}') "
+            f"THEN regexp_extract({credit}, '{_UNKNOWN_RE}', {g}) END")
+    return f"""
+    SELECT *, (regexp_matches({credit}, '{_KNOWN_RE}') OR regexp_matches({credit}, '{_UNKNOWN_RE}')) AS found,
+           regexp_matches({credit}, '{_KNOWN_RE}') AS known,
+           {part(1)} AS prefix, {part(2)} AS token, {part(3)} AS details,
+           starts_with({credit}, '"') AS tv
+    FROM ({src})"""
+
+
+def _sql_credit_fields(credit: str = "credit") -> str:
+    return f"""
+      CASE WHEN tv THEN substr(prefix, 2, greatest(length(prefix) - 2, 0)) ELSE prefix END AS title,
+      CASE WHEN known THEN CAST(substr(token, 2, 4) AS INTEGER) END AS year,
+      CASE WHEN length(token) > 6 THEN substr(token, 7, length(token) - 7) END AS num,
+      CASE WHEN tv AND contains({credit}, '(mini') THEN 'TV_MINI_SERIES'
+           WHEN tv THEN 'TV_SERIES'
+           WHEN contains(details, '(TV)') THEN 'TV_MOVIE'
+           WHEN contains(details, '(V)') THEN 'VIDEO_MOVIE'
+           WHEN contains(details, '(VG)') THEN 'VIDEO_GAME'
+           ELSE 'THEATRICAL_MOVIE' END AS type,
+      CASE WHEN tv THEN {_sql_between('details', '{', '}')} END AS episode,
+      CASE WHEN regexp_full_match(coalesce({_sql_between('details', '<', '>')}, ''), '[+-]?[0-9]+')
+           THEN TRY_CAST({_sql_between('details', '<', '>')} AS INTEGER) END AS billing,
+      {_sql_between('details', '[', ']')} AS role"""
+
+
+_CAST_BODY_SQL = f"""
+SELECT file, line_no, line, instr(line, chr(9)) AS tab,
+       (line <> '' AND NOT starts_with(line, chr(9)) AND instr(line, chr(9)) > 0) AS star_line,
+       CASE WHEN line <> '' AND NOT starts_with(line, chr(9)) AND instr(line, chr(9)) > 0
+            THEN {_sql_trim("substr(line, 1, instr(line, chr(9)) - 1)")} END AS star_here,
+       CASE WHEN instr(line, chr(9)) > 0
+            THEN {_sql_trim("substr(line, instr(line, chr(9)) + 1)")} END AS credit
+FROM cast_list_lines WHERE line_no > 239
+"""
+
+_CAST_STARRED_SQL = f"""
+WITH b AS ({_CAST_BODY_SQL}),
+m AS (SELECT *, max(CASE WHEN star_line OR line = '' THEN line_no END)
+                OVER (PARTITION BY file ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS mark
+      FROM b)
+SELECT m.file, m.line_no, m.line, m.tab, m.credit, s.star_here AS star,
+       CASE WHEN starts_with(m.file, 'actresses') THEN 'FEMALE'
+            WHEN starts_with(m.file, 'actors') THEN 'MALE' END AS gender
+FROM m LEFT JOIN b s ON s.file = m.file AND s.line_no = m.mark
+WHERE m.line <> ''
+"""
+
+CAST_LIST_INGESTION_SQL = f"""
+SELECT star, {_sql_credit_fields()}, gender, file, line_no
+FROM ({_sql_parsed(_CAST_STARRED_SQL)})
+WHERE tab > 0 AND star IS NOT NULL AND star <> '' AND found
+"""
+
+CREDIT_NORMALIZATION_SQL = f"""
+SELECT file, line_no, {_sql_credit_fields()}
+FROM ({_sql_parsed(_CAST_STARRED_SQL)})
+WHERE tab > 0 AND found
+"""
+
+_RATING_BODY_SQL = f"""
+SELECT file, line_no, line, substr(line, 7, 10) AS dist,
+       CASE WHEN regexp_full_match({_sql_trim("substr(line, 18, 8)")}, '-?[0-9]+')
+            THEN TRY_CAST({_sql_trim("substr(line, 18, 8)")} AS BIGINT) END AS votes,
+       CASE WHEN regexp_full_match({_sql_trim("substr(line, 27, 5)")},
+                                   '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+            THEN TRY_CAST({_sql_trim("substr(line, 27, 5)")} AS DOUBLE) END AS score,
+       {_sql_trim("substr(line, 33)")} AS credit
+FROM rating_list_lines WHERE line_no > 296
+"""
+
+RATING_LIST_INGESTION_SQL = f"""
+SELECT dist, votes, score, title, year, num, type, episode, file, line_no FROM (
+  SELECT *, {_sql_credit_fields()} FROM ({_sql_parsed(_RATING_BODY_SQL)}))
+WHERE length(line) >= 33 AND votes IS NOT NULL AND score IS NOT NULL AND found
+"""
+
+CAST_LIST_COSTAR_COUNT_SQL = f"""
+WITH t AS (SELECT title, year, num, star FROM ({CAST_LIST_INGESTION_SQL})
+           WHERE type = 'THEATRICAL_MOVIE')
+SELECT a.star AS star_a, b.star AS star_b, count(*) AS count
+FROM t a JOIN t b ON {_KEY_EQ} AND a.star < b.star GROUP BY a.star, b.star
+"""
+
+RATING_LIST_SERIES_INFO_SQL = SERIES_INFO_SQL.replace(
+    "FROM film_ratings", f"FROM ({RATING_LIST_INGESTION_SQL})")
+
+CAST_LIST_TOP_STARS_SQL = TOP_STARS_BY_GENDER_SQL.replace(
+    "FROM film_ratings", f"FROM ({RATING_LIST_INGESTION_SQL})").replace(
+    "FROM film_roles", f"FROM ({CAST_LIST_INGESTION_SQL})")

@@ -49,6 +49,12 @@ CASES = [
     (films.top_stars_by_gender, films.TOP_STARS_BY_GENDER_SQL),
     (films.film_tsv_roundtrip, films.FILM_TSV_ROUNDTRIP_SQL),
     (films.ratings_tsv_roundtrip, films.RATINGS_TSV_ROUNDTRIP_SQL),
+    (films.cast_list_ingestion, films.CAST_LIST_INGESTION_SQL),
+    (films.credit_normalization, films.CREDIT_NORMALIZATION_SQL),
+    (films.rating_list_ingestion, films.RATING_LIST_INGESTION_SQL),
+    (films.cast_list_costar_count, films.CAST_LIST_COSTAR_COUNT_SQL),
+    (films.rating_list_series_info, films.RATING_LIST_SERIES_INFO_SQL),
+    (films.cast_list_top_stars, films.CAST_LIST_TOP_STARS_SQL),
     (tweets.uneven_rows_rejected, tweets.UNEVEN_ROWS_REJECTED_SQL),
     (tweets.clean_tweets_job, tweets.CLEAN_TWEETS_SQL),
     (tweets.clean_users_job, tweets.CLEAN_USERS_SQL),
