@@ -257,7 +257,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 # full-mapping cases that occur in letter words: a final capital sigma and a
 # dotted capital I.
 
-def _sql_words(col: str) -> str:
+def sql_words(col: str) -> str:
     return (f"list_transform(regexp_extract_all({col}, '\\p{{L}}+'), lambda w: "
             "CASE WHEN length(w) > 1 AND right(w, 1) = 'Σ' "
             "THEN lower(replace(left(w, length(w) - 1), 'İ', 'i' || chr(775))) || 'ς' "
@@ -266,13 +266,13 @@ def _sql_words(col: str) -> str:
 
 WORDS_SQL = f"""
 SELECT file, line_no, CAST(p - 1 AS INTEGER) AS pos, ws[p] AS word
-FROM (SELECT file, line_no, {_sql_words('line')} AS ws FROM corpus_lines)
+FROM (SELECT file, line_no, {sql_words('line')} AS ws FROM corpus_lines)
 CROSS JOIN LATERAL (SELECT unnest(generate_series(1, len(ws))) AS p)
 """
 
 WORD_COUNTS_SQL = f"""
 SELECT word, count(*) AS count
-FROM (SELECT unnest({_sql_words('line')}) AS word FROM corpus_lines)
+FROM (SELECT unnest({sql_words('line')}) AS word FROM corpus_lines)
 GROUP BY word
 """
 
@@ -301,21 +301,21 @@ FROM ({WORD_COUNTS_SQL})
 
 ROW_NGRAMS_SQL = f"""
 SELECT file, line_no, CAST(p - 1 AS INTEGER) AS pos, array_to_string(ws[p:p + 1], ' ') AS ngram
-FROM (SELECT file, line_no, {_sql_words('line')} AS ws FROM corpus_lines)
+FROM (SELECT file, line_no, {sql_words('line')} AS ws FROM corpus_lines)
 CROSS JOIN LATERAL (SELECT unnest(generate_series(1, len(ws) - 1)) AS p)
 """
 
 NGRAM_COUNT_ROW_SCOPE_SQL = f"""
 SELECT ngram, count(*) AS count FROM (
   SELECT array_to_string(ws[p:p + 3], ' ') AS ngram
-  FROM (SELECT {_sql_words('line')} AS ws FROM corpus_lines)
+  FROM (SELECT {sql_words('line')} AS ws FROM corpus_lines)
   CROSS JOIN LATERAL (SELECT unnest(generate_series(1, len(ws) - 3)) AS p))
 GROUP BY ngram
 """
 
 STREAM_WORDS_SQL = f"""
 SELECT row_number() OVER (ORDER BY file, line_no, p) - 1 AS pos, ws[p] AS word
-FROM (SELECT file, line_no, {_sql_words('line')} AS ws FROM corpus_lines)
+FROM (SELECT file, line_no, {sql_words('line')} AS ws FROM corpus_lines)
 CROSS JOIN LATERAL (SELECT unnest(generate_series(1, len(ws))) AS p)
 """
 
@@ -399,6 +399,6 @@ WHERE instr(line, ' "') > 1 AND instr(line, '"@es .') > instr(line, ' "')
 
 ABSTRACT_WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS count
-FROM (SELECT unnest({_sql_words('text')}) AS word FROM ({ABSTRACTS_SQL}))
+FROM (SELECT unnest({sql_words('text')}) AS word FROM ({ABSTRACTS_SQL}))
 GROUP BY word
 """

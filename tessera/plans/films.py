@@ -509,3 +509,20 @@ RATING_LIST_SERIES_INFO_SQL = SERIES_INFO_SQL.replace(
 CAST_LIST_TOP_STARS_SQL = TOP_STARS_BY_GENDER_SQL.replace(
     "FROM film_ratings", f"FROM ({RATING_LIST_INGESTION_SQL})").replace(
     "FROM film_roles", f"FROM ({CAST_LIST_INGESTION_SQL})")
+
+FILMOGRAPHY_BUILD_SQL = f"""
+WITH c AS ({CAST_LIST_INGESTION_SQL}),
+k AS (SELECT star, gender, title, year, type, role, billing,
+             arg_min_null(num, (file, line_no)) AS num,
+             arg_min_null(episode, (file, line_no)) AS episode
+      FROM c
+      GROUP BY star, gender, title, year, type, role, billing)
+SELECT star, gender,
+       list({{'title': title, 'year': year, 'num': num, 'type': type, 'episode': episode,
+              'billing': billing, 'role': role}}
+            ORDER BY title NULLS FIRST, year NULLS FIRST,
+                     list_position(['THEATRICAL_MOVIE', 'TV_SERIES', 'TV_MINI_SERIES', 'TV_MOVIE',
+                                    'VIDEO_MOVIE', 'VIDEO_GAME'], type) NULLS FIRST,
+                     role NULLS FIRST, billing NULLS FIRST) AS credits
+FROM k GROUP BY star, gender
+"""

@@ -10,6 +10,7 @@ from tessera.functions.text import EARTHQUAKE_KEYWORDS, contains_any, letter_wor
 from tessera.operators import cleaning as K
 from tessera.operators.bursts import burst_levels
 from tessera.operators.counts import count_keys
+from tessera.plans.corpus import sql_words
 from tessera.session import table, work_dir
 from tessera.sources.topic import publish, read_topic_batch
 
@@ -208,3 +209,18 @@ KEYWORD_BURST_LEVELS_SQL = _sql_bursts("""
 SELECT * FROM tweet_stream
 WHERE lower(value) LIKE '%terremoto%' OR lower(value) LIKE '%temblor%'
    OR lower(value) LIKE '%sismo%' OR lower(value) LIKE '%quake%'""")
+
+KEYWORD_TWEET_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest({sql_words('text')}) AS word FROM ({KEYWORD_FILTER_TWEETS_SQL}))
+GROUP BY word
+"""
+
+TWEET_RECORD_PUBLISH_SQL = f"""
+SELECT file, line_no, tweet_id AS key,
+       concat_ws(chr(9), {", ".join(K.TWEET_FIELDS.values())}) AS value,
+       strptime(event_time, '%Y-%m-%d %H:%M:%S') AS timestamp
+FROM ({CLEAN_TWEETS_SQL})
+WHERE regexp_full_match(event_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""

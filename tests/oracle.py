@@ -23,6 +23,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:

@@ -55,6 +55,9 @@ CASES = [
     (films.cast_list_costar_count, films.CAST_LIST_COSTAR_COUNT_SQL),
     (films.rating_list_series_info, films.RATING_LIST_SERIES_INFO_SQL),
     (films.cast_list_top_stars, films.CAST_LIST_TOP_STARS_SQL),
+    (films.filmography_build, films.FILMOGRAPHY_BUILD_SQL),
+    (tweets.keyword_tweet_word_count, tweets.KEYWORD_TWEET_WORD_COUNT_SQL),
+    (tweets.tweet_record_publish, tweets.TWEET_RECORD_PUBLISH_SQL),
     (tweets.uneven_rows_rejected, tweets.UNEVEN_ROWS_REJECTED_SQL),
     (tweets.clean_tweets_job, tweets.CLEAN_TWEETS_SQL),
     (tweets.clean_users_job, tweets.CLEAN_USERS_SQL),
