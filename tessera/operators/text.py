@@ -104,3 +104,79 @@ def run_lengths(df: DataFrame, line_col: str = "line", file_col: str = "file",
                  F.first(line_col).alias("line")))
     return runs.select(F.col(file_col).alias("file"), "first_line_no", "line",
                        "count", zero_padded("count").alias("padded_count"))
+
+
+def extract_ngrams(df: DataFrame, col: str = "line", n: int = 2, scope: str = "corpus",
+                   limit: int | None = None, file_col: str = "file",
+                   seq_col: str = "line_no") -> DataFrame:
+    """Word n-grams: ``scope='corpus'`` reads the table as one word stream
+    (``pos, ngram``); ``scope='row'`` keeps each row apart (the row keys,
+    ``pos``, ``ngram``).  ``limit`` keeps the first ``limit`` corpus n-grams."""
+    if scope == "corpus":
+        return stream_ngrams(df, n, col, file_col, seq_col, limit)
+    if scope == "row":
+        out = row_ngrams(df, n, col, keep=(file_col, seq_col))
+        if limit is not None:
+            raise ValueError("limit applies to the corpus scope only")
+        return out
+    raise ValueError("scope must be 'corpus' or 'row'")
+
+
+def word_count(df: DataFrame, col: str = "line") -> DataFrame:
+    """``word, count`` of the letter words of ``col``."""
+    words = df.select(F.explode(letter_words(col)).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def space_word_count(df: DataFrame, col: str = "line", keep_trailing: bool = False) -> DataFrame:
+    """``word, count`` of the single-space tokens of ``col``."""
+    toks = df.select(F.explode(space_tokens(col, keep_trailing)).alias("word"))
+    return toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def ngram_count(df: DataFrame, col: str = "line", n: int = 2, scope: str = "corpus",
+                file_col: str = "file", seq_col: str = "line_no") -> DataFrame:
+    """``ngram, count`` in either scope (see :func:`extract_ngrams`)."""
+    grams = extract_ngrams(df, col, n, scope, None, file_col, seq_col)
+    return grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("count"))
+
+
+def corpus_stats(df: DataFrame, col: str = "line", n: int = 1, scope: str = "corpus",
+                 file_col: str = "file", seq_col: str = "line_no") -> DataFrame:
+    """One row: total and exact distinct words (``n=1``) or n-grams."""
+    if n == 1:
+        keys = df.select(F.explode(letter_words(col)).alias("key"))
+    else:
+        keys = extract_ngrams(df, col, n, scope, None, file_col, seq_col).select(
+            F.col("ngram").alias("key"))
+    per_key = keys.groupBy("key").agg(F.count(F.lit(1)).alias("__c"))
+    return per_key.agg(F.coalesce(F.sum("__c"), F.lit(0)).cast("long").alias("n_total"),
+                       F.count(F.lit(1)).cast("long").alias("n_unique"))
+
+
+def sort_lines(lines: DataFrame, reverse: bool = False, col: str = "line",
+               tie_cols=("file", "line_no")) -> DataFrame:
+    """Every line in byte order (or reversed) with a dense 1-based ``rank``.
+
+    ``tie_cols`` break ties inside the sort key, so repeated lines spread
+    over many range partitions instead of one.
+    """
+    from tessera.operators.sequence import rank_within
+    key = F.col(col).desc() if reverse else F.col(col).asc()
+    return rank_within(lines, [key, *[F.col(c).asc() for c in tie_cols]], "rank")
+
+
+def head(df: DataFrame, k: int | None, order_by=None, part_col: str | None = "file",
+         seq_col: str = "line_no") -> DataFrame:
+    """The first ``k`` rows: per ``part_col`` in ``seq_col`` order (a line
+    table's file order, a plain filter on dense line numbers), or overall in
+    ``order_by`` order (a bounded top-k).  ``None`` keeps all, 0 none, and a
+    negative ``k`` is an error."""
+    from tessera.operators.sequence import top_k
+    if k is not None and k < 0:
+        raise ValueError("k must not be negative")
+    if order_by is None:
+        return df if k is None else df.filter(F.col(seq_col) <= k)
+    keys = [order_by] if isinstance(order_by, (str,)) else list(order_by)
+    keys = [F.col(c) if isinstance(c, str) else c for c in keys]
+    return top_k(df, keys, k).drop("rank") if k is not None else df

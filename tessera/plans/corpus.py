@@ -156,12 +156,11 @@ def sorted_lines(spark: SparkSession, data_dir: str, reverse: bool = False,
     """
     _check_k(k)
     lines = _corpus(spark, data_dir)
-    key = F.col("line").desc() if reverse else F.col("line").asc()
-    order = [key, F.col("file").asc(), F.col("line_no").asc()]
     if k is not None:
-        ranked = top_k(lines, order, k)
+        key = F.col("line").desc() if reverse else F.col("line").asc()
+        ranked = top_k(lines, [key, F.col("file").asc(), F.col("line_no").asc()], k)
     else:
-        ranked = rank_within(lines, order, "rank")
+        ranked = X.sort_lines(lines, reverse)
     out_dir = out_dir or work_dir(spark, "sorted-lines")
     write_lines(ranked, out_dir, gzip=gzip, order_by="rank")
     return ranked.select(F.col("rank").cast("long"), "line")

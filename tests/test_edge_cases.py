@@ -227,3 +227,20 @@ def test_abstract_extraction(spark):
                              '<s> <p> "x"@es-419 .', '"@es . <s> "x"@es .'])
     got = [r.text for r in I.extract_abstracts(lines).collect()]
     assert got == ['di "hola"']
+
+
+def test_operator_forms(spark):
+    df = lines_df(spark, ["b a", "a", "c"])
+    assert {r.word: r["count"] for r in X.word_count(df).collect()} == {"a": 2, "b": 1, "c": 1}
+    assert {r.ngram: r["count"] for r in X.ngram_count(df, n=2).collect()} == \
+        {"b a": 1, "a a": 1, "a c": 1}
+    assert {r.ngram for r in X.ngram_count(df, n=2, scope="row").collect()} == {"b a"}
+    assert tuple(X.corpus_stats(df).collect()[0]) == (4, 3)
+    assert [r.line for r in X.sort_lines(df, reverse=True).orderBy("rank").collect()] == \
+        ["c", "b a", "a"]
+    assert [r.line for r in X.head(df, 2).collect()] == ["b a", "a"]
+    assert X.head(df, 0).count() == 0
+    with pytest.raises(ValueError):
+        X.head(df, -1)
+    assert [r.ngram for r in X.extract_ngrams(df, n=1, limit=2).orderBy("pos").collect()] == \
+        ["b", "a"]
