@@ -39,22 +39,20 @@ def _summaries(m: int, col: str):
                            T.StructField("n", T.LongType())])
 
     def summarise(batches):
-        counts = None
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf[col].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or total == 0:
+        # one task's items (bounded by the task's input split) counted at once
+        parts = [pdf[col] for pdf in batches]
+        items = pd.concat(parts, ignore_index=True) if parts else pd.Series([], dtype=object)
+        total = len(items)
+        if total == 0:
             yield pd.DataFrame({"item": pd.Series([], dtype=object),
                                 "c": pd.Series([], dtype="int64"),
                                 "n": pd.Series([], dtype="int64")})
             return
-        counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
+        counts = items.value_counts(sort=True)
         cut = int(counts.iloc[m]) if len(counts) > m else 0
         kept = counts.iloc[:m] - cut
         kept = kept[kept > 0]
-        out = pd.DataFrame({"item": kept.index.astype(object), "c": kept.values,
+        out = pd.DataFrame({"item": kept.index.astype(object), "c": kept.values.astype("int64"),
                             "n": 0})
         # the task's item total travels on a row with a null item
         out = pd.concat([out, pd.DataFrame({"item": [None], "c": [0], "n": [total]})],
