@@ -11,6 +11,7 @@ with fresh progress.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,14 @@ from tessera.streaming import jobs as S
 RECORD_COLS = ("partition", "offset", "key", "value", "timestamp")
 
 
+def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows a sink holds; an empty frame when no batch has written yet."""
+    try:
+        return spark.read.parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _dirs(spark, out_dir, name):
     out_dir = out_dir or work_dir(spark, name)
     return f"{out_dir}/sink", f"{out_dir}/checkpoint"
@@ -37,7 +46,7 @@ def keyword_route_stream(spark: SparkSession, topic: str, out_dir: str | None =
     stream = read_topic(spark, topic, servers, replay, max_files_per_trigger)
     matches = S.keyword_matches(stream, keywords).select(*RECORD_COLS)
     S.run_to_parquet(matches, sink, ckpt)
-    return spark.read.parquet(sink).select(*RECORD_COLS)
+    return _read_sink(spark, sink, matches.schema)
 
 
 def keyword_stream_replay(spark: SparkSession, topic: str, out_dir: str | None = None,
@@ -66,18 +75,20 @@ def keyword_console_stream(spark: SparkSession, topic: str, out_dir: str | None
     def show_and_keep(batch: DataFrame, batch_id: int):
         if echo:
             batch.show(1000, truncate=False)
-        batch.write.mode("append").parquet(sink)
+        # a retried batch overwrites its own folder instead of adding rows
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     query = (matches.writeStream.foreachBatch(show_and_keep)
              .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(matches.schema).parquet(sink)
+    return _read_sink(spark, sink, matches.schema)
 
 
 def _bursts(spark, stream, keys, out_dir, name):
     sink, ckpt = _dirs(spark, out_dir, name)
-    S.run_to_parquet(S.detect_bursts(stream, keys), sink, ckpt)
-    return spark.read.parquet(sink)
+    graded = S.detect_bursts(stream, keys)
+    S.run_to_parquet(graded, sink, ckpt)
+    return _read_sink(spark, sink, graded.schema)
 
 
 def burst_alert_stream(spark: SparkSession, topic: str, out_dir: str | None = None,
@@ -116,4 +127,7 @@ def stream_word_count(spark: SparkSession, topic: str, out_dir: str | None = Non
     sink, ckpt = _dirs(spark, out_dir, "stream-words")
     stream = read_topic(spark, topic, servers, True, max_files_per_trigger)
     S.run_counts_to_parquet(S.running_word_count(stream), sink, ckpt)
-    return S.latest_counts(spark, sink).select("word", F.col("count").cast("long"))
+    try:
+        return S.latest_counts(spark, sink).select("word", F.col("count").cast("long"))
+    except AnalysisException:
+        return spark.createDataFrame([], "word string, count bigint")

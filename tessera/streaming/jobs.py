@@ -130,14 +130,15 @@ def run_to_console(stream: DataFrame, checkpoint: str, available_now: bool = Tru
 
 def run_counts_to_parquet(counts: DataFrame, sink: str, checkpoint: str,
                           key: str = "word", available_now: bool = True):
-    """Keep a streaming count in its checkpointed state and append every
-    batch's changed counts, tagged with the batch id, to ``sink``.
+    """Keep a streaming count in its checkpointed state and write every
+    batch's changed counts to ``sink/batch_id=<id>``.
 
-    :func:`latest_counts` reads the newest count per key back.
+    A retried batch overwrites its own folder, so a lost executor or a
+    restart cannot duplicate rows.  :func:`latest_counts` reads the newest
+    count per key back.
     """
     def append(batch: DataFrame, batch_id: int):
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "append").parquet(sink)
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(append)
               .option("checkpointLocation", checkpoint))

@@ -89,3 +89,12 @@ def test_replay_delivers_history_again(spark, scratch, staged):
     got = P.keyword_stream_replay(spark, topic, os.path.join(scratch, uuid.uuid4().hex))
     want = records.filter(contains_any("value", EARTHQUAKE_KEYWORDS)).select(*P.RECORD_COLS)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_empty_topic_gives_empty_results(spark, scratch, staged):
+    records, _ = staged
+    topic = os.path.join(scratch, f"topic-{uuid.uuid4().hex[:8]}")
+    records.limit(0).write.parquet(topic)
+    for job in (P.keyword_route_stream, P.burst_alert_stream, P.stream_word_count,
+                P.keyword_console_stream):
+        assert job(spark, topic).count() == 0
