@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.sequence import dense_index, lag_within
+from tessera.operators.sequence import DEFAULT_BLOCK, DEFAULT_BUCKET, dense_index, lag_within
 
 BURST_SIZE = 50
 MAJOR_SECONDS = 25
@@ -38,15 +38,17 @@ def level_of(span: Column, major_s: int = MAJOR_SECONDS, minor_s: int = MINOR_SE
 
 def burst_levels(records: DataFrame, keys=("partition",), order_col: str = "offset",
                  ts_col: str = "timestamp", size: int = BURST_SIZE,
-                 major_s: int = MAJOR_SECONDS, minor_s: int = MINOR_SECONDS) -> DataFrame:
+                 major_s: int = MAJOR_SECONDS, minor_s: int = MINOR_SECONDS,
+                 block: int = DEFAULT_BLOCK, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     """Grade every record from the ``size``-th on; returns the record's
     ``keys``, ``order_col``, ``span_s`` and ``level``."""
     if size < 2:
         raise ValueError("size must be at least 2")
     keys = list(keys)
     rows = records.select(*keys, order_col, epoch_second(ts_col).alias("__sec"))
-    rows = dense_index(rows, order_col, "__idx", part_cols=keys)
-    rows = lag_within(rows, "__idx", "__sec", size - 1, "__first", part_cols=keys)
+    rows = dense_index(rows, order_col, "__idx", part_cols=keys, block=block)
+    rows = lag_within(rows, "__idx", "__sec", size - 1, "__first", part_cols=keys,
+                      bucket=bucket)
     graded = rows.filter(F.col("__first").isNotNull())
     span = (F.col("__sec") - F.col("__first")).cast("long")
     return graded.select(*keys, order_col, span.alias("span_s"),

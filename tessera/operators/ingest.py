@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.credits import parse_credit
 from tessera.functions.text import decimal_number, java_trim, strict_long
-from tessera.operators.sequence import fill_forward
+from tessera.operators.sequence import DEFAULT_BLOCK, fill_forward
 
 #: Header lines at the top of every performer list file.
 CAST_LIST_HEADER = 239
@@ -49,7 +49,8 @@ def normalize_credits(credits: DataFrame, col: str = "credit", keep=("file", "li
     return ok, bad
 
 
-def cast_list_lines(lines: DataFrame, skip: int = CAST_LIST_HEADER) -> DataFrame:
+def cast_list_lines(lines: DataFrame, skip: int = CAST_LIST_HEADER,
+                    block: int = DEFAULT_BLOCK) -> DataFrame:
     """Classify performer list lines and attach each credit line's star.
 
     Returns the non-header, non-empty lines with ``star`` (the block's star,
@@ -66,7 +67,8 @@ def cast_list_lines(lines: DataFrame, skip: int = CAST_LIST_HEADER) -> DataFrame
                                             .alias("star")))
               .when(line == "", F.struct(F.lit(None).cast("string").alias("star"))))
     marked = body.withColumn("__mark", marker)
-    marked = fill_forward(marked, "__mark", "__block", "line_no", part_cols=["file"])
+    marked = fill_forward(marked, "__mark", "__block", "line_no", part_cols=["file"],
+                          block=block)
     gender = (F.when(F.col("file").startswith("actresses"), F.lit("FEMALE"))
               .when(F.col("file").startswith("actors"), F.lit("MALE")))
     credit = F.when(tab > 0, java_trim(F.substr(line, tab + 1, F.length(line))))
@@ -75,19 +77,21 @@ def cast_list_lines(lines: DataFrame, skip: int = CAST_LIST_HEADER) -> DataFrame
                     credit.alias("credit"), gender.alias("gender"), (tab > 0).alias("__tab")))
 
 
-def ingest_cast_list(lines: DataFrame, skip: int = CAST_LIST_HEADER):
+def ingest_cast_list(lines: DataFrame, skip: int = CAST_LIST_HEADER,
+                     block: int = DEFAULT_BLOCK):
     """Performer list files into credit rows; returns (accepted, rejected).
 
     Accepted columns: star, title, year, num, type, episode, billing, role,
     gender, file, line_no.  Rejected: file, line_no, line, reason.
     """
-    return split_accepted(classify_cast_list(lines, skip))
+    return split_accepted(classify_cast_list(lines, skip, block))
 
 
-def classify_cast_list(lines: DataFrame, skip: int = CAST_LIST_HEADER) -> DataFrame:
+def classify_cast_list(lines: DataFrame, skip: int = CAST_LIST_HEADER,
+                       block: int = DEFAULT_BLOCK) -> DataFrame:
     """Every non-header, non-empty line with its parsed credit and a
     ``reason`` that is null for accepted lines."""
-    cl = cast_list_lines(lines, skip).withColumn("__p", parse_credit(F.col("credit")))
+    cl = cast_list_lines(lines, skip, block).withColumn("__p", parse_credit(F.col("credit")))
     reason = (F.when(~F.col("__tab"), F.lit("no tab"))
               .when(F.col("star").isNull() | (F.col("star") == ""), F.lit("no star"))
               .when(F.col("__p").isNull(), F.lit("no year token")))

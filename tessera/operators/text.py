@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import letter_words, ngrams_of, space_tokens, zero_padded
-from tessera.operators.sequence import leads_within, running_offsets
+from tessera.operators.sequence import (DEFAULT_BLOCK, DEFAULT_BUCKET, leads_within,
+                                       running_offsets)
 
 
 def tokenize_words(df: DataFrame, col: str = "line", keep=("file", "line_no")) -> DataFrame:
@@ -34,7 +35,7 @@ def row_ngrams(df: DataFrame, n: int = 2, col: str = "line",
 
 
 def stream_words(df: DataFrame, col: str = "line", file_col: str = "file",
-                 seq_col: str = "line_no") -> DataFrame:
+                 seq_col: str = "line_no", block: int = DEFAULT_BLOCK) -> DataFrame:
     """The corpus as one word stream: ``pos`` (0-based stream position), ``word``.
 
     The stream is ordered by file name (binary), then ``seq_col``, then the
@@ -45,13 +46,15 @@ def stream_words(df: DataFrame, col: str = "line", file_col: str = "file",
     # filter here, since a pushed-down filter would run the regex twice
     lines = (df.select(file_col, seq_col, letter_words(col).alias("__w"))
              .withColumn("__nw", F.size("__w")))
-    lines = running_offsets(lines, "__nw", "__start", seq_col, chain_col=file_col)
+    lines = running_offsets(lines, "__nw", "__start", seq_col, chain_col=file_col,
+                            block=block)
     words = lines.select("__start", F.posexplode("__w").alias("__p", "word"))
     return words.select((F.col("__start") + F.col("__p")).alias("pos"), "word")
 
 
 def stream_ngrams(df: DataFrame, n: int = 2, col: str = "line", file_col: str = "file",
-                  seq_col: str = "line_no", limit: int | None = None) -> DataFrame:
+                  seq_col: str = "line_no", limit: int | None = None,
+                  block: int = DEFAULT_BLOCK, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     """N-grams of the corpus word stream, crossing rows and files.
 
     Returns ``pos`` (stream position of the first word) and ``ngram``.  With T
@@ -62,12 +65,12 @@ def stream_ngrams(df: DataFrame, n: int = 2, col: str = "line", file_col: str =
         raise ValueError("n must be at least 1")
     if limit is not None and limit < 0:
         raise ValueError("limit must not be negative")
-    words = stream_words(df, col, file_col, seq_col)
+    words = stream_words(df, col, file_col, seq_col, block)
     if limit is not None:
         # the n-grams before `limit` need only the words before limit + n - 1
         words = words.filter(F.col("pos") < limit + n - 1)
     nexts = [f"__n{j}" for j in range(1, n)]
-    shifted = leads_within(words, "pos", "word", n - 1, nexts)
+    shifted = leads_within(words, "pos", "word", n - 1, nexts, bucket=bucket)
     if nexts:
         shifted = shifted.filter(F.col(nexts[-1]).isNotNull())
     out = shifted.select("pos", F.concat_ws(" ", "word", *nexts).alias("ngram"))
@@ -77,7 +80,7 @@ def stream_ngrams(df: DataFrame, n: int = 2, col: str = "line", file_col: str =
 
 
 def run_lengths(df: DataFrame, line_col: str = "line", file_col: str = "file",
-                seq_col: str = "line_no") -> DataFrame:
+                seq_col: str = "line_no", block: int = DEFAULT_BLOCK) -> DataFrame:
     """Runs of consecutive identical lines per file, like ``uniq -c``.
 
     A row starts a run when the line before it (``seq_col - 1``, found by an
@@ -96,7 +99,8 @@ def run_lengths(df: DataFrame, line_col: str = "line", file_col: str = "file",
         file_col, seq_col, line_col,
         F.when(F.col("__pl").isNull() | (F.col("__pl") != F.col(line_col)), 1)
         .otherwise(0).alias("__start"))
-    marked = running_offsets(marked, "__start", "__before", seq_col, part_cols=[file_col])
+    marked = running_offsets(marked, "__start", "__before", seq_col, part_cols=[file_col],
+                             block=block)
     runs = (marked.withColumn("__run", F.col("__before") + F.col("__start"))
             .groupBy(file_col, "__run")
             .agg(F.min(seq_col).alias("first_line_no"),
