@@ -14,7 +14,7 @@ output *is* one row per pair of credit rows, expand them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.sequence import join_null_safe
@@ -174,3 +174,63 @@ def series_info(ratings: DataFrame) -> DataFrame:
     label = F.concat_ws("#", F.col("title"), F.coalesce(F.col("year"), F.lit(-1)).cast("string"))
     return out.select(*TITLE_KEY, label.alias("label"), "best_episodes", "best_score",
                       "avg_score")
+
+
+#: Season and episode numbers at the end of an episode label, in either of
+#: the two shapes the rating lists use: ``Name (#3.11)`` and ``Episode #3.11``.
+EPISODE_NUMBER = r"#(\d+)\.(\d+)\)?$"
+
+
+def season_scores(ratings: DataFrame) -> DataFrame:
+    """Per series and season: rated episodes, exact mean score, and the
+    change from the series' previous rated season.
+
+    Episodes are first reduced to one row per ``(series, season)`` with a
+    combinable aggregation, so the window that looks back one season only
+    ever holds a series' seasons, however many episodes it has.
+    """
+    eps = rated_episodes(ratings)
+    season = F.regexp_extract("episode", EPISODE_NUMBER, 1).try_cast("int")
+    per_season = (eps.withColumn("season", season).filter(F.col("season").isNotNull())
+                  .groupBy(*TITLE_KEY, "season")
+                  .agg(F.count(F.lit(1)).alias("episodes"),
+                       _exact_mean("score").alias("avg_score")))
+    w = Window.partitionBy(*TITLE_KEY).orderBy("season")
+    prev = F.lag("avg_score").over(w)
+    return per_season.select(*TITLE_KEY, "season", "episodes", "avg_score",
+                             prev.alias("prev_avg_score"),
+                             (F.col("avg_score") - prev).alias("change"))
+
+
+def title_ratings(ratings: DataFrame) -> DataFrame:
+    """One rating per full credit key ``(title, year, num, type, episode)``:
+    the row with the most votes, ties to the higher score.  A max over a
+    struct is combinable, so a key listed many times is reduced map-side."""
+    keys = list(TITLE_KEY) + ["type", "episode"]
+    best = F.max(F.struct("votes", "score")).alias("__best")
+    return (ratings.groupBy(*keys).agg(best)
+            .select(*keys, F.col("__best.votes").alias("votes"),
+                    F.col("__best.score").alias("score")))
+
+
+def star_rating_summary(roles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per star: distinct credited titles, how many of them carry a rating,
+    the exact mean score and the total votes of the rated ones.
+
+    A credit is matched to a rating on the full credit key, so a series
+    episode takes that episode's rating.  Credits are made distinct per
+    ``(star, key)`` before the join, which keeps a star's repeated credits
+    from weighting the mean twice.
+    """
+    keys = list(TITLE_KEY) + ["type", "episode"]
+    credits = roles.select("star", *keys).distinct()
+    rated = join_null_safe(credits, title_ratings(ratings), keys, "left")
+    has = F.col("score").isNotNull()
+    tenths = F.sum(F.when(has, F.round(F.col("score") * 10).cast("long")))
+    n_rated = F.count(F.when(has, F.lit(1)))
+    out = rated.groupBy("star").agg(
+        F.count(F.lit(1)).alias("titles"), n_rated.alias("rated_titles"),
+        F.when(n_rated > 0, tenths.cast("double") / (n_rated * 10).cast("double"))
+        .alias("avg_score"),
+        F.coalesce(F.sum("votes"), F.lit(0)).cast("long").alias("total_votes"))
+    return out

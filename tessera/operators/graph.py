@@ -50,8 +50,9 @@ def costar_hops(roles: DataFrame, seed: DataFrame | None = None,
         if max_rounds is not None and hop >= max_rounds:
             break
         hop += 1
+        # used twice (to reach stars and to grow the seen set): compute once
         movies = (frontier.join(edges, "star").select("movie").distinct()
-                  .join(seen_movies, "movie", "left_anti"))
+                  .join(seen_movies, "movie", "left_anti")).checkpoint(eager=True)
         reached = movies.join(edges, "movie").select("star").distinct()
         new = reached.join(visited.select("star"), "star", "left_anti")
         frontier = new.select("star", F.lit(hop).alias("hops")).checkpoint(eager=True)

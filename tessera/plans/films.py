@@ -204,6 +204,22 @@ def ratings_tsv_roundtrip(spark: SparkSession, data_dir: str, gzip: bool = False
     return read_tsv(spark, out_dir, RATINGS_SCHEMA)
 
 
+def series_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per TV series and season: rated episodes, mean score and the change
+    from the previous rated season, to show rising or falling series."""
+    return M.season_scores(_ratings(spark, data_dir))
+
+
+def star_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every performer's credited titles joined to their ratings: titles,
+    rated titles, mean score and total votes, ranked by total votes (then
+    mean score, then name) to compare careers by rated output."""
+    summary = M.star_rating_summary(_roles(spark, data_dir), _ratings(spark, data_dir))
+    order = [F.col("total_votes").desc(), F.col("avg_score").desc_nulls_last(),
+             F.col("star").asc()]
+    return rank_within(summary, order, "rank")
+
+
 # ---------------------------------------------------------------- raw lists
 
 def _cast_lines(spark, data_dir):
@@ -526,3 +542,40 @@ SELECT star, gender,
                      role NULLS FIRST, billing NULLS FIRST) AS credits
 FROM k GROUP BY star, gender
 """
+
+SERIES_SEASON_TREND_SQL = f"""
+WITH s AS (
+  SELECT title, year, num, score,
+         TRY_CAST(regexp_extract(episode, '#([0-9]+)\\.([0-9]+)\\)?$', 1) AS INTEGER) AS season
+  FROM ({_EPS})),
+g AS (
+  SELECT title, year, num, season, count(*) AS episodes,
+         CAST(sum(CAST(round(score * 10) AS BIGINT)) AS DOUBLE) / (count(*) * 10) AS avg_score
+  FROM s WHERE season IS NOT NULL GROUP BY title, year, num, season)
+SELECT title, year, num, season, episodes, avg_score,
+       lag(avg_score) OVER w AS prev_avg_score, avg_score - lag(avg_score) OVER w AS change
+FROM g WINDOW w AS (PARTITION BY title, year, num ORDER BY season)
+"""
+
+STAR_RATING_SUMMARY_SQL = """
+WITH r AS (
+  SELECT title, year, num, type, episode, votes, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY title, year, num, type, episode
+                                 ORDER BY votes DESC, score DESC) AS i
+    FROM film_ratings) WHERE i = 1),
+c AS (SELECT DISTINCT star, title, year, num, type, episode FROM film_roles),
+j AS (
+  SELECT c.star, r.votes, r.score FROM c LEFT JOIN r
+    ON c.title IS NOT DISTINCT FROM r.title AND c.year IS NOT DISTINCT FROM r.year
+   AND c.num IS NOT DISTINCT FROM r.num AND c.type IS NOT DISTINCT FROM r.type
+   AND c.episode IS NOT DISTINCT FROM r.episode),
+s AS (
+  SELECT star, count(*) AS titles, count(score) AS rated_titles,
+         CASE WHEN count(score) > 0
+              THEN CAST(sum(CAST(round(score * 10) AS BIGINT)) AS DOUBLE) / (count(score) * 10)
+         END AS avg_score,
+         CAST(coalesce(sum(votes), 0) AS BIGINT) AS total_votes
+  FROM j GROUP BY star)
+SELECT *, row_number() OVER (ORDER BY total_votes DESC, avg_score DESC NULLS LAST, star) AS rank
+FROM s
+"""

@@ -127,6 +127,16 @@ def keyword_burst_levels(spark: SparkSession, data_dir: str,
     return burst_levels(records, ["partition"])
 
 
+def keyword_burst_by_user(spark: SparkSession, data_dir: str,
+                          keywords=EARTHQUAKE_KEYWORDS, size: int = 50) -> DataFrame:
+    """Burst grades of keyword records per topic partition and poster: a
+    user's own record rate, to tell one heavy poster from a real burst.
+    The user id is field 3 of the record value (null when absent)."""
+    records = (table(spark, data_dir, "tweet_stream").filter(contains_any("value", keywords))
+               .withColumn("user_id", F.get(F.split(F.col("value"), "\t", -1), 3)))
+    return burst_levels(records, ["partition", "user_id"], size=size)
+
+
 def topic_records(spark: SparkSession, topic: str, servers: str | None = None) -> DataFrame:
     """The records of a topic as a batch table."""
     return read_topic_batch(spark, topic, servers)
@@ -193,12 +203,12 @@ _LEVEL = ("CASE WHEN span_s <= 25 THEN 'major' WHEN span_s <= 50 THEN 'minor' "
           "ELSE 'none' END")
 
 
-def _sql_bursts(source: str) -> str:
+def _sql_bursts(source: str, keys: str = "partition") -> str:
     return f"""
-    SELECT partition, "offset", span_s, {_LEVEL} AS level FROM (
-      SELECT partition, "offset",
-             sec - lag(sec, 49) OVER (PARTITION BY partition ORDER BY "offset") AS span_s
-      FROM (SELECT partition, "offset", CAST(trunc(epoch_ms("timestamp") / 1000) AS BIGINT) AS sec
+    SELECT {keys}, "offset", span_s, {_LEVEL} AS level FROM (
+      SELECT {keys}, "offset",
+             sec - lag(sec, 49) OVER (PARTITION BY {keys} ORDER BY "offset") AS span_s
+      FROM (SELECT {keys}, "offset", CAST(trunc(epoch_ms("timestamp") / 1000) AS BIGINT) AS sec
             FROM ({source})))
     WHERE span_s IS NOT NULL"""
 
@@ -210,6 +220,11 @@ SELECT * FROM tweet_stream
 WHERE lower(value) LIKE '%terremoto%' OR lower(value) LIKE '%temblor%'
    OR lower(value) LIKE '%sismo%' OR lower(value) LIKE '%quake%'""")
 
+KEYWORD_BURST_BY_USER_SQL = _sql_bursts("""
+SELECT *, string_split(value, chr(9))[4] AS user_id FROM tweet_stream
+WHERE lower(value) LIKE '%terremoto%' OR lower(value) LIKE '%temblor%'
+   OR lower(value) LIKE '%sismo%' OR lower(value) LIKE '%quake%'""", "partition, user_id")
+
 KEYWORD_TWEET_WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS count
 FROM (SELECT unnest({sql_words('text')}) AS word FROM ({KEYWORD_FILTER_TWEETS_SQL}))

@@ -56,6 +56,8 @@ CASES = [
     (films.rating_list_series_info, films.RATING_LIST_SERIES_INFO_SQL),
     (films.cast_list_top_stars, films.CAST_LIST_TOP_STARS_SQL),
     (films.filmography_build, films.FILMOGRAPHY_BUILD_SQL),
+    (films.series_season_trend, films.SERIES_SEASON_TREND_SQL),
+    (films.star_rating_summary, films.STAR_RATING_SUMMARY_SQL),
     (tweets.keyword_tweet_word_count, tweets.KEYWORD_TWEET_WORD_COUNT_SQL),
     (tweets.tweet_record_publish, tweets.TWEET_RECORD_PUBLISH_SQL),
     (tweets.uneven_rows_rejected, tweets.UNEVEN_ROWS_REJECTED_SQL),
@@ -65,6 +67,7 @@ CASES = [
     (tweets.keyword_filter_tweets, tweets.KEYWORD_FILTER_TWEETS_SQL),
     (tweets.burst_levels_batch, tweets.BURST_LEVELS_BATCH_SQL),
     (tweets.keyword_burst_levels, tweets.KEYWORD_BURST_LEVELS_SQL),
+    (tweets.keyword_burst_by_user, tweets.KEYWORD_BURST_BY_USER_SQL),
 ]
 
 
