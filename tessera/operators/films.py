@@ -135,6 +135,33 @@ def good_movie_counts(roles: DataFrame, ratings: DataFrame) -> DataFrame:
                       F.coalesce("good_movies", F.lit(0)).cast("long").alias("good_movies"))
 
 
+def rated_movie_counts(roles: DataFrame, ratings: DataFrame, min_votes: int = 10001,
+                       min_score: float = 7.8) -> DataFrame:
+    """``gender, star, rated_movies, good_movies, good_share`` for every
+    distinct (gender, star) of ``roles``, zeros included.
+
+    Only theatrical movies with a rating row count, so an unrated movie no
+    longer looks like a bad one; ``good_share`` is good over rated (null when
+    nothing is rated).  A movie is good when any of its rating rows is.
+    """
+    flag = ((F.col("votes") >= min_votes) & (F.col("score") >= min_score)).cast("int")
+    rated = (ratings.filter(F.col("type") == THEATRICAL).groupBy(*TITLE_KEY)
+             .agg(F.max(flag).alias("__good")))
+    credits = roles.filter(F.col("type") == THEATRICAL).select("gender", "star",
+                                                               *TITLE_KEY).distinct()
+    hits = (join_null_safe(credits, rated, list(TITLE_KEY))
+            .groupBy("gender", "star")
+            .agg(F.count(F.lit(1)).alias("__rated"), F.sum("__good").alias("__good")))
+    stars = roles.select("gender", "star").distinct()
+    out = join_null_safe(stars, hits, ["gender", "star"], "left")
+    n_rated = F.coalesce("__rated", F.lit(0)).cast("long")
+    n_good = F.coalesce("__good", F.lit(0)).cast("long")
+    return out.select("gender", "star", n_rated.alias("rated_movies"),
+                      n_good.alias("good_movies"),
+                      F.when(n_rated > 0, n_good.cast("double") / n_rated.cast("double"))
+                      .alias("good_share"))
+
+
 def series_avg_rating(ratings: DataFrame, keys=TITLE_KEY) -> DataFrame:
     """Mean episode score per series, unweighted by votes.
 

@@ -178,6 +178,15 @@ def top_stars_by_gender(spark: SparkSession, data_dir: str,
     return _rank_stars(counts, out_dir or work_dir(spark, "top-stars"))
 
 
+def rated_top_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Performers ranked per gender by good theatrical movies among rated
+    ones (then by good share, then name), with rated and good counts."""
+    counts = M.rated_movie_counts(_roles(spark, data_dir), _ratings(spark, data_dir))
+    order = [F.col("good_movies").desc(), F.col("good_share").desc_nulls_last(),
+             F.col("star").asc()]
+    return rank_within(counts, order, "rank", part_cols=["gender"])
+
+
 def costar_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-star hops from the performer with the most theatrical credits."""
     return costar_hops(_roles(spark, data_dir)).select("star", F.col("hops").cast("int"))
@@ -579,3 +588,25 @@ s AS (
 SELECT *, row_number() OVER (ORDER BY total_votes DESC, avg_score DESC NULLS LAST, star) AS rank
 FROM s
 """
+
+RATED_TOP_STARS_SQL = """
+WITH s AS (SELECT DISTINCT gender, star FROM film_roles),
+k AS (SELECT title, year, num,
+             max(CASE WHEN votes >= 10001 AND score >= 7.8 THEN 1 ELSE 0 END) AS good
+      FROM film_ratings WHERE type = 'THEATRICAL_MOVIE' GROUP BY title, year, num),
+c AS (SELECT DISTINCT gender, star, title, year, num FROM film_roles
+      WHERE type = 'THEATRICAL_MOVIE'),
+h AS (SELECT c.gender, c.star, count(*) AS rated, sum(k.good) AS good
+      FROM c JOIN k ON c.title = k.title AND c.year IS NOT DISTINCT FROM k.year
+       AND c.num IS NOT DISTINCT FROM k.num
+      GROUP BY c.gender, c.star),
+x AS (SELECT s.gender, s.star, CAST(coalesce(h.rated, 0) AS BIGINT) AS rated_movies,
+             CAST(coalesce(h.good, 0) AS BIGINT) AS good_movies
+      FROM s LEFT JOIN h ON h.gender = s.gender AND h.star = s.star),
+y AS (SELECT *, CASE WHEN rated_movies > 0
+                     THEN CAST(good_movies AS DOUBLE) / CAST(rated_movies AS DOUBLE) END
+                  AS good_share FROM x)
+SELECT *, row_number() OVER (PARTITION BY gender
+                             ORDER BY good_movies DESC, good_share DESC NULLS LAST, star) AS rank
+FROM y
+"""

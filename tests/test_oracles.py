@@ -58,6 +58,7 @@ CASES = [
     (films.filmography_build, films.FILMOGRAPHY_BUILD_SQL),
     (films.series_season_trend, films.SERIES_SEASON_TREND_SQL),
     (films.star_rating_summary, films.STAR_RATING_SUMMARY_SQL),
+    (films.rated_top_stars, films.RATED_TOP_STARS_SQL),
     (tweets.keyword_tweet_word_count, tweets.KEYWORD_TWEET_WORD_COUNT_SQL),
     (tweets.tweet_record_publish, tweets.TWEET_RECORD_PUBLISH_SQL),
     (tweets.uneven_rows_rejected, tweets.UNEVEN_ROWS_REJECTED_SQL),

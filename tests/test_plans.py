@@ -18,7 +18,7 @@ JVM_ONLY = [
     films.top_stars_by_gender, films.costar_good_movies, films.cast_list_ingestion,
     films.filmography_build, tweets.clean_tweets_job, tweets.uneven_rows_rejected,
     tweets.burst_levels_batch, tweets.keyword_burst_by_user, films.series_season_trend,
-    films.star_rating_summary,
+    films.star_rating_summary, films.rated_top_stars,
 ]
 
 
