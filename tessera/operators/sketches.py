@@ -4,7 +4,8 @@
   is deterministic for the same data and mergeable across tasks.
 * Frequent items use mergeable Misra-Gries summaries: every task reduces its
   own items to at most ``m`` counters, each an under-estimate by at most
-  ``N_task / (m + 1)``; summing the summaries by key under-estimates a true
+  ``N_task / (m + 1)`` (items are counted a bounded chunk at a time and
+  folded into the summary, which keeps that bound); summing the summaries by key under-estimates a true
   count by at most ``N / (m + 1)``.  With ``m >= 2 / phi`` that error is
   below ``phi * N / 2``, so reporting every estimate ``>= phi * N / 2`` finds
   all items with a true count ``>= phi * N`` and none below ``phi * N / 2``.
@@ -33,36 +34,62 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = DISTINCT_RSD) -> DataF
                   F.approx_count_distinct(col, rsd).cast("long").alias("n_unique_approx"))
 
 
-def _summaries(m: int, col: str):
+#: Items counted exactly at a time inside one task before they are folded
+#: into the task's summary; bounds a Python worker's memory whatever the split.
+SUMMARY_CHUNK = 1_000_000
+
+
+def _reduce(counts: pd.Series, m: int) -> pd.Series:
+    """Cut a count table to at most ``m`` counters: subtract the (m+1)-th
+    largest count from all and drop what is left at zero or below.  Each cut
+    removes at least (m + 1) times its decrement from the total, so the
+    decrements of all cuts add up to at most N / (m + 1)."""
+    if len(counts) <= m:
+        return counts
+    top = counts.nlargest(m + 1)
+    kept = top.iloc[:m] - int(top.iloc[m])
+    return kept[kept > 0]
+
+
+def _summaries(m: int, col: str, chunk: int):
     schema = T.StructType([T.StructField("item", T.StringType()),
                            T.StructField("c", T.LongType()),
                            T.StructField("n", T.LongType())])
 
     def summarise(batches):
-        # one task's items (bounded by the task's input split) counted at once
-        parts = [pdf[col] for pdf in batches]
-        items = pd.concat(parts, ignore_index=True) if parts else pd.Series([], dtype=object)
-        total = len(items)
-        if total == 0:
-            yield pd.DataFrame({"item": pd.Series([], dtype=object),
-                                "c": pd.Series([], dtype="int64"),
-                                "n": pd.Series([], dtype="int64")})
-            return
-        counts = items.value_counts(sort=True)
-        cut = int(counts.iloc[m]) if len(counts) > m else 0
-        kept = counts.iloc[:m] - cut
-        kept = kept[kept > 0]
-        out = pd.DataFrame({"item": kept.index.astype(object), "c": kept.values.astype("int64"),
-                            "n": 0})
-        # the task's item total travels on a row with a null item
-        out = pd.concat([out, pd.DataFrame({"item": [None], "c": [0], "n": [total]})],
-                        ignore_index=True)
+        summary = pd.Series([], dtype="int64")
+        total = 0
+        pending, size = [], 0
+
+        def fold(summary, pending):
+            counts = pd.concat(pending, ignore_index=True).value_counts(sort=False)
+            if len(summary):
+                counts = summary.add(counts, fill_value=0).astype("int64")
+            return _reduce(counts, m)
+
+        for pdf in batches:
+            if len(pdf):
+                pending.append(pdf[col])
+                size += len(pdf)
+                total += len(pdf)
+            if size >= chunk:
+                summary, pending, size = fold(summary, pending), [], 0
+        if pending:
+            summary = fold(summary, pending)
+        out = pd.DataFrame({"item": pd.Series(summary.index, dtype=object),
+                            "c": summary.to_numpy(dtype="int64"),
+                            "n": pd.Series([0] * len(summary), dtype="int64")})
+        if total:
+            # the task's item total travels on a row with a null item
+            out = pd.concat([out, pd.DataFrame({"item": [None], "c": [0], "n": [total]})],
+                            ignore_index=True)
         yield out
 
     return summarise, schema
 
 
-def frequent_items(df: DataFrame, col: str, phi: float) -> DataFrame:
+def frequent_items(df: DataFrame, col: str, phi: float,
+                   chunk: int = SUMMARY_CHUNK) -> DataFrame:
     """Items whose frequency may reach ``phi`` of all rows, with estimates.
 
     Returns ``item, count_approx``: every item with a true count of at least
@@ -72,7 +99,7 @@ def frequent_items(df: DataFrame, col: str, phi: float) -> DataFrame:
     if not 0 < phi < 1:
         raise ValueError("phi must lie strictly between 0 and 1")
     m = math.ceil(2 / phi)
-    fn, schema = _summaries(m, col)
+    fn, schema = _summaries(m, col, chunk)
     summ = df.select(F.col(col).cast("string").alias(col)).mapInPandas(fn, schema)
     # at most m + 1 rows per task: checkpoint them so the totals and the items
     # below read the summaries instead of re-running the tasks

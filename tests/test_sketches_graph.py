@@ -43,6 +43,30 @@ def test_frequent_items_with_one_dominant_item(spark):
     assert "hot" in got and abs(got["hot"] - 3000) <= 50
 
 
+def test_frequent_items_bounds_with_tiny_chunks(spark):
+    """Folding many small chunks into each task's summary keeps the bounds."""
+    phi = 0.02
+    rows = ([("hot",)] * 2500 + [(f"w{i % 40}",) for i in range(4000)]
+            + [(f"r{i}",) for i in range(1500)])
+    df = spark.createDataFrame(rows, "item string").repartition(3)
+    exact = Counter(r[0] for r in rows)
+    n = len(rows)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "40")  # many small batches, so each task folds often
+    try:
+        got = {r.item: r.count_approx
+               for r in frequent_items(df, "item", phi, chunk=100).collect()}
+    finally:
+        spark.conf.set(key, before)
+    for item, c in exact.items():
+        if c >= phi * n:
+            assert item in got
+    for item, est in got.items():
+        assert exact[item] >= phi * n / 2
+        assert est <= exact[item] and exact[item] - est <= phi * n / 2
+
+
 def _casts(spark, sf):
     th = table(spark, sf, "film_roles").filter(F.col("type") == "THEATRICAL_MOVIE")
     casts = defaultdict(set)
