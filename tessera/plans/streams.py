@@ -84,9 +84,9 @@ def keyword_console_stream(spark: SparkSession, topic: str, out_dir: str | None
     return _read_sink(spark, sink, matches.schema)
 
 
-def _bursts(spark, stream, keys, out_dir, name):
+def _bursts(spark, stream, keys, out_dir, name, size=S.BURST_SIZE, idle_timeout_s=None):
     sink, ckpt = _dirs(spark, out_dir, name)
-    graded = S.detect_bursts(stream, keys)
+    graded = S.detect_bursts(stream, keys, size=size, idle_timeout_s=idle_timeout_s)
     S.run_to_parquet(graded, sink, ckpt)
     return _read_sink(spark, sink, graded.schema)
 
@@ -131,3 +131,19 @@ def stream_word_count(spark: SparkSession, topic: str, out_dir: str | None = Non
         return S.latest_counts(spark, sink).select("word", F.col("count").cast("long"))
     except AnalysisException:
         return spark.createDataFrame([], "word string, count bigint")
+
+
+def keyword_user_burst_stream(spark: SparkSession, topic: str, out_dir: str | None = None,
+                              servers: str | None = None, keywords=EARTHQUAKE_KEYWORDS,
+                              size: int = S.BURST_SIZE, idle_timeout_s: int | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Burst grades of keyword records per (partition, poster), so one heavy
+    poster shows up as their own burst.  Posters form an open-ended key set;
+    ``idle_timeout_s`` drops a poster's state once stream time passes their
+    newest record by that much (None, the default, keeps every poster's
+    small state, at most ``size - 1`` seconds and a count, for the life of
+    the query, so the result equals the batch grading)."""
+    stream = read_topic(spark, topic, servers, True, max_files_per_trigger)
+    kept = S.keyword_matches(stream, keywords).withColumn("user_id", S.stream_user())
+    return _bursts(spark, kept, ["partition", "user_id"], out_dir, "user-burst", size,
+                   idle_timeout_s).select("partition", "user_id", "offset", "span_s", "level")

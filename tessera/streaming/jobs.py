@@ -35,10 +35,14 @@ def keyword_matches(stream: DataFrame, keywords=EARTHQUAKE_KEYWORDS,
     return stream.filter(contains_any(col, keywords))
 
 
-def _burst_fn(key_names, size: int, major_s: int, minor_s: int):
+def _burst_fn(key_names, size: int, major_s: int, minor_s: int, idle_ms: int | None):
     keep = size - 1
 
     def grade(key, pdfs: Iterator[pd.DataFrame], state):
+        if state.hasTimedOut:
+            # the sequence sent nothing for the idle timeout: forget it
+            state.remove()
+            return
         if state.exists:
             prev, seen = state.get
             prev = np.asarray(prev if prev is not None else [], dtype="int64")
@@ -57,6 +61,12 @@ def _burst_fn(key_names, size: int, major_s: int, minor_s: int):
         levels = np.where(spans <= major_s, "major",
                           np.where(spans <= minor_s, "minor", "none"))
         state.update((secs[-keep:].tolist(), int(seen + n)))
+        if idle_ms:
+            # the watermark trails stream time by the idle time: expire once
+            # it passes this sequence's newest record (never at or before
+            # the current watermark)
+            expire = int(secs.max()) * 1000
+            state.setTimeoutTimestamp(max(expire, state.getCurrentWatermarkMs() + 1))
         out = {name: [key[i]] * int(graded.sum()) for i, name in enumerate(key_names)}
         out["offset"] = pdf["offset"].to_numpy()[graded]
         out["span_s"] = spans[graded].astype("int64")
@@ -68,12 +78,25 @@ def _burst_fn(key_names, size: int, major_s: int, minor_s: int):
 
 def detect_bursts(stream: DataFrame, keys=("partition",), size: int = BURST_SIZE,
                   major_s: int = MAJOR_SECONDS, minor_s: int = MINOR_SECONDS,
-                  ts_col: str = "timestamp") -> DataFrame:
+                  ts_col: str = "timestamp", idle_timeout_s: int | None = None) -> DataFrame:
     """Stream of ``keys..., offset, span_s, level`` for every record from the
     ``size``-th of its sequence on (a sequence is one value of ``keys`` in
-    offset order)."""
+    offset order).
+
+    With keys from an open-ended set (user ids, say) pass ``idle_timeout_s``:
+    the stream gets a watermark that trails its newest event time by that
+    many seconds; once it passes a sequence's newest record the state is
+    dropped, and the sequence starts afresh if it comes back.  As with any
+    watermark, a record older than the watermark arrives late and is not
+    graded.  Without it every sequence keeps its state (at most ``size - 1``
+    seconds and a count) for the life of the query and nothing is dropped.
+    """
     keys = list(keys)
-    rows = stream.select(*keys, "offset", epoch_second(ts_col).alias("__sec"))
+    extra = []
+    if idle_timeout_s:
+        stream = stream.withWatermark(ts_col, f"{int(idle_timeout_s)} seconds")
+        extra = [ts_col]
+    rows = stream.select(*keys, "offset", epoch_second(ts_col).alias("__sec"), *extra)
     key_fields = [f for f in rows.schema.fields if f.name in keys]
     out_schema = T.StructType(key_fields + [
         T.StructField("offset", T.LongType()),
@@ -81,9 +104,16 @@ def detect_bursts(stream: DataFrame, keys=("partition",), size: int = BURST_SIZE
         T.StructField("level", T.StringType())])
     state_schema = T.StructType([T.StructField("secs", T.ArrayType(T.LongType())),
                                  T.StructField("seen", T.LongType())])
+    idle_ms = idle_timeout_s * 1000 if idle_timeout_s else None
+    timeout = GroupStateTimeout.EventTimeTimeout if idle_ms else GroupStateTimeout.NoTimeout
     return rows.groupBy(*keys).applyInPandasWithState(
-        _burst_fn(keys, size, major_s, minor_s), out_schema, state_schema, "append",
-        GroupStateTimeout.NoTimeout)
+        _burst_fn(keys, size, major_s, minor_s, idle_ms), out_schema, state_schema, "append",
+        timeout)
+
+
+def stream_user(value_col: str = "value"):
+    """User id field (0-based field 3) of a cleaned tweet value, null if absent."""
+    return F.get(F.split(F.col(value_col), "\t", -1), 3)
 
 
 def stream_lang(value_col: str = "value"):

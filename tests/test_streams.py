@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 import os
 import uuid
 
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import EARTHQUAKE_KEYWORDS, contains_any, letter_words
 from tessera.operators.bursts import burst_levels
 from tessera.plans import streams as P
+from tessera.plans import tweets as B
 from tessera.session import table
 from tessera.streaming.jobs import stream_lang
 
@@ -65,6 +68,41 @@ def test_keyed_bursts_equal_batch(spark, scratch, staged):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_user_bursts_equal_batch(spark, scratch, staged, sf01):
+    records, top = staged
+    job = functools.partial(P.keyword_user_burst_stream, size=5)
+    got = run_twice(spark, scratch, records, top, job)
+    want = B.keyword_burst_by_user(spark, sf01, size=5)
+    assert rows_of_spark(want) and rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_idle_poster_state_is_dropped(spark, scratch):
+    # made-up records: u1 posts three times, then u2 posts two hours later
+    # (two arrivals), then u1 comes back
+    t0 = dt.datetime(2026, 3, 1, 12, 0, 0)
+    t2 = t0 + dt.timedelta(hours=2)
+    arrivals = [[(0, "u1", t0), (1, "u1", t0), (2, "u1", t0)],
+                [(3, "u2", t2), (4, "u2", t2)], [(5, "u2", t2)],
+                [(6, "u1", t2), (7, "u1", t2), (8, "u1", t2)]]
+
+    def run(idle):
+        topic = os.path.join(scratch, f"topic-{uuid.uuid4().hex[:8]}")
+        out = os.path.join(scratch, f"out-{uuid.uuid4().hex[:8]}")
+        for chunk in arrivals:
+            rows = [(str(o), f"{t}\t{t}\t{o}\t{u}\tTWEET\tes\tsismo\t0", "tweets",
+                     0, o, t) for o, u, t in chunk]
+            spark.createDataFrame(rows, "key string, value string, topic string, "
+                                  "partition int, offset long, timestamp timestamp"
+                                  ).coalesce(1).write.mode("append").parquet(topic)
+        got = P.keyword_user_burst_stream(spark, topic, out_dir=out, size=3,
+                                          idle_timeout_s=idle, max_files_per_trigger=1)
+        return sorted(r.offset for r in got.collect())
+
+    assert run(None) == [2, 5, 6, 7, 8]
+    # an hour of stream time without u1: its earlier records no longer count
+    assert run(3600) == [2, 5, 8]
+
+
 def test_keyword_route_has_no_loss_or_repeat(spark, scratch, staged):
     records, top = staged
     got = run_twice(spark, scratch, records, top, P.keyword_route_stream)
