@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.html_text import extract_main_text
+from tessera.llm.language_model import score_texts
 from tessera.llm.near_duplicates import similar_documents
 from tessera.llm.phrase_index import phrase_matches
 from tessera.llm.quality import score_quality, train_quality
@@ -60,3 +61,15 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article text of every page."""
     return extract_main_text(table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of the corpus.
+
+    One document in seven (``held_out``) takes no part in training.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    return score_texts(docs, docs.filter(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
