@@ -6,6 +6,8 @@ and covers the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tessera.llm.language_model import score_texts
 from tessera.llm.near_duplicates import similar_documents
 from tessera.llm.phrase_index import phrase_matches
 from tessera.llm.quality import score_quality, train_quality
-from tessera.session import table
+from tessera.llm.token_files import digest_token_ids, write_token_ids
+from tessera.session import table, work_dir
 
 #: Documents with a lower quality score are rejected.
 KEEP_SCORE = 0.3
@@ -73,3 +76,15 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs, docs.filter(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all documents, written as compressed files and read back."""
+    return token_file_digest(spark, table(spark, data_dir, "documents"))
+
+
+def token_file_digest(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write ``docs`` as token files in the work folder; digests of what they hold."""
+    path = work_dir(spark, "token-ids")
+    write_token_ids(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return digest_token_ids(spark, path)
