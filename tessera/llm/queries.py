@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.fingerprints import add_fingerprint, likeness, with_next
 from tessera.llm.html_text import extract_main_text
 from tessera.llm.language_model import score_texts
 from tessera.llm.near_duplicates import similar_documents
 from tessera.llm.phrase_index import phrase_matches
 from tessera.llm.quality import score_quality, train_quality
+from tessera.llm.source_mixing import mix_sources
 from tessera.llm.token_files import digest_token_ids, write_token_ids
 from tessera.session import table, work_dir
 
@@ -88,3 +90,30 @@ def token_file_digest(spark: SparkSession, docs: DataFrame) -> DataFrame:
     path = work_dir(spark, "token-ids")
     write_token_ids(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return digest_token_ids(spark, path)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents repeated so that small sources weigh more, in shuffled order."""
+    return mix_sources(table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy of it.
+
+    The edited copy ends with the beginning of the next document instead of its
+    own second half, so the likeness columns show how fingerprints follow a
+    known change.
+    """
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = add_fingerprint(docs, "text", "fingerprint").withColumn("text_hash", F.xxhash64("text"))
+    docs = with_next(docs, ["text", "fingerprint"]).withColumn(
+        "n_chars", F.length("text").cast("long"))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), F.col("n_chars").cast("int") - half),
+                      F.substr("next_text", F.lit(1), half))
+    docs = docs.select("doc_id", "n_chars", "fingerprint", "next_fingerprint", edited.alias("edited"))
+    return add_fingerprint(docs, "edited", "edited_fingerprint").select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+        "edited_fingerprint", likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "next_fingerprint").alias("near_next"))
