@@ -173,8 +173,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """Group documents that are linked by similarity, directly or in a chain.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns
-    one row per input row: ``doc_id``, ``n_shingles`` (distinct shingles) and
-    ``component_id`` (the smallest ``doc_id`` of the group).  Null and empty
+    one row per input row: ``doc_id``, ``n_shingles`` (distinct shingles),
+    ``component_id`` (the smallest ``doc_id`` of the group), ``row_key`` (a hash of
+    ``doc_id`` and ``text``) and ``kept_key``, the ``row_key`` of the row that stands
+    for the group: its first by ``doc_id``.  Null and empty
     texts, and texts without words, have no shingles and stay alone.  Rows
     with equal shingles always share a group; a null ``doc_id`` takes part but
     never names a group that has another id.
@@ -186,8 +188,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         _mark_sets(width), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
         "row_key long, n_shingles long, set_id long"), "marked")
     nodes = (marked.filter("n_shingles > 0").groupBy("set_id")
-             .agg(F.min("row_key").alias("row_key"), F.max("n_shingles").alias("size"),
-                  F.min("doc_id").alias("least_id")))
+             .agg(F.min("row_key").alias("row_key"), F.max("n_shingles").alias("size")))
 
     postings = texts.mapInArrow(_first_postings(width, percent), "gram long, set_id long")
     alone = (postings.groupBy("gram")
@@ -237,13 +238,31 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
-    named = nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id").select(
-        "set_id", "root", "least_id")
-    ids = named.groupBy("root").agg(F.min("least_id").alias("linked_id"))
-    named = named.join(ids, "root").select("set_id", "linked_id")
-    names = nodes.join(named, "set_id", "left").select(
-        "set_id", F.coalesce("linked_id", "least_id").alias("component_id"))
+    # the first row of each group names it and stands for it
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    heads = marked.filter("n_shingles > 0").groupBy("set_id").agg(F.min(first).alias("head"))
+    heads = heads.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", F.coalesce("root", "set_id").alias("root"), "head")
+    names = heads.groupBy("root").agg(F.min("head").alias("head"))
+    names = heads.select("set_id", "root").join(names, "root").select(
+        "set_id", F.col("head.doc_id").alias("component_id"), F.col("head.row_key").alias("kept_key"))
+    blank = F.col("n_shingles") == 0
     return marked.join(names, "set_id", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-        .alias("component_id"))
+        F.when(blank, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "row_key", F.when(blank, F.col("row_key")).otherwise(F.col("kept_key")).alias("kept_key"))
+
+
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep the first document of every group of :func:`similar_documents`.
+
+    All columns stay.  Documents without words are in no group and all stay;
+    rows with equal ``doc_id`` and ``text`` count once.
+    """
+    groups = written(similar_documents(docs, width, percent).select("row_key", "kept_key"), "groups")
+    dropped = written(groups.filter("row_key != kept_key").select("row_key").distinct(), "dropped")
+    kept = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(
+        dropped, "row_key", "left_anti")
+    if not groups.groupBy("row_key").count().filter("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["row_key"])
+    return kept.select(*docs.columns)

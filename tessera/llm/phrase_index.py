@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import written
 from tessera.llm.words import ALPHANUMERIC, find_words, text_slices
 
 #: Characters of benchmark text sent to the tasks at once; a larger benchmark
@@ -158,8 +159,8 @@ def phrase_matches(docs: DataFrame, items: DataFrame, width: int = 10, misses: i
     characters, A-Z counting as a-z.  An item with fewer words is one phrase;
     an item or document without words (null, empty) matches nothing.  Returns
     one row per input row: ``doc_id, n_words, n_hit`` (words inside a match),
-    ``spans`` (word ranges of the matches) and ``items`` (ids as text, sorted;
-    a null id counts as the empty id).
+    ``spans`` (word ranges of the matches), ``items`` (ids as text, sorted; a null
+    id counts as the empty id) and ``row_key`` (a hash of ``doc_id`` and ``text``).
     """
     spark = docs.sparkSession
     phrases = items.filter("text is not null").select(
@@ -189,4 +190,12 @@ def phrase_matches(docs: DataFrame, items: DataFrame, width: int = 10, misses: i
                       F.count("*").alias("n"))
                  .withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("n") / passes).cast("int")))))
     return found.select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"),
-                        "spans", "items")
+                        "spans", "items", "row_key")
+
+
+def without_phrases(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
+    """The documents, with all their columns, that repeat no phrase of ``items``."""
+    hit = written(phrase_matches(docs, items, width).filter("n_hit > 0")
+                  .select("row_key").distinct(), "leaks")
+    return (docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+            .join(hit, "row_key", "left_anti").select(*docs.columns))

@@ -11,16 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.chat_perspectives import rotate_perspectives
 from tessera.llm.fingerprints import add_fingerprint, likeness, with_next
 from tessera.llm.html_text import extract_main_text
 from tessera.llm.language_model import score_texts
 from tessera.llm.near_duplicates import similar_documents
 from tessera.llm.phrase_index import phrase_matches
+from tessera.llm.private_data import replace_private_data
 from tessera.llm.quality import score_quality, train_quality
 from tessera.llm.source_mixing import mix_sources
 from tessera.llm.token_files import digest_token_ids, write_token_ids
 from tessera.session import table, work_dir
 
+#: Decides the surrogates of personal data; set it to a secret of your own.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "tessera")
 #: Documents with a lower quality score are rejected.
 KEEP_SCORE = 0.3
 
@@ -32,7 +36,8 @@ def fold(key: str, folds: int) -> Column:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 5-word shingles are at least 80 % alike."""
-    return similar_documents(table(spark, data_dir, "documents"))
+    return similar_documents(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +122,13 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
         "edited_fingerprint", likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as seen by each of its speakers."""
+    return rotate_perspectives(table(spark, data_dir, "conversations"))
+
+
+def documents_without_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with surrogates in place of personal data."""
+    return replace_private_data(table(spark, data_dir, "documents"), key=SURROGATE_KEY)
