@@ -24,17 +24,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.tables import written
+from tessera.llm.tables import sent_if_small, written
 from tessera.llm.words import find_words, mix, shingle_sets, text_slices
 
 #: A shingle in more sets than this is frequent and only indexed in pairs.
 FREQUENT = 32
 #: Frequent shingles of a prefix per class, about.
 CLASS_SIZE = 8
+#: 64-bit words of the bit map that stands for a set in quick comparisons.
+MAP_WORDS = 16
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -87,16 +89,34 @@ def _first_postings(width: int, percent: int):
     return run
 
 
+def _bit_map(grams: np.ndarray) -> np.ndarray:
+    """One bit for each value that some shingle's top bits take."""
+    bits = np.zeros(64 * MAP_WORDS, dtype=bool)
+    bits[(grams >> np.uint64(32)) % np.uint64(len(bits))] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _whole_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_sets_of(batch.column("text"), width))
             yield pa.record_batch([pa.array([_set_id(s) for s in sets], pa.int64()),
                                    pa.array([s.view(np.int64) for s in sets],
-                                            pa.list_(pa.int64()))], ["set_id", "grams"])
+                                            pa.list_(pa.int64())),
+                                   pa.array([_bit_map(s) for s in sets], pa.list_(pa.int64()))],
+                                  ["set_id", "grams", "bits"])
     return run
 
 
+def largest_partner(size: int, shared: int, percent: int) -> int:
+    """Shingles that a linked set has at most.
+
+    It cannot hold the ``size - shared`` shingles that no other set has, which
+    bounds the intersection, and the union grows with its own size.
+    """
+    return min(size * 100 // percent, shared * (100 + percent) // percent - size)
+
+
 def prefix_keys(grams: np.ndarray, freq: np.ndarray, size: int, percent: int) -> np.ndarray:
     """Index keys of one set.
 
@@ -104,7 +124,9 @@ def prefix_keys(grams: np.ndarray, freq: np.ndarray, size: int, percent: int) ->
     many; the others stand first in the global order and lead to no one.
     """
     lacking = _missing(size, percent) + 1 - (size - len(grams))
-    if lacking <= 0 or size < 3:
+    if size < 3 or 100 * largest_partner(size, len(grams), percent) < percent * size:
+        return np.zeros(0, dtype=np.uint64)
+    if lacking <= 0:
         return np.zeros(0, dtype=np.uint64)
     order = np.lexsort((grams, freq))
     grams, freq = grams[order], freq[order]
@@ -144,14 +166,15 @@ def _keys_of_sets(percent: int):
                 keys = prefix_keys(grams.view(np.uint64), freq, size, percent)
                 if len(keys):
                     spread = float(np.log(freq).sum() / size)
-                    out.append((keys.view(np.int64), cols["set_id"][i].as_py(), size, spread))
+                    out.append((keys.view(np.int64), cols["set_id"][i].as_py(), size,
+                                largest_partner(size, len(grams), percent), spread))
             if out:
                 counts = [len(k) for k, *_ in out]
                 yield pa.record_batch(
                     [pa.array(np.concatenate([k for k, *_ in out])),
                      *(pa.array(np.repeat(np.array([o[c] for o in out], dtype=t), counts))
-                       for c, t in ((1, np.int64), (2, np.int64), (3, np.float64)))],
-                    ["key", "set_id", "size", "spread"])
+                       for c, t in ((1, np.int64), (2, np.int64), (3, np.int64), (4, np.float64)))],
+                    ["key", "set_id", "size", "most", "spread"])
     return run
 
 
@@ -165,10 +188,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(shared * 100 >= union * percent).select("a", "b"))
 
 
-def _can_link(a: Column, b: Column, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by similarity, directly or in a chain.
 
@@ -201,9 +220,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
                      .filter(posted - F.coalesce("alone", F.lit(0)) >= needed)
                      .select("row_key", "size"), "likely")
 
-    found = (texts.join(likely.select("row_key"), "row_key", "left_semi")
+    found = (texts.join(sent_if_small(likely.select("row_key")), "row_key", "left_semi")
              .groupBy("row_key").agg(F.first("text").alias("text")))
-    sets = written(found.mapInArrow(_whole_sets(width), "set_id long, grams array<long>"), "sets")
+    sets = written(found.mapInArrow(
+        _whole_sets(width), "set_id long, grams array<long>, bits array<long>"),
+        "sets")
     tokens = sets.select("set_id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     common = tokens.groupBy("gram").agg(F.count("*").alias("freq")).filter("freq > 1")
     ranked = (tokens.join(common, "gram").groupBy("set_id", "size")
@@ -211,29 +232,38 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
               .select("set_id", "size", F.col("t.gram").alias("grams"),
                       F.col("t.freq").alias("freq")))
     keys = written(ranked.mapInArrow(
-        _keys_of_sets(percent), "key long, set_id long, size long, spread double"), "keys")
+        _keys_of_sets(percent), "key long, set_id long, size long, most long, spread double"), "keys")
 
     heads = (keys.groupBy("key").agg(
-        F.count("*").alias("n"), F.max(F.struct("spread", "set_id", "size")).alias("head"))
+        F.count("*").alias("n"), F.max(F.struct("spread", "set_id", "size", "most")).alias("head"))
         .filter("n > 1").select("key", F.col("head.set_id").alias("a"),
-                                F.col("head.size").alias("size_a")))
+                                F.col("head.size").alias("size_a"),
+                                F.col("head.most").alias("most_a")))
     stars = (keys.join(heads, "key").filter(F.col("set_id") != F.col("a"))
-             .filter(_can_link(F.col("size"), F.col("size_a"), percent))
+             .filter("size <= most_a and size_a <= most")
              .select("a", F.col("set_id").alias("b")).distinct())
     links = written(_verified(stars, sets, percent), "similar")
     groups = connected_components(links)
 
     # what remains: documents under one key that are still in different groups
     labelled = (keys.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .select("key", "set_id", "size", F.coalesce("root", "set_id").alias("root")))
-    mixed = (labelled.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
-             .filter("lo != hi").select("key"))
-    labelled = written(labelled.join(mixed, "key"), "mixed")
-    others = labelled.select("key", F.col("set_id").alias("b"), F.col("size").alias("size_b"),
-                             F.col("root").alias("root_b"))
-    pairs = (labelled.join(others, "key").filter("root < root_b")
-             .filter(_can_link(F.col("size"), F.col("size_b"), percent))
-             .select(F.col("set_id").alias("a"), "b").distinct())
+                .select("key", "set_id", "size", "most", F.coalesce("root", "set_id").alias("root")))
+    for _ in range(2):  # without those too different from all under their key
+        mixed = (labelled.groupBy("key").agg(
+            F.min("root").alias("lo"), F.max("root").alias("hi"), F.min("size").alias("smallest"),
+            F.max("most").alias("reach")).filter("lo != hi").drop("lo", "hi"))
+        labelled = written(labelled.join(mixed, "key").filter(
+            "most >= smallest and size <= reach").drop("smallest", "reach"), "mixed")
+    labelled = labelled.join(sets.select("set_id", "bits"), "set_id")
+    others = labelled.select("key", *(F.col(c).alias(f"{c}_b") for c in
+                                      ("set_id", "size", "most", "root", "bits")))
+    # a bit set in one map only stands for a shingle that one set lacks
+    differ = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i))))
+                 for i in range(MAP_WORDS))
+    alike = differ * (100 + percent) <= (F.col("size") + F.col("size_b")) * (100 - percent)
+    pairs = (labelled.join(others, "key")
+             .filter("root < root_b and size <= most_b and size_b <= most").filter(alike)
+             .select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b")).distinct())
     more = written(_verified(pairs, sets, percent), "similar")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
@@ -262,7 +292,7 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     groups = written(similar_documents(docs, width, percent).select("row_key", "kept_key"), "groups")
     dropped = written(groups.filter("row_key != kept_key").select("row_key").distinct(), "dropped")
     kept = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(
-        dropped, "row_key", "left_anti")
+        sent_if_small(dropped), "row_key", "left_anti")
     if not groups.groupBy("row_key").count().filter("count > 1").isEmpty():
         kept = kept.dropDuplicates(["row_key"])
     return kept.select(*docs.columns)

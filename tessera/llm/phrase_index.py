@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import written
+from tessera.llm.tables import sent_if_small, written
 from tessera.llm.words import ALPHANUMERIC, find_words, text_slices
 
 #: Characters of benchmark text sent to the tasks at once; a larger benchmark
@@ -198,4 +198,4 @@ def without_phrases(docs: DataFrame, items: DataFrame, width: int = 10) -> DataF
     hit = written(phrase_matches(docs, items, width).filter("n_hit > 0")
                   .select("row_key").distinct(), "leaks")
     return (docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-            .join(hit, "row_key", "left_anti").select(*docs.columns))
+            .join(sent_if_small(hit), "row_key", "left_anti").select(*docs.columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
@@ -16,3 +17,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: A table of keys with no more rows is sent to all tasks (about 16 MB a million).
+SENT_ROWS = 2_000_000
+
+
+def sent_if_small(keys: DataFrame) -> DataFrame:
+    """Broadcast a written table of keys if counting shows that it is small.
+
+    The large side of the join then stays in place; a longer table is joined by
+    shuffling both sides.
+    """
+    return F.broadcast(keys) if keys.count() <= SENT_ROWS else keys
