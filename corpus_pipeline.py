@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.near_duplicates import one_of_each_group
 from tessera.llm.phrase_index import without_phrases
-from tessera.llm.quality import score_quality, train_quality
+from tessera.llm.quality import labelled_texts, score_quality, train_quality
 from tessera.llm.queries import KEEP_SCORE, token_file_digest
 from tessera.llm.source_mixing import mix_sources
 from tessera.llm.tables import written
@@ -20,8 +20,7 @@ from tessera.session import table
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier does not reject."""
-    labels = table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = train_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_quality(labelled_texts(docs, table(spark, sf_dir, "labels")))
     scored = score_quality(docs, model, "quality_score")
     return scored.filter(scored.quality_score >= KEEP_SCORE).select(*docs.columns)
 

@@ -16,6 +16,7 @@ other, rare words reach the texts by a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,11 @@ class NgramCounts:
         self.keys: list[np.ndarray] = []
         self.counts: list[np.ndarray] = []
 
+    @cached_property
+    def automaton(self) -> Automaton:
+        """Built once per Python process that receives the counts."""
+        return Automaton(self)
+
     def add(self, rows: pa.Table) -> None:
         keys = rows.column("key").to_numpy().view(np.uint64)
         order = np.argsort(keys)
@@ -182,7 +188,7 @@ def _count(shared):
 
 def _read_texts(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = Automaton(shared.value)
+        automaton = shared.value.automaton
         start = int(_find(automaton.words, np.array([END]))[0])
         for batch in batches:
             sizes, frequent, base, score, rare = [], [], [], [], []

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tessera.llm.tables import written
+
 #: Labelled texts of each class that training reads at most.
 TRAINING_TEXTS = 3000
 #: Characters of one text that go into training at most.
@@ -96,6 +98,20 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame,
+                   texts_per_class: int = TRAINING_TEXTS) -> DataFrame:
+    """``text, quality`` of a bounded number of labelled documents.
+
+    Of each class, the ``texts_per_class`` labels with the smallest id hashes
+    are looked up in ``docs``, so the documents themselves are not shuffled.
+    """
+    ids = labels.select("doc_id", "quality").distinct()
+    one, two = (ids.filter(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(texts_per_class)
+                for q in (1, 0))
+    chosen = F.broadcast(one.union(two))
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality")
+
+
 def train_quality(labelled: DataFrame, texts_per_class: int = TRAINING_TEXTS) -> QualityModel:
     """Fit a model on ``text, quality`` rows (1 good, 0 bad, others ignored).
 
@@ -104,11 +120,12 @@ def train_quality(labelled: DataFrame, texts_per_class: int = TRAINING_TEXTS) ->
     calibration.  Equal texts count once.  Without both classes every score is
     the share of good texts, or 0.5 without any.
     """
+    labelled = written(labelled.filter(F.length("text") > 0).select(
+        "quality", F.xxhash64("text").alias("h"),
+        F.substring("text", 1, TRAINING_CHARS).alias("text")), "labelled")
     sides = []
     for label in (1, 0):
-        rows = (labelled.filter((F.col("quality") == label) & (F.length("text") > 0))
-                .select(F.xxhash64("text").alias("h"),
-                        F.substring("text", 1, TRAINING_CHARS).alias("text"))
+        rows = (labelled.filter(F.col("quality") == label).select("h", "text")
                 .dropDuplicates(["h"]).orderBy("h").limit(texts_per_class).toArrow())
         sides.append(rows.column("text").to_pylist())
     good, bad = sides

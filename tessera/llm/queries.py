@@ -18,7 +18,7 @@ from tessera.llm.language_model import score_texts
 from tessera.llm.near_duplicates import similar_documents
 from tessera.llm.phrase_index import phrase_matches
 from tessera.llm.private_data import replace_private_data
-from tessera.llm.quality import score_quality, train_quality
+from tessera.llm.quality import labelled_texts, score_quality, train_quality
 from tessera.llm.source_mixing import mix_sources
 from tessera.llm.token_files import digest_token_ids, write_token_ids
 from tessera.session import table, work_dir
@@ -60,8 +60,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = table(spark, data_dir, "documents").select(
         "doc_id", "text", fold("doc_id", 5).alias("fold"))
-    labels = table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = train_quality(docs.filter("fold != 0").join(labels, "doc_id"))
+    labels = table(spark, data_dir, "labels").filter(fold("doc_id", 5) != 0)
+    model = train_quality(labelled_texts(docs, labels))
     return score_quality(docs, model).select(
         "doc_id", F.coalesce(F.col("fold") == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
