@@ -37,10 +37,10 @@ KNOWN_YEAR_TOKEN = r"\([12][890]\d{2}/?[IVX]*\)"
 #: Year token with an unknown year, e.g. ``(????)`` or ``(????/I)``.
 UNKNOWN_YEAR_TOKEN = r"\(\?{4}[^)]*\)"
 
-# Greedy prefix: the last known-year token that has a character before it.
-_KNOWN = r"(?s)^(.*).(" + KNOWN_YEAR_TOKEN + r")(.*)$"
+# Greedy prefix: the last known-year token.
+_KNOWN = r"(?s)^(?:(.*).)?(" + KNOWN_YEAR_TOKEN + r")(.*)$"
 # Lazy prefix: the first unknown-year token.
-_UNKNOWN = r"(?s)^(.*?).(" + UNKNOWN_YEAR_TOKEN + r")(.*)$"
+_UNKNOWN = r"(?s)^(?:(.*?).)??(" + UNKNOWN_YEAR_TOKEN + r")(.*)$"
 
 
 def _first_between(details: Column, open_: str, close: str) -> Column:

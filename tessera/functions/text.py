@@ -101,19 +101,19 @@ def strict_long(c) -> Column:
     gives null.
     """
     s = _col(c)
-    return F.when(s.rlike(r"^-?[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^-?[0-9]+\z"), s.try_cast("bigint"))
 
 
 def java_int(c) -> Column:
     """Parse like ``Integer.parseInt``: optional sign, ASCII digits, 32 bits."""
     s = _col(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("int"))
 
 
 def decimal_number(c) -> Column:
     """Parse a plain decimal number such as ``7.8`` or ``-3`` as a double."""
     s = _col(c)
-    return F.when(s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"),
+    return F.when(s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"),
                   s.try_cast("double"))
 
 

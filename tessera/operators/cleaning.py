@@ -24,15 +24,20 @@ GEO_FIELDS = {1: "event_time", 2: "other_time", 3: "tweet_id", 28: "c28", 29: "c
 MISSING = "NULL"
 #: Event time layout of tweets (UTC).
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Tasks that the lines of one file are dealt to when they meet its width.
+SALTS = 64
 
 
 def with_widths(lines: DataFrame) -> DataFrame:
     """Add ``width`` (fields, trailing empty ones not counted) and
     ``expected`` (the width of the file's line 1)."""
-    rows = lines.withColumn("width", field_width("line"))
+    rows = (lines.withColumn("width", field_width("line"))
+            .withColumn("__s", F.pmod(F.col("line_no"), F.lit(SALTS)).cast("int")))
     firsts = rows.filter(F.col("line_no") == 1).select(
-        F.col("file").alias("__f"), F.col("width").alias("expected"))
-    return rows.join(firsts, rows["file"] == firsts["__f"], "left").drop("__f")
+        F.col("file").alias("__f"), F.col("width").alias("expected"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("__t"))
+    return rows.join(firsts, (rows["file"] == firsts["__f"]) & (rows["__s"] == firsts["__t"]),
+                     "left").drop("__f", "__s", "__t")
 
 
 def split_uneven_rows(lines: DataFrame, min_width: int = 0):
@@ -89,7 +94,7 @@ def parse_event_time(c) -> F.Column:
     """Strict UTC parse of ``yyyy-MM-dd HH:mm:ss``: impossible dates and any
     extra text (such as fractional seconds) give null."""
     s = F.col(c) if isinstance(c, str) else c
-    shaped = s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    shaped = s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
     ts = F.try_to_timestamp(F.concat(s, F.lit(" +0000")),
                             F.lit(EVENT_TIME_FORMAT + " Z"))
     return F.when(shaped, ts)

@@ -165,8 +165,8 @@ def rated_movie_counts(roles: DataFrame, ratings: DataFrame, min_votes: int = 10
 def series_avg_rating(ratings: DataFrame, keys=TITLE_KEY) -> DataFrame:
     """Mean episode score per series, unweighted by votes.
 
-    Scores carry one decimal, so the mean is computed exactly as the sum of
-    integer tenths divided once by ten times the count.
+    Scores carry up to four decimals, so the mean is computed exactly as the sum
+    of integer ten-thousandths, divided once.
     """
     eps = rated_episodes(ratings)
     keys = list(keys)
@@ -174,8 +174,8 @@ def series_avg_rating(ratings: DataFrame, keys=TITLE_KEY) -> DataFrame:
 
 
 def _exact_mean(score: str):
-    tenths = F.sum(F.round(F.col(score) * 10).cast("long"))
-    return (tenths.cast("double") / (F.count(F.lit(1)) * 10).cast("double"))
+    units = F.sum(F.round(F.col(score) * 10_000).cast("long"))
+    return units.cast("double") / (F.count(score) * 10_000).cast("double")
 
 
 def best_episodes(ratings: DataFrame) -> DataFrame:

@@ -34,8 +34,7 @@ def most_credited_star(roles: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("star").asc()).limit(1).select("star")
 
 
-def costar_hops(roles: DataFrame, seed: DataFrame | None = None,
-                max_rounds: int | None = None) -> DataFrame:
+def costar_hops(roles: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """Breadth-first hop counts from ``seed`` (default: the most credited
     star).  Returns ``star, hops`` for every reachable star."""
     checkpoint_root(roles.sparkSession)
@@ -47,8 +46,6 @@ def costar_hops(roles: DataFrame, seed: DataFrame | None = None,
     seen_movies = edges.limit(0).select("movie")
     hop = 0
     while frontier.limit(1).count() > 0:
-        if max_rounds is not None and hop >= max_rounds:
-            break
         hop += 1
         # used twice (to reach stars and to grow the seen set): compute once
         movies = (frontier.join(edges, "star").select("movie").distinct()
@@ -64,7 +61,7 @@ def costar_hops(roles: DataFrame, seed: DataFrame | None = None,
     return visited
 
 
-def costar_components(roles: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def costar_components(roles: DataFrame) -> DataFrame:
     """Connected components of performers linked through shared movies.
 
     Min-label propagation on the bipartite graph: every movie takes the
@@ -76,9 +73,7 @@ def costar_components(roles: DataFrame, max_rounds: int | None = None) -> DataFr
     edges = credit_edges(roles).checkpoint(eager=True)
     labels = edges.select("star").distinct().withColumn("label", F.col("star"))
     labels = labels.checkpoint(eager=True)
-    rounds = 0
     while True:
-        rounds += 1
         movie_label = (edges.join(labels, "star").groupBy("movie")
                        .agg(F.min("label").alias("mlabel")))
         star_label = (edges.join(movie_label, "movie").groupBy("star")
@@ -89,7 +84,7 @@ def costar_components(roles: DataFrame, max_rounds: int | None = None) -> DataFr
         updated = updated.checkpoint(eager=True)
         changed = updated.filter(F.col("next") < F.col("label")).limit(1).count()
         labels = updated.select("star", F.col("next").alias("label"))
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("star", F.col("label").alias("component"),

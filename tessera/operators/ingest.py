@@ -7,8 +7,9 @@ are line tables ``file, line_no, line`` (see :func:`tessera.sources.read_lines`)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.credits import parse_credit
 from tessera.functions.text import decimal_number, java_trim, strict_long
@@ -93,7 +94,7 @@ def classify_cast_list(lines: DataFrame, skip: int = CAST_LIST_HEADER,
     ``reason`` that is null for accepted lines."""
     cl = cast_list_lines(lines, skip, block).withColumn("__p", parse_credit(F.col("credit")))
     reason = (F.when(~F.col("__tab"), F.lit("no tab"))
-              .when(F.col("star").isNull() | (F.col("star") == ""), F.lit("no star"))
+              .when(F.col("star").isNull(), F.lit("no star"))
               .when(F.col("__p").isNull(), F.lit("no year token")))
     cl = cl.withColumn("reason", reason)
     return cl.select("star", *[F.col(f"__p.{f}").alias(f) for f in CREDIT_FIELDS], "gender",
@@ -114,14 +115,23 @@ def write_split(rows: DataFrame, path: str) -> None:
      .write.partitionBy("accepted").parquet(path))
 
 
+def read_accepted(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """The accepted rows of :func:`write_split`, also when there are none."""
+    ok, _ = split_accepted(rows)
+    schema = T.StructType([*rows.schema.fields, T.StructField("accepted", T.BooleanType())])
+    return spark.read.schema(schema).parquet(path).filter("accepted").select(*ok.columns)
+
+
 def cast_list_credits(lines: DataFrame, skip: int = CAST_LIST_HEADER):
     """Credit strings of performer lists (every body line with a tab), parsed.
 
     Returns (accepted: file, line_no and credit fields; rejected: file,
     line_no, credit, reason).
     """
-    cl = cast_list_lines(lines, skip).filter(F.col("__tab"))
-    return normalize_credits(cl, "credit")
+    tab = F.instr("line", "\t")
+    body = lines.filter((F.col("line_no") > skip) & (tab > 0))
+    return normalize_credits(body.withColumn(
+        "credit", java_trim(F.substr("line", tab + 1, F.length("line")))), "credit")
 
 
 def ingest_rating_list(lines: DataFrame, skip: int = RATING_LIST_HEADER):

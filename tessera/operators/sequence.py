@@ -26,6 +26,8 @@ from tessera.session import checkpoint_root
 DEFAULT_BLOCK = 1 << 18
 #: Rows per bucket for shifted values; must be at least the shift distance.
 DEFAULT_BUCKET = 1 << 16
+#: Places of rows in files and topics, which every row has.
+NEVER_NULL = frozenset({"file", "line_no", "partition", "offset", "__blk"})
 
 
 def _cols(cols) -> list[str]:
@@ -38,14 +40,19 @@ def _cols(cols) -> list[str]:
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where null equals null; keeps the left keys."""
+    """Equi-join on ``keys`` where null equals null; keeps the left keys.
+
+    Keys in ``NEVER_NULL`` are compared plainly, so a window over the same keys
+    needs no other shuffle.
+    """
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("a join needs at least one key")
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__r_{k}")
-    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    cond = [left[k] == renamed[f"__r_{k}"] if k in NEVER_NULL
+            else left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
     out = left.join(renamed, cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return out

@@ -9,6 +9,8 @@ they write below the shared checkpoint folder of the session.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from tessera.session import checkpoint_root, table, work_dir
 from tessera.sources.lines import read_lines, write_lines
 from tessera.sources.tsv import parse_counts, read_counts, tuple_line, write_counts
 
+LOG = logging.getLogger(__name__)
+
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "corpus_lines")
@@ -217,9 +221,12 @@ def _abstracts(spark, data_dir):
 def abstract_extraction(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         gzip: bool = False) -> DataFrame:
     """Spanish abstracts of N-Triples lines, written as a line file in order."""
-    abstracts = _abstracts(spark, data_dir)
+    checkpoint_root(spark)
+    abstracts = _abstracts(spark, data_dir).checkpoint()
     out_dir = out_dir or work_dir(spark, "abstracts")
     write_lines(abstracts, out_dir, col="text", gzip=gzip, order_by=["file", "line_no"])
+    LOG.info("%d lines read, %d written", table(spark, data_dir, "abstract_triples").count(),
+             abstracts.count())
     return abstracts
 
 

@@ -13,7 +13,7 @@ from tessera.operators.counts import count_order
 from tessera.operators.graph import costar_components as _components
 from tessera.operators.graph import costar_hops
 from tessera.operators.sequence import rank_within, top_k
-from tessera.session import table, work_dir
+from tessera.session import checkpoint_root, table, work_dir
 from tessera.sources.tsv import RATINGS_SCHEMA, ROLES_SCHEMA, read_tsv, write_tsv
 
 
@@ -70,12 +70,10 @@ def _pair_order():
 
 def costar_count_sorted(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
-    """Read the credits as TSV with their schema, count co-star pairs and
-    store ``count<TAB>star_a##star_b`` lines in rank order."""
+    """Count co-star pairs and store ``count<TAB>star_a##star_b`` lines in rank
+    order."""
     out_dir = out_dir or work_dir(spark, "costar-count")
-    write_tsv(_roles(spark, data_dir), f"{out_dir}/roles", ROLES_SCHEMA)
-    roles = read_tsv(spark, f"{out_dir}/roles", ROLES_SCHEMA)
-    ranked = rank_within(M.costar_count(roles), _pair_order(), "rank")
+    ranked = rank_within(M.costar_count(_roles(spark, data_dir)), _pair_order(), "rank")
     line = F.concat_ws("\t", F.col("count").cast("string"),
                        F.concat_ws("##", "star_a", "star_b"))
     (ranked.repartitionByRange("rank").sortWithinPartitions("rank")
@@ -86,23 +84,18 @@ def costar_count_sorted(spark: SparkSession, data_dir: str,
 def coactor_count_sorted(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Per cast, write its pair lines; sum them into ``pair<TAB>count``
-    files; reread and write the pairs sorted by rank (self-pairs included)."""
+    files; write the pairs sorted by rank (self-pairs included)."""
     out_dir = out_dir or work_dir(spark, "coactor-count")
     roles = _roles(spark, data_dir)
     pairs = M.cast_pairs(roles).select(F.concat_ws("##", "star_a", "star_b").alias("value"))
     pairs.write.text(f"{out_dir}/pairs")
     # the summed counts come from the weighted pairs, not by re-reading every line
-    counts = M.coactor_count(roles)
-    (counts.select(F.concat_ws("\t", F.col("star_a"), F.col("star_b"),
-                               F.col("count").cast("string")).alias("value"))
-     .write.text(f"{out_dir}/counts"))
-    parts = F.split(F.col("value"), "\t", -1)
-    reread = spark.read.text(f"{out_dir}/counts").select(
-        F.get(parts, 0).alias("star_a"), F.get(parts, 1).alias("star_b"),
-        F.get(parts, 2).cast("long").alias("count"))
-    ranked = rank_within(reread, _pair_order(), "rank")
+    checkpoint_root(spark)
+    counts = M.coactor_count(roles).checkpoint()
     line = F.concat_ws("\t", F.concat_ws("##", "star_a", "star_b"),
                        F.col("count").cast("string"))
+    counts.select(line.alias("value")).write.text(f"{out_dir}/counts")
+    ranked = rank_within(counts, _pair_order(), "rank")
     (ranked.repartitionByRange("rank").sortWithinPartitions("rank")
      .select(line.alias("value")).write.text(f"{out_dir}/sorted"))
     return ranked.select("star_a", "star_b", "count", "rank")
@@ -245,8 +238,7 @@ def cast_list_ingestion(spark: SparkSession, data_dir: str,
     rows = I.classify_cast_list(_cast_lines(spark, data_dir))
     out_dir = out_dir or work_dir(spark, "cast-list")
     I.write_split(rows, out_dir)
-    ok, _ = I.split_accepted(rows)
-    return spark.read.parquet(f"{out_dir}/accepted=true").select(*ok.columns)
+    return I.read_accepted(spark, rows, out_dir)
 
 
 def rating_list_ingestion(spark: SparkSession, data_dir: str,
@@ -255,13 +247,15 @@ def rating_list_ingestion(spark: SparkSession, data_dir: str,
     rows = I.classify_rating_list(_rating_lines(spark, data_dir))
     out_dir = out_dir or work_dir(spark, "rating-list")
     I.write_split(rows, out_dir)
-    ok, _ = I.split_accepted(rows)
-    return spark.read.parquet(f"{out_dir}/accepted=true").select(*ok.columns)
+    return I.read_accepted(spark, rows, out_dir)
 
 
-def credit_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed credit strings of the performer lists (rejects set apart)."""
-    ok, _ = I.cast_list_credits(_cast_lines(spark, data_dir))
+def credit_normalization(spark: SparkSession, data_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Parsed credit strings of the performer lists; the rejected ones are
+    written to ``out_dir`` with their reason."""
+    ok, bad = I.cast_list_credits(_cast_lines(spark, data_dir))
+    bad.write.parquet(out_dir or work_dir(spark, "rejected-credits"))
     return ok
 
 

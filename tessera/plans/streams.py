@@ -11,9 +11,11 @@ with fresh progress.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.text import EARTHQUAKE_KEYWORDS
 from tessera.session import work_dir
@@ -26,26 +28,39 @@ RECORD_COLS = ("partition", "offset", "key", "value", "timestamp")
 def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     """The rows a sink holds; an empty frame when no batch has written yet."""
     try:
-        return spark.read.parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
+        found = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
+    return found.select(*schema.fieldNames())
 
 
-def _dirs(spark, out_dir, name):
+def _dirs(spark, out_dir, name, replay=False):
+    """Sink and checkpoint of a job; a replay gets new ones below ``out_dir``."""
     out_dir = out_dir or work_dir(spark, name)
+    if replay:
+        out_dir = f"{out_dir}/replay-{uuid.uuid4().hex[:12]}"
     return f"{out_dir}/sink", f"{out_dir}/checkpoint"
 
 
 def keyword_route_stream(spark: SparkSession, topic: str, out_dir: str | None = None,
-                         servers: str | None = None, replay: bool = True,
+                         servers: str | None = None, replay: bool = False,
                          keywords=EARTHQUAKE_KEYWORDS,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         to_topic: str | None = None) -> DataFrame:
     """Forward every record mentioning a keyword, unchanged (event time
-    kept), to an output topic folder; returns the forwarded records."""
-    sink, ckpt = _dirs(spark, out_dir, "keyword-route")
+    kept), to an output topic folder; returns the forwarded records.
+
+    With ``servers`` and ``to_topic`` they also go to that Kafka topic, under a
+    progress of its own.
+    """
+    sink, ckpt = _dirs(spark, out_dir, "keyword-route", replay)
     stream = read_topic(spark, topic, servers, replay, max_files_per_trigger)
     matches = S.keyword_matches(stream, keywords).select(*RECORD_COLS)
     S.run_to_parquet(matches, sink, ckpt)
+    if servers and to_topic:
+        S.run_to_topic(matches, servers, to_topic, f"{ckpt}-topic")
     return _read_sink(spark, sink, matches.schema)
 
 
@@ -55,26 +70,26 @@ def keyword_stream_replay(spark: SparkSession, topic: str, out_dir: str | None =
     """Route once, stop, then restart from the earliest offset with a fresh
     checkpoint: the second run delivers the whole matched history again."""
     base = out_dir or work_dir(spark, "keyword-replay")
-    keyword_route_stream(spark, topic, f"{base}/first", servers, True, keywords,
+    keyword_route_stream(spark, topic, base, servers, True, keywords,
                          max_files_per_trigger)
-    return keyword_route_stream(spark, topic, f"{base}/replay", servers, True, keywords,
+    return keyword_route_stream(spark, topic, base, servers, True, keywords,
                                 max_files_per_trigger)
 
 
 def keyword_console_stream(spark: SparkSession, topic: str, out_dir: str | None = None,
-                           servers: str | None = None, replay: bool = True,
+                           servers: str | None = None, replay: bool = False,
                            keywords=EARTHQUAKE_KEYWORDS, echo: bool = True,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Print matching records as they arrive (``partition, offset, key,
     value``); the printed rows are also kept so they can be returned."""
-    sink, ckpt = _dirs(spark, out_dir, "keyword-console")
+    sink, ckpt = _dirs(spark, out_dir, "keyword-console", replay)
     stream = read_topic(spark, topic, servers, replay, max_files_per_trigger)
     matches = S.keyword_matches(stream, keywords).select("partition", "offset", "key",
                                                          "value")
 
     def show_and_keep(batch: DataFrame, batch_id: int):
         if echo:
-            batch.show(1000, truncate=False)
+            batch.foreachPartition(S.print_rows)
         # a retried batch overwrites its own folder instead of adding rows
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
@@ -84,9 +99,9 @@ def keyword_console_stream(spark: SparkSession, topic: str, out_dir: str | None
     return _read_sink(spark, sink, matches.schema)
 
 
-def _bursts(spark, stream, keys, out_dir, name, size=S.BURST_SIZE, idle_timeout_s=None):
+def _bursts(spark, stream, keys, out_dir, name, size=S.BURST_SIZE):
     sink, ckpt = _dirs(spark, out_dir, name)
-    graded = S.detect_bursts(stream, keys, size=size, idle_timeout_s=idle_timeout_s)
+    graded = S.detect_bursts(stream, keys, size=size)
     S.run_to_parquet(graded, sink, ckpt)
     return _read_sink(spark, sink, graded.schema)
 
@@ -127,23 +142,18 @@ def stream_word_count(spark: SparkSession, topic: str, out_dir: str | None = Non
     sink, ckpt = _dirs(spark, out_dir, "stream-words")
     stream = read_topic(spark, topic, servers, True, max_files_per_trigger)
     S.run_counts_to_parquet(S.running_word_count(stream), sink, ckpt)
-    try:
-        return S.latest_counts(spark, sink).select("word", F.col("count").cast("long"))
-    except AnalysisException:
-        return spark.createDataFrame([], "word string, count bigint")
+    schema = T.StructType().add("word", "string").add("count", "long").add("batch_id", "integer")
+    return S.latest_counts(_read_sink(spark, sink, schema)).select("word", "count")
 
 
 def keyword_user_burst_stream(spark: SparkSession, topic: str, out_dir: str | None = None,
                               servers: str | None = None, keywords=EARTHQUAKE_KEYWORDS,
-                              size: int = S.BURST_SIZE, idle_timeout_s: int | None = None,
+                              size: int = S.BURST_SIZE,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Burst grades of keyword records per (partition, poster), so one heavy
-    poster shows up as their own burst.  Posters form an open-ended key set;
-    ``idle_timeout_s`` drops a poster's state once stream time passes their
-    newest record by that much (None, the default, keeps every poster's
-    small state, at most ``size - 1`` seconds and a count, for the life of
-    the query, so the result equals the batch grading)."""
+    poster shows up as their own burst.  Every poster keeps a small state for the life
+    of the query."""
     stream = read_topic(spark, topic, servers, True, max_files_per_trigger)
     kept = S.keyword_matches(stream, keywords).withColumn("user_id", S.stream_user())
-    return _bursts(spark, kept, ["partition", "user_id"], out_dir, "user-burst", size,
-                   idle_timeout_s).select("partition", "user_id", "offset", "span_s", "level")
+    return _bursts(spark, kept, ["partition", "user_id"], out_dir, "user-burst", size).select(
+        "partition", "user_id", "offset", "span_s", "level")

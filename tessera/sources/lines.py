@@ -19,8 +19,11 @@ def read_lines(spark: SparkSession, path: str | list[str], numbered: bool = True
     Gzip files are never split, so parallelism comes from having many files.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = spark.read.option("recursiveFileLookup", "false").text(paths)
+    reader = spark.read.option("recursiveFileLookup", "false").option("lineSep", "\n")
+    raw = reader.text(paths)
     has_partition_name = "file" in raw.columns
+    if has_partition_name:  # a declared type keeps names such as 007 as they are
+        raw = reader.schema("value string, file string").text(paths)
     name = F.col("file") if has_partition_name else F.regexp_replace(
         F.regexp_extract(F.col("_metadata.file_path"), r"[^/]*$", 0), r"\.gz$", "")
     rows = raw.select(

@@ -9,6 +9,7 @@ tests and local runs use.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +26,42 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
+EVENT_TIME = "event_time"
+
+
+def kafka_records(records: DataFrame) -> DataFrame:
+    """``key, value, timestamp`` records in the columns of the Kafka sink, which
+    stamps records itself: the event time goes into a header."""
+    header = F.struct(F.lit(EVENT_TIME).alias("key"),
+                      F.unix_micros("timestamp").cast("string").cast("binary").alias("value"))
+    return records.select("key", "value", F.when(
+        F.col("timestamp").isNotNull(), F.array(header)).alias("headers"))
+
+
+def from_kafka(raw: DataFrame) -> DataFrame:
+    """Rows of the Kafka source as records, with the event time of their header
+    or, without one, the broker's time."""
+    sent = F.get(F.filter("headers", lambda h: h["key"] == EVENT_TIME), F.lit(0))["value"]
+    time = F.timestamp_micros(sent.cast("string").try_cast("bigint"))
+    return raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
+                      "partition", "offset", F.coalesce(time, "timestamp").alias("timestamp"))
+
+
+def _next_offset(spark: SparkSession, topic: str, partition: int) -> int:
+    """The offset after the last one of a file-backed topic's partition."""
+    try:
+        found = spark.read.schema(RECORD_SCHEMA).parquet(topic)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    last = found.filter(F.col("partition") == partition).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def read_topic(spark: SparkSession, topic: str, servers: str | None = None,
-               replay: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+               replay: bool = False, max_files_per_trigger: int | None = None,
+               max_records_per_trigger: int | None = 1_000_000) -> DataFrame:
     """Subscribe to a topic as a stream of string records.
 
     ``replay`` starts from the earliest offset; pair it with a fresh
@@ -38,9 +73,9 @@ def read_topic(spark: SparkSession, topic: str, servers: str | None = None,
                   .option("kafka.bootstrap.servers", servers)
                   .option("subscribe", topic)
                   .option("startingOffsets", "earliest" if replay else "latest"))
-        raw = reader.load()
-        return raw.select(F.col("key").cast("string"), F.col("value").cast("string"),
-                          "topic", "partition", "offset", "timestamp")
+        if max_records_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
+        return from_kafka(reader.option("includeHeaders", "true").load())
     reader = spark.readStream.schema(RECORD_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -51,9 +86,9 @@ def read_topic_batch(spark: SparkSession, topic: str, servers: str | None = None
     """The whole current content of a topic as a batch DataFrame."""
     if servers:
         raw = (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
-               .option("subscribe", topic).option("startingOffsets", "earliest").load())
-        return raw.select(F.col("key").cast("string"), F.col("value").cast("string"),
-                          "topic", "partition", "offset", "timestamp")
+               .option("subscribe", topic).option("startingOffsets", "earliest")
+               .option("includeHeaders", "true").load())
+        return from_kafka(raw)
     return spark.read.schema(RECORD_SCHEMA).parquet(topic)
 
 
@@ -65,17 +100,16 @@ def publish(records: DataFrame, topic: str, servers: str | None = None,
     ``order`` names the columns of ``records`` that give the publishing order
     (default ``key``).  With ``servers`` the event time travels in an
     ``event_time`` header, since the Kafka sink stamps records itself.  In a
-    file-backed topic the records get dense offsets in that order.
+    file-backed topic the records get dense offsets in that order, after those
+    of earlier records.
     """
     name = topic_name or topic.rstrip("/").split("/")[-1]
     if servers:
-        header = F.array(F.struct(F.lit("event_time").alias("key"),
-                                  F.col("timestamp").cast("string").cast("binary")
-                                  .alias("value")))
-        (records.select("key", "value", header.alias("headers"))
+        (kafka_records(records).withColumn("partition", F.lit(partition).cast("int"))
          .write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("topic", name).option("includeHeaders", "true").save())
         return
+    start = _next_offset(records.sparkSession, topic, partition)
     order = list(order or ["key"])
     fields = ["key", "value", "timestamp"] + [c for c in order
                                               if c not in ("key", "value", "timestamp")]
@@ -83,5 +117,5 @@ def publish(records: DataFrame, topic: str, servers: str | None = None,
                                   "offset")
     out = positioned.select("key", "value", F.lit(name).alias("topic"),
                             F.lit(partition).cast("int").alias("partition"),
-                            "offset", "timestamp")
+                            (F.col("offset") + start).alias("offset"), "timestamp")
     out.write.mode("append").parquet(topic)

@@ -99,7 +99,7 @@ def parse_tsv(lines: DataFrame, schema: T.StructType, col: str = "line",
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headerless TSV files (plain or gzip) with a declared schema."""
-    return parse_tsv(spark.read.text(path).withColumnRenamed("value", "line"), schema)
+    return parse_tsv(spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line"), schema)
 
 
 def parse_counts(lines: DataFrame, col: str = "line", keep=()) -> DataFrame:
@@ -116,7 +116,7 @@ def parse_counts(lines: DataFrame, col: str = "line", keep=()) -> DataFrame:
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read key/count files written by :func:`write_counts` or earlier runs."""
-    return parse_counts(spark.read.text(path).withColumnRenamed("value", "line"))
+    return parse_counts(spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line"))
 
 
 def write_counts(df: DataFrame, path: str, key: str = "key", count: str = "count",

@@ -27,6 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tessera.functions.text import EARTHQUAKE_KEYWORDS, contains_any, letter_words
 from tessera.operators.bursts import (BURST_SIZE, MAJOR_SECONDS, MINOR_SECONDS,
                                       epoch_second)
+from tessera.sources.topic import kafka_records
 
 
 def keyword_matches(stream: DataFrame, keywords=EARTHQUAKE_KEYWORDS,
@@ -35,14 +36,10 @@ def keyword_matches(stream: DataFrame, keywords=EARTHQUAKE_KEYWORDS,
     return stream.filter(contains_any(col, keywords))
 
 
-def _burst_fn(key_names, size: int, major_s: int, minor_s: int, idle_ms: int | None):
+def _burst_fn(key_names, size: int, major_s: int, minor_s: int):
     keep = size - 1
 
     def grade(key, pdfs: Iterator[pd.DataFrame], state):
-        if state.hasTimedOut:
-            # the sequence sent nothing for the idle timeout: forget it
-            state.remove()
-            return
         if state.exists:
             prev, seen = state.get
             prev = np.asarray(prev if prev is not None else [], dtype="int64")
@@ -61,12 +58,6 @@ def _burst_fn(key_names, size: int, major_s: int, minor_s: int, idle_ms: int | N
         levels = np.where(spans <= major_s, "major",
                           np.where(spans <= minor_s, "minor", "none"))
         state.update((secs[-keep:].tolist(), int(seen + n)))
-        if idle_ms:
-            # the watermark trails stream time by the idle time: expire once
-            # it passes this sequence's newest record (never at or before
-            # the current watermark)
-            expire = int(secs.max()) * 1000
-            state.setTimeoutTimestamp(max(expire, state.getCurrentWatermarkMs() + 1))
         out = {name: [key[i]] * int(graded.sum()) for i, name in enumerate(key_names)}
         out["offset"] = pdf["offset"].to_numpy()[graded]
         out["span_s"] = spans[graded].astype("int64")
@@ -78,25 +69,16 @@ def _burst_fn(key_names, size: int, major_s: int, minor_s: int, idle_ms: int | N
 
 def detect_bursts(stream: DataFrame, keys=("partition",), size: int = BURST_SIZE,
                   major_s: int = MAJOR_SECONDS, minor_s: int = MINOR_SECONDS,
-                  ts_col: str = "timestamp", idle_timeout_s: int | None = None) -> DataFrame:
+                  ts_col: str = "timestamp") -> DataFrame:
     """Stream of ``keys..., offset, span_s, level`` for every record from the
     ``size``-th of its sequence on (a sequence is one value of ``keys`` in
     offset order).
 
-    With keys from an open-ended set (user ids, say) pass ``idle_timeout_s``:
-    the stream gets a watermark that trails its newest event time by that
-    many seconds; once it passes a sequence's newest record the state is
-    dropped, and the sequence starts afresh if it comes back.  As with any
-    watermark, a record older than the watermark arrives late and is not
-    graded.  Without it every sequence keeps its state (at most ``size - 1``
-    seconds and a count) for the life of the query and nothing is dropped.
+    Every sequence keeps its state (at most ``size - 1`` seconds and a count)
+    for the life of the query, so no late record is lost.
     """
     keys = list(keys)
-    extra = []
-    if idle_timeout_s:
-        stream = stream.withWatermark(ts_col, f"{int(idle_timeout_s)} seconds")
-        extra = [ts_col]
-    rows = stream.select(*keys, "offset", epoch_second(ts_col).alias("__sec"), *extra)
+    rows = stream.select(*keys, "offset", epoch_second(ts_col).alias("__sec"))
     key_fields = [f for f in rows.schema.fields if f.name in keys]
     out_schema = T.StructType(key_fields + [
         T.StructField("offset", T.LongType()),
@@ -104,11 +86,9 @@ def detect_bursts(stream: DataFrame, keys=("partition",), size: int = BURST_SIZE
         T.StructField("level", T.StringType())])
     state_schema = T.StructType([T.StructField("secs", T.ArrayType(T.LongType())),
                                  T.StructField("seen", T.LongType())])
-    idle_ms = idle_timeout_s * 1000 if idle_timeout_s else None
-    timeout = GroupStateTimeout.EventTimeTimeout if idle_ms else GroupStateTimeout.NoTimeout
     return rows.groupBy(*keys).applyInPandasWithState(
-        _burst_fn(keys, size, major_s, minor_s, idle_ms), out_schema, state_schema, "append",
-        timeout)
+        _burst_fn(keys, size, major_s, minor_s), out_schema, state_schema, "append",
+        GroupStateTimeout.NoTimeout)
 
 
 def stream_user(value_col: str = "value"):
@@ -145,11 +125,17 @@ def run_to_parquet(stream: DataFrame, sink: str, checkpoint: str,
     return query
 
 
-def run_to_console(stream: DataFrame, checkpoint: str, available_now: bool = True,
-                   rows: int = 1000):
-    """Print a stream to the console as batches arrive."""
-    writer = (stream.writeStream.format("console").option("truncate", "false")
-              .option("numRows", str(rows)).option("checkpointLocation", checkpoint))
+def print_rows(rows) -> None:
+    """Print every row of a task to its output, fields separated by tabs."""
+    for row in rows:
+        print(*row, sep="\t", flush=True)
+
+
+def run_to_console(stream: DataFrame, checkpoint: str, available_now: bool = True):
+    """Print all rows of a stream as batches arrive, each task its own."""
+    writer = (stream.writeStream.foreachBatch(
+        lambda batch, _: batch.foreachPartition(print_rows))
+        .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -180,7 +166,23 @@ def run_counts_to_parquet(counts: DataFrame, sink: str, checkpoint: str,
     return query
 
 
-def latest_counts(spark, sink: str, key: str = "word", count: str = "count") -> DataFrame:
-    """Newest count per key of a sink written by :func:`run_counts_to_parquet`."""
-    rows = spark.read.parquet(sink)
+def latest_counts(rows: DataFrame, key: str = "word", count: str = "count") -> DataFrame:
+    """Newest count per key of the rows written by :func:`run_counts_to_parquet`."""
     return rows.groupBy(key).agg(F.max_by(count, "batch_id").cast("long").alias(count))
+
+
+def run_to_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str,
+                 available_now: bool = True):
+    """Send ``key, value, timestamp`` records to a Kafka topic as they arrive.
+
+    The event time travels in a header, where ``read_topic`` finds it again.
+    """
+    writer = (kafka_records(stream).writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers).option("topic", topic)
+              .option("includeHeaders", "true").option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query

@@ -76,7 +76,7 @@ def test_user_bursts_equal_batch(spark, scratch, staged, sf01):
     assert rows_of_spark(want) and rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_idle_poster_state_is_dropped(spark, scratch):
+def test_idle_poster_keeps_its_state(spark, scratch):
     # made-up records: u1 posts three times, then u2 posts two hours later
     # (two arrivals), then u1 comes back
     t0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -85,7 +85,7 @@ def test_idle_poster_state_is_dropped(spark, scratch):
                 [(3, "u2", t2), (4, "u2", t2)], [(5, "u2", t2)],
                 [(6, "u1", t2), (7, "u1", t2), (8, "u1", t2)]]
 
-    def run(idle):
+    def run():
         topic = os.path.join(scratch, f"topic-{uuid.uuid4().hex[:8]}")
         out = os.path.join(scratch, f"out-{uuid.uuid4().hex[:8]}")
         for chunk in arrivals:
@@ -95,12 +95,10 @@ def test_idle_poster_state_is_dropped(spark, scratch):
                                   "partition int, offset long, timestamp timestamp"
                                   ).coalesce(1).write.mode("append").parquet(topic)
         got = P.keyword_user_burst_stream(spark, topic, out_dir=out, size=3,
-                                          idle_timeout_s=idle, max_files_per_trigger=1)
+                                          max_files_per_trigger=1)
         return sorted(r.offset for r in got.collect())
 
-    assert run(None) == [2, 5, 6, 7, 8]
-    # an hour of stream time without u1: its earlier records no longer count
-    assert run(3600) == [2, 5, 8]
+    assert run() == [2, 5, 6, 7, 8]
 
 
 def test_keyword_route_has_no_loss_or_repeat(spark, scratch, staged):
