@@ -26,6 +26,8 @@ from tessera.llm.words import find_words, text_slices
 BLOCK_IDS = 1 << 21
 #: Distinct words whose ids a Python process remembers.
 REMEMBERED = 1 << 21
+#: Words tokenized at once; the library keeps much more than the ids of each.
+BATCH_WORDS = 5000
 
 
 class WordTokenizer:
@@ -62,7 +64,8 @@ class WordTokenizer:
         raw = data.tobytes()
         words = [raw[a:b].decode("utf-8", "replace") for a, b in
                  zip(starts[first].tolist(), ends[first].tolist())]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = [e.ids for at in range(0, len(words), BATCH_WORDS) for e in
+                 self.tokenizer.encode_batch_fast(words[at:at + BATCH_WORDS], add_special_tokens=False)]
         size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         begin = len(self.pool) + np.cumsum(size) - size
         self.pool = np.concatenate([self.pool, np.fromiter(
