@@ -152,8 +152,11 @@ def extract_main_text(pages: DataFrame, training_pages: int = TRAINING_PAGES,
     page is read whole.  Null and empty pages, and pages without words, give
     the empty text.  Other columns are ignored.
     """
-    labelled = (pages.select("html").filter(F.col("html").rlike("(?i)<(article|main)[ >]"))
-                .withColumn("h", F.xxhash64("html")).orderBy("h").limit(training_pages)
+    marked = pages.select("html", F.xxhash64("html").alias("h")).filter(
+        F.col("html").rlike("(?i)<(article|main)[ >]"))
+    # choose by hash alone, so that no task gathers whole pages
+    chosen = marked.select("h").distinct().orderBy("h").limit(training_pages)
+    labelled = (marked.join(F.broadcast(chosen), "h", "left_semi").dropDuplicates(["h"])
                 .select("html"))
     counted = (labelled.mapInArrow(_count_tags, "name string, inside long, outside long")
                .groupBy("name").agg(F.sum("inside").alias("i"), F.sum("outside").alias("o")))
