@@ -1,31 +1,21 @@
 """Approximate counting with stated error bounds.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), which
-  is deterministic for the same data and mergeable across tasks.
-* Frequent items use mergeable Misra-Gries summaries: every task reduces its
-  own items to at most ``m`` counters, each an under-estimate by at most
-  ``N_task / (m + 1)`` (items are counted a bounded chunk at a time and
-  folded into the summary, which keeps that bound); summing the summaries by key under-estimates a true
-  count by at most ``N / (m + 1)``.  With ``m >= 2 / phi`` that error is
-  below ``phi * N / 2``, so reporting every estimate ``>= phi * N / 2`` finds
-  all items with a true count ``>= phi * N`` and none below ``phi * N / 2``.
-  Only the summaries (``m`` rows per task) are shuffled, never every item.
+Both sketches are Spark's own aggregates: every task fills a small sketch, and
+only the sketches are shuffled and merged.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tessera.session import checkpoint_root
 
 #: Relative standard deviation of the distinct-count sketch.  The stated
 #: error bound is five of these, a margin well past any observed deviation.
 DISTINCT_RSD = 0.01
+#: Most items that a frequent-item sketch can track.
+MAX_TRACKED = 1_000_000
 
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -34,80 +24,22 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = DISTINCT_RSD) -> DataF
                   F.approx_count_distinct(col, rsd).cast("long").alias("n_unique_approx"))
 
 
-#: Items counted exactly at a time inside one task before they are folded
-#: into the task's summary; bounds a Python worker's memory whatever the split.
-SUMMARY_CHUNK = 1_000_000
-
-
-def _reduce(counts: pd.Series, m: int) -> pd.Series:
-    """Cut a count table to at most ``m`` counters: subtract the (m+1)-th
-    largest count from all and drop what is left at zero or below.  Each cut
-    removes at least (m + 1) times its decrement from the total, so the
-    decrements of all cuts add up to at most N / (m + 1)."""
-    if len(counts) <= m:
-        return counts
-    top = counts.nlargest(m + 1)
-    kept = top.iloc[:m] - int(top.iloc[m])
-    return kept[kept > 0]
-
-
-def _summaries(m: int, col: str, chunk: int):
-    schema = T.StructType([T.StructField("item", T.StringType()),
-                           T.StructField("c", T.LongType()),
-                           T.StructField("n", T.LongType())])
-
-    def summarise(batches):
-        summary = pd.Series([], dtype="int64")
-        total = 0
-        pending, size = [], 0
-
-        def fold(summary, pending):
-            counts = pd.concat(pending, ignore_index=True).value_counts(sort=False)
-            if len(summary):
-                counts = summary.add(counts, fill_value=0).astype("int64")
-            return _reduce(counts, m)
-
-        for pdf in batches:
-            if len(pdf):
-                pending.append(pdf[col])
-                size += len(pdf)
-                total += len(pdf)
-            if size >= chunk:
-                summary, pending, size = fold(summary, pending), [], 0
-        if pending:
-            summary = fold(summary, pending)
-        out = pd.DataFrame({"item": pd.Series(summary.index, dtype=object),
-                            "c": summary.to_numpy(dtype="int64"),
-                            "n": pd.Series([0] * len(summary), dtype="int64")})
-        if total:
-            # the task's item total travels on a row with a null item
-            out = pd.concat([out, pd.DataFrame({"item": [None], "c": [0], "n": [total]})],
-                            ignore_index=True)
-        yield out
-
-    return summarise, schema
-
-
-def frequent_items(df: DataFrame, col: str, phi: float,
-                   chunk: int = SUMMARY_CHUNK) -> DataFrame:
-    """Items whose frequency may reach ``phi`` of all rows, with estimates.
+def frequent_items(df: DataFrame, col: str, phi: float) -> DataFrame:
+    """Items whose frequency may reach ``phi`` of all ``N`` non-null ones.
 
     Returns ``item, count_approx``: every item with a true count of at least
     ``phi * N``, no item below ``phi * N / 2``, each estimate within
     ``phi * N / 2`` of the truth.
     """
-    if not 0 < phi < 1:
-        raise ValueError("phi must lie strictly between 0 and 1")
-    m = math.ceil(2 / phi)
-    fn, schema = _summaries(m, col, chunk)
-    summ = df.select(F.col(col).cast("string").alias(col)).mapInPandas(fn, schema)
-    # at most m + 1 rows per task: checkpoint them so the totals and the items
-    # below read the summaries instead of re-running the tasks
-    checkpoint_root(df.sparkSession)
-    summ = summ.checkpoint(eager=True)
-    merged = summ.groupBy("item").agg(F.sum("c").alias("est"), F.sum("n").alias("nn"))
-    total = merged.filter(F.col("item").isNull()).select(F.col("nn").alias("N"))
-    items = merged.filter(F.col("item").isNotNull()).select("item", "est")
-    both = items.withColumn("N", total.select("N").scalar())
-    return both.filter(F.col("est") * 2 >= F.col("N") * F.lit(phi)).select(
-        "item", F.col("est").cast("long").alias("count_approx"))
+    # a sketch with room for s items errs by at most 3.5 * N / s and tracks
+    # three quarters of s; this size keeps the error below phi * N / 4
+    tracked = math.ceil(0.75 * 14 / phi) if 0 < phi < 1 else 0
+    if not 0 < tracked <= MAX_TRACKED:
+        raise ValueError("phi must lie between 0.0000105 and 1")
+    # no more than 2 / phi items can reach half of phi
+    top = f"approx_top_k(item, {math.ceil(2 / phi)}, {tracked})"
+    found = (df.select(F.col(col).cast("string").alias("item")).filter("item IS NOT NULL")
+             .agg(F.count("item").alias("n"), F.expr(top).alias("top"))
+             .select("n", F.explode("top").alias("t")))
+    return found.filter(F.col("t.count") >= 0.75 * phi * F.col("n")).select(
+        "t.item", F.col("t.count").alias("count_approx"))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import letter_words, ngrams_of, space_tokens, zero_padded
-from tessera.operators.sequence import (DEFAULT_BLOCK, DEFAULT_BUCKET, leads_within,
-                                       running_offsets)
+from tessera.operators.sequence import (DEFAULT_BLOCK, DEFAULT_BUCKET, lag_within,
+                                       leads_within, running_offsets)
 
 
 def tokenize_words(df: DataFrame, col: str = "line", keep=("file", "line_no")) -> DataFrame:
@@ -83,29 +83,24 @@ def run_lengths(df: DataFrame, line_col: str = "line", file_col: str = "file",
                 seq_col: str = "line_no", block: int = DEFAULT_BLOCK) -> DataFrame:
     """Runs of consecutive identical lines per file, like ``uniq -c``.
 
-    A row starts a run when the line before it (``seq_col - 1``, found by an
-    equi-join, which spreads evenly over the cluster) differs or is absent.
-    Run ids are a blocked prefix sum of run starts; the final grouping is a
-    combinable aggregation, so even a run holding a third of all rows is
-    reduced map-side.  Returns file, first_line_no, line, count, padded_count.
+    A row starts a run when the line before it (``seq_col - 1``) differs or is
+    absent; null lines equal each other.  Run ids are a blocked prefix sum of
+    run starts; the final grouping is a combinable aggregation, so even a run
+    holding a third of all rows is reduced map-side.  Returns file,
+    first_line_no, line, count, padded_count.
     """
-    rows = df.select(file_col, seq_col, line_col)
-    prev = rows.select(F.col(file_col).alias("__pf"),
-                       (F.col(seq_col) + 1).alias("__ps"),
-                       F.col(line_col).alias("__pl"))
-    marked = rows.join(prev, (rows[file_col] == prev["__pf"]) &
-                       (rows[seq_col] == prev["__ps"]), "left")
-    marked = marked.select(
-        file_col, seq_col, line_col,
-        F.when(F.col("__pl").isNull() | (F.col("__pl") != F.col(line_col)), 1)
-        .otherwise(0).alias("__start"))
+    rows = lag_within(df.select(file_col, seq_col, line_col), seq_col,
+                      F.struct(F.col(seq_col).alias("seq"), F.col(line_col).alias("line")), 1,
+                      "__prev", part_cols=[file_col], bucket=block)
+    repeats = ((F.col("__prev.seq") == F.col(seq_col) - 1)
+               & F.col("__prev.line").eqNullSafe(F.col(line_col)))
+    marked = rows.select(file_col, seq_col, line_col,
+                         F.when(repeats, 0).otherwise(1).alias("__start"))
     marked = running_offsets(marked, "__start", "__before", seq_col, part_cols=[file_col],
                              block=block)
     runs = (marked.withColumn("__run", F.col("__before") + F.col("__start"))
-            .groupBy(file_col, "__run")
-            .agg(F.min(seq_col).alias("first_line_no"),
-                 F.count(F.lit(1)).alias("count"),
-                 F.first(line_col).alias("line")))
+            .groupBy(file_col, "__run", F.col(line_col).alias("line"))
+            .agg(F.min(seq_col).alias("first_line_no"), F.count(F.lit(1)).alias("count")))
     return runs.select(F.col(file_col).alias("file"), "first_line_no", "line",
                        "count", zero_padded("count").alias("padded_count"))
 

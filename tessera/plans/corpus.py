@@ -123,7 +123,7 @@ def word_count_sorted(spark: SparkSession, data_dir: str,
     write_counts(counts, f"{out_dir}/counts", key="word")
     reread = read_counts(spark, f"{out_dir}/counts").withColumnRenamed("key", "word")
     ranked = rank_within(reread, C.count_order("word"), "rank")
-    write_counts(ranked, f"{out_dir}/sorted", key="word", order_by="rank")
+    write_counts(ranked, f"{out_dir}/sorted", key="word")  # already in rank order
     return ranked.select("word", "count", "rank")
 
 
@@ -131,7 +131,8 @@ def space_word_count(spark: SparkSession, data_dir: str, keep_trailing: bool = F
                      out_dir: str | None = None) -> DataFrame:
     """Count single-space tokens and write ``(token,count)`` tuple lines."""
     toks = X.tokenize_spaces(_corpus(spark, data_dir), keep=(), keep_trailing=keep_trailing)
-    counts = C.count_keys(toks, "token", out_key="word")
+    checkpoint_root(spark)
+    counts = C.count_keys(toks, "token", out_key="word").checkpoint()  # written and returned
     out_dir = out_dir or work_dir(spark, "space-word-count")
     counts.select(tuple_line("word", "count").alias("value")).write.text(f"{out_dir}/tuples")
     return counts
@@ -166,14 +167,16 @@ def sorted_lines(spark: SparkSession, data_dir: str, reverse: bool = False,
     else:
         ranked = X.sort_lines(lines, reverse)
     out_dir = out_dir or work_dir(spark, "sorted-lines")
-    write_lines(ranked, out_dir, gzip=gzip, order_by="rank")
+    # a full ranking already lies in rank order, partition by partition
+    write_lines(ranked, out_dir, gzip=gzip, order_by=None if k is None else "rank")
     return ranked.select(F.col("rank").cast("long"), "line")
 
 
 def line_run_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     gzip: bool = False) -> DataFrame:
     """Runs of consecutive identical lines per file, zero-padded counts."""
-    runs = X.run_lengths(_corpus(spark, data_dir))
+    checkpoint_root(spark)
+    runs = X.run_lengths(_corpus(spark, data_dir)).checkpoint()  # written and returned
     out_dir = out_dir or work_dir(spark, "line-runs")
     out = runs.withColumn("value", F.concat_ws("\t", "padded_count", "line"))
     write_lines(out, out_dir, col="value", gzip=gzip,
@@ -186,7 +189,8 @@ def ngram_extraction(spark: SparkSession, data_dir: str, n: int = 4,
                      gzip: bool = False) -> DataFrame:
     """Every word n-gram of the corpus stream in reading order."""
     _check_k(k)
-    grams = X.stream_ngrams(_corpus(spark, data_dir), n, limit=k)
+    checkpoint_root(spark)
+    grams = X.stream_ngrams(_corpus(spark, data_dir), n, limit=k).checkpoint()  # written and returned
     out_dir = out_dir or work_dir(spark, "ngrams")
     write_lines(grams, out_dir, col="ngram", gzip=gzip, order_by="pos")
     return grams
@@ -198,7 +202,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_ngrams(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:
-    """Frequent in-line word bigrams by mergeable Misra-Gries summaries."""
+    """Frequent in-line word bigrams by a mergeable sketch."""
     grams = X.row_ngrams(_corpus(spark, data_dir), 2, keep=())
     return frequent_items(grams, "ngram", phi).withColumnRenamed("item", "ngram")
 

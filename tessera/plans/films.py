@@ -76,8 +76,8 @@ def costar_count_sorted(spark: SparkSession, data_dir: str,
     ranked = rank_within(M.costar_count(_roles(spark, data_dir)), _pair_order(), "rank")
     line = F.concat_ws("\t", F.col("count").cast("string"),
                        F.concat_ws("##", "star_a", "star_b"))
-    (ranked.repartitionByRange("rank").sortWithinPartitions("rank")
-     .select(line.alias("value")).write.text(f"{out_dir}/sorted"))
+    # the ranking already lies in rank order, partition by partition
+    ranked.select(line.alias("value")).write.text(f"{out_dir}/sorted")
     return ranked.select("star_a", "star_b", "count", "rank")
 
 
@@ -96,8 +96,7 @@ def coactor_count_sorted(spark: SparkSession, data_dir: str,
                        F.col("count").cast("string"))
     counts.select(line.alias("value")).write.text(f"{out_dir}/counts")
     ranked = rank_within(counts, _pair_order(), "rank")
-    (ranked.repartitionByRange("rank").sortWithinPartitions("rank")
-     .select(line.alias("value")).write.text(f"{out_dir}/sorted"))
+    ranked.select(line.alias("value")).write.text(f"{out_dir}/sorted")
     return ranked.select("star_a", "star_b", "count", "rank")
 
 
@@ -110,7 +109,8 @@ def series_average_job(spark: SparkSession, data_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Mean episode score per series, written as ``(series,avg_score)`` tuples."""
     from tessera.sources.tsv import write_tuples
-    out = M.series_avg_rating(_ratings(spark, data_dir))
+    checkpoint_root(spark)
+    out = M.series_avg_rating(_ratings(spark, data_dir)).checkpoint()  # written and returned
     label = F.concat_ws("#", F.col("title"), F.coalesce(F.col("year"), F.lit(-1)).cast("string"),
                         F.coalesce(F.col("num"), F.lit("null")))
     write_tuples(out.withColumn("series", label), out_dir or work_dir(spark, "series-avg"),
@@ -137,7 +137,8 @@ def series_info_job(spark: SparkSession, data_dir: str,
                     out_dir: str | None = None) -> DataFrame:
     """:func:`series_info`, also written as one tuple per series."""
     from tessera.sources.tsv import write_tuples
-    info = M.series_info(_ratings(spark, data_dir))
+    checkpoint_root(spark)
+    info = M.series_info(_ratings(spark, data_dir)).checkpoint()  # written and returned
     write_tuples(info, out_dir or work_dir(spark, "series-info"),
                  ["label", "best_episodes", "best_score", "avg_score"])
     return info

@@ -14,7 +14,7 @@ from .conftest import data_root
 JVM_ONLY = [
     corpus.word_count_report, corpus.ngram_count_corpus_scope, corpus.ngram_count_row_scope,
     corpus.line_run_counts, corpus.sorted_lines, corpus.count_table_merge,
-    corpus.top_abstract_ngrams, films.costar_count, films.cast_pairs, films.series_info_job,
+    corpus.top_abstract_ngrams, corpus.approx_top_ngrams, films.costar_count, films.cast_pairs, films.series_info_job,
     films.top_stars_by_gender, films.costar_good_movies, films.cast_list_ingestion,
     films.filmography_build, tweets.clean_tweets_job, tweets.uneven_rows_rejected,
     tweets.burst_levels_batch, tweets.keyword_burst_by_user, films.series_season_trend,

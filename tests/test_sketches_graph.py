@@ -43,22 +43,15 @@ def test_frequent_items_with_one_dominant_item(spark):
     assert "hot" in got and abs(got["hot"] - 3000) <= 50
 
 
-def test_frequent_items_bounds_with_tiny_chunks(spark):
-    """Folding many small chunks into each task's summary keeps the bounds."""
+def test_frequent_items_bounds_after_many_merges(spark):
+    """Merging a sketch per small task keeps the bounds; nulls are no items."""
     phi = 0.02
     rows = ([("hot",)] * 2500 + [(f"w{i % 40}",) for i in range(4000)]
             + [(f"r{i}",) for i in range(1500)])
-    df = spark.createDataFrame(rows, "item string").repartition(3)
+    df = spark.createDataFrame(rows + [(None,)] * 3000, "item string").repartition(40)
     exact = Counter(r[0] for r in rows)
     n = len(rows)
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "40")  # many small batches, so each task folds often
-    try:
-        got = {r.item: r.count_approx
-               for r in frequent_items(df, "item", phi, chunk=100).collect()}
-    finally:
-        spark.conf.set(key, before)
+    got = {r.item: r.count_approx for r in frequent_items(df, "item", phi).collect()}
     for item, c in exact.items():
         if c >= phi * n:
             assert item in got
@@ -114,3 +107,7 @@ def test_components_match_search(spark, sf01):
             comp[m] = (min(members), len(members))
     got = {r.star: (r.component, r.size) for r in films.costar_components(spark, sf01).collect()}
     assert got == comp
+
+
+def test_frequent_items_of_nothing(spark):
+    assert frequent_items(spark.createDataFrame([], "item string"), "item", 0.1).isEmpty()
