@@ -221,7 +221,9 @@ def test_coder_round_trips_and_finds_damage():
 
 def test_token_files_hold_the_tokenizers_ids(spark, docs, scratch):
     extra = spark.createDataFrame([(900, "a<|endoftext|>B it's ΣΣ 1,234 x")], "doc_id long, text string")
-    rows = docs.select("doc_id", "text").union(extra)
+    odd = spark.createDataFrame([(901, "one\x01two \x01 three"), (902, "\u0301a \x00 b\u0301")],
+                                "doc_id long, text string")
+    rows = docs.select("doc_id", "text").union(extra).union(odd)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = os.path.join(scratch, uuid.uuid4().hex)
     write_token_ids(rows, path, file)
