@@ -1,40 +1,38 @@
 """Score texts with a smoothed n-gram model run as a backoff automaton.
 
-Every n-gram that the model keeps is a state.  Reading a word follows the
-state's arc for it; without one, the failure arc leads to the state of the next
-shorter context and adds its backoff weight.  One pass from left to right
-carries the state and adds up log10 probabilities.
-
-The whole training corpus is counted, and every word keeps its exact count.
-Words and n-grams with at least ``min_share`` of all tokens form the automaton:
-of each length there can be no more than ``1 / min_share``, so it fits a task
-whatever the corpus.  An n-gram is only that frequent if its parts are, so each
-length is counted over the survivors of the one before.  The counts of the
-other, rare words reach the texts by a join.
+The automaton's states are contexts of the last words.  Reading a word follows
+the arc of the longest context that has one; every missing arc leads to the next
+shorter context and costs the backoff weight of the one left.
+
+Every word of the training texts is kept, and every longer n-gram that occurs
+``min_count`` times, so the model grows with its corpus.  It never has to fit one
+process: counts lie in a table, and texts are scored in groups of a few megabytes,
+each joined to the n-grams that occur in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import written
-from tessera.llm.words import find_words, text_slices
+from tessera.llm.words import find_words, ngram_hashes, text_slices
 
-#: Share of all training tokens that makes a word or n-gram frequent.
-MIN_SHARE = 2e-6
+#: Occurrences from which an n-gram of two or more words is kept.
+MIN_COUNT = 2
 #: Taken off the count of every kept n-gram in favour of words not seen there.
 DISCOUNT = 0.75
-#: Distinct keys that a task counts before it sends them on.
-HELD = 1 << 21
+#: N-grams that a task gathers before it counts them and sends them on.
+HELD = 1 << 22
+#: Bytes of text that are scored together (one longer text is scored alone).
+GROUP_BYTES = 16 << 20
 #: The end of a text counts as a word; it is also the context of the first one.
 END = np.uint64(0)
-RARE = -1
 
 
 def _token_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -50,168 +48,120 @@ def _token_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         yield tokens, place, begin
 
 
-def _find(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Position of each key in the sorted ``known``, or RARE."""
-    if not len(known):
-        return np.full(len(keys), RARE)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[at] == keys, at, RARE)
-
-
-class NgramCounts:
-    """Frequent n-grams by length.
-
-    ``keys[0]`` are word hashes; a longer n-gram's key is the position of its
-    beginning among those one word shorter, and the number of its last word.
-    """
-
-    def __init__(self, total: int, distinct: int):
-        self.total, self.distinct = total, distinct
-        self.keys: list[np.ndarray] = []
-        self.counts: list[np.ndarray] = []
-
-    @cached_property
-    def automaton(self) -> Automaton:
-        """Built once per Python process that receives the counts."""
-        return Automaton(self)
-
-    def add(self, rows: pa.Table) -> None:
-        keys = rows.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        self.keys.append(keys[order])
-        self.counts.append(rows.column("n").to_numpy()[order])
-
-    def next_keys(self, tokens: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Keys, one word longer than any so far, of what may be frequent."""
-        if not self.keys:
-            return tokens[place > 0]
-        number = found = _find(self.keys[0], tokens)
-        for length, known in enumerate(self.keys[1:], start=1):
-            found = np.where(place[1:] >= length, self._longer(known, found, number), RARE)
-            found = np.concatenate(([RARE], found))
-        good = (found[:-1] >= 0) & (number[1:] >= 0) & (place[1:] >= len(self.keys))
-        return _pair(found[:-1][good], number[1:][good])
+def _ending(tokens: np.ndarray, length: int) -> np.ndarray:
+    """Key of the n-gram of ``length`` words that ends at each token; it means
+    nothing where the text has fewer words up to there."""
+    if length == 1:
+        return tokens
+    lead = np.zeros(length - 1, dtype=np.uint64)
+    return np.concatenate((lead, ngram_hashes(tokens, length)))[:len(tokens)]
 
-    @staticmethod
-    def _longer(known: np.ndarray, found: np.ndarray, number: np.ndarray) -> np.ndarray:
-        both = (found[:-1] >= 0) & (number[1:] >= 0)
-        return np.where(both, _find(known, _pair(found[:-1], number[1:])), RARE)
 
+def _before(values: np.ndarray) -> np.ndarray:
+    """The value of the token before each one."""
+    return np.concatenate((values[:1], values[:-1]))
 
-def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (context.astype(np.uint64) << np.uint64(32)) | (
-        word.astype(np.uint64) & np.uint64(0xFFFFFFFF))
 
+def _count(order: int):
+    """Counts of n-grams by key, with the key of the context (null for words)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(order)]
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for length, parts in enumerate(held, start=1):
+                keys, at, n = np.unique(np.concatenate([k for k, _ in parts]),
+                                        return_index=True, return_counts=True)
+                contexts = (pa.nulls(len(keys), pa.int64()) if length == 1 else
+                            pa.array(np.concatenate([c for _, c in parts])[at].view(np.int64)))
+                parts.clear()
+                yield pa.record_batch([pa.array(keys.view(np.int64)), contexts,
+                                       pa.array(n.astype(np.int64))], ["key", "context", "n"])
+        for batch in batches:
+            for tokens, place, _ in _token_runs(batch.column("text")):
+                shorter = tokens
+                for length, parts in enumerate(held, start=1):
+                    keys, inside = _ending(tokens, length), place >= max(1, length - 1)
+                    parts.append((keys[inside], _before(shorter)[inside]))
+                    shorter = keys
+                if sum(len(k) for parts in held for k, _ in parts) > HELD:
+                    yield from counted()
+        if held[0]:
+            yield from counted()
+    return run
 
-class Automaton:
-    """States, arcs and failure arcs of the kept n-grams.
-
-    State 0 has no context.  ``arcs`` leads from a state and a word's number to
-    an arc; ``gain[arc]`` is the log10 probability and ``target[arc]`` the next
-    state.  ``loss[state]`` is the backoff weight on the way to
-    ``failure[state]``.
-    """
-
-    def __init__(self, ngrams: NgramCounts):
-        self.words = ngrams.keys[0]
-        self.base = np.log10((ngrams.counts[0] + 1) / (ngrams.total + ngrams.distinct + 1))
-        sizes = [len(k) for k in ngrams.keys]
-        first = np.concatenate(([1], 1 + np.cumsum(sizes)))
-        left = np.ones(first[-1])  # what the kept words leave to the others
-        chance, suffixes = [10 ** self.base], [np.zeros(sizes[0], dtype=np.int64)]
-        contexts, lasts = [np.zeros(sizes[0], dtype=np.int64)], [np.arange(sizes[0])]
-        for n in range(1, len(sizes)):
-            keys = ngrams.keys[n]
-            context = (keys >> np.uint64(32)).astype(np.int64)
-            word = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            seen = (ngrams.counts[n] - DISCOUNT) / ngrams.counts[n - 1][context]
-            used = np.bincount(context, weights=seen, minlength=sizes[n - 1])
-            left[first[n - 1]:first[n]] = np.maximum(1 - used, 1e-12)
-            shorter = (word if n == 1 else
-                       _find(ngrams.keys[n - 1], _pair(suffixes[n - 1][context], word)))
-            chance.append(seen + left[first[n - 1] + context] * chance[n - 1][shorter])
-            suffixes.append(shorter)
-            contexts.append(first[n - 1] + context)
-            lasts.append(word)
-        self.gain = np.log10(np.concatenate(chance)).tolist()
-        self.loss = np.log10(left).tolist()
-        # the longest n-grams are no contexts: their arcs lead to their suffix
-        failure = [np.zeros(1, dtype=np.int64), np.zeros(sizes[0], dtype=np.int64),
-                   *(first[n - 1] + suffixes[n] for n in range(1, len(sizes)))]
-        target = np.arange(1, first[-1])
-        if len(sizes) > 1:
-            target[first[-2] - 1:] = failure[-1]
-        self.failure, self.target = np.concatenate(failure).tolist(), target.tolist()
-        self.arcs = dict(zip(_pair(np.concatenate(contexts), np.concatenate(lasts)).tolist(),
-                             range(first[-1] - 1)))
 
-    def read(self, context: int, numbers: list[int]) -> float:
-        """Log10 probability of the words after ``context``, without the part
-        that depends on the counts of rare words."""
-        arcs, gain, loss = self.arcs, self.gain, self.loss
-        failure, target = self.failure, self.target
-        state, total = context + 1, 0.0
-        for word in numbers:
-            if word < 0:
-                while state:
-                    total += loss[state]
-                    state = failure[state]
-                continue
-            while (arc := arcs.get(state << 32 | word)) is None:
-                total += loss[state]
-                state = failure[state]
-            total += gain[arc]
-            state = target[arc]
-        return total
+def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number groups of neighbouring texts of about GROUP_BYTES."""
+    group, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        groups = []
+        for text in batch.column("text"):
+            length = len(text.as_buffer()) if text.is_valid else 0
+            if size and size + length > GROUP_BYTES:
+                group, size = group + 1, 0
+            size += length
+            groups.append(group)
+        yield pa.record_batch([*batch.columns, pa.array(groups, pa.int64())],
+                              [*batch.schema.names, "group"])
 
 
-def _count(shared):
+def _wanted(order: int):
+    """The distinct n-grams of every group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams = shared.value
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def merged() -> pa.RecordBatch:
-            keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            n = np.bincount(at, weights=np.concatenate([n for _, n in held]), minlength=len(keys))
-            held.clear()
-            return pa.record_batch([pa.array(keys.view(np.int64)),
-                                    pa.array(n.astype(np.int64))], ["key", "n"])
         for batch in batches:
-            for tokens, place, _ in _token_runs(batch.column("text")):
-                held.append(np.unique(ngrams.next_keys(tokens, place), return_counts=True))
-                if sum(len(k) for k, _ in held) > HELD:
-                    yield merged()
-        if held:
-            yield merged()
+            groups = batch.column("group").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]
+            for a, b in zip(edges[:-1], edges[1:]):
+                if a == b:
+                    continue
+                for length in range(1, order + 1):
+                    keys = np.unique(np.concatenate([
+                        _ending(tokens, length)[place >= length - 1]
+                        for tokens, place, _ in _token_runs(batch.column("text")[a:b])]))
+                    yield pa.record_batch([pa.array(np.full(len(keys), groups[a])),
+                                           pa.array(keys.view(np.int64))], ["group", "key"])
     return run
 
 
-def _read_texts(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value.automaton
-        start = int(_find(automaton.words, np.array([END]))[0])
-        for batch in batches:
-            sizes, frequent, base, score, rare = [], [], [], [], []
-            for tokens, _, begin in _token_runs(batch.column("text")):
-                numbers = _find(automaton.words, tokens)
-                for a, b in zip(begin, [*begin[1:], len(tokens)]):
-                    own = numbers[a + 1:b]
-                    known = own[own >= 0]
-                    sizes.append(len(own))
-                    frequent.append(len(known))
-                    base.append(float(automaton.base[known].sum()))
-                    score.append(automaton.read(start, own.tolist()))
-                    rare.append(tokens[a + 1:b][own < 0].view(np.int64))
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(frequent, pa.int64()),
-                 pa.array(base, pa.float64()), pa.array(score, pa.float64()),
-                 pa.array(rare, pa.list_(pa.int64()))],
-                ["doc_id", "n_tokens", "frequent", "base", "score", "rare"])
+def _read_texts(order: int, total: int, distinct: int):
+    """Read the texts of a group with the arcs and contexts found for it."""
+    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        keys = found.column("key").to_numpy().view(np.uint64)
+        by_key = np.argsort(keys)
+        # a last entry stands for all n-grams that are not kept
+        known = keys[by_key]
+        counts = np.append(found.column("n").to_numpy()[by_key], 0).astype(float)
+        used = np.append(found.column("used").to_numpy()[by_key], 0.0)
+
+        def find(wanted: np.ndarray) -> np.ndarray:
+            if not len(known):
+                return np.zeros(len(wanted), dtype=np.int64)
+            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            return np.where(known[at] == wanted, at, len(known))
+        columns: list[list[np.ndarray]] = [[], [], [], []]
+        for tokens, place, begin in _token_runs(texts.column("text")):
+            at = find(tokens)
+            chance = (counts[at] + 1) / (total + distinct + 1)
+            own = place > 0
+            sums = [own, own & (counts[at] > 0), np.where(own, np.log10(chance), 0.0)]
+            for length in range(2, order + 1):
+                context = _before(at)
+                at = find(_ending(tokens, length))
+                seen = np.maximum(counts[context], 1)
+                # the backoff weight, and what the context's own arc adds to it
+                chance = np.where(place >= length - 1, chance * (1 - used[context] / seen)
+                                  + np.maximum(counts[at] - DISCOUNT, 0) / seen, chance)
+            sums.append(np.where(own, np.log10(chance), 0.0))
+            for column, values in zip(columns, sums):
+                column.append(np.add.reduceat(values, begin, dtype=(
+                    np.int64 if values.dtype == bool else np.float64)))
+        return pa.table([texts.column("doc_id"), *(pa.array(np.concatenate(c)) for c in columns)],
+                        ["doc_id", "n_tokens", "n_known", "base_score", "score"])
     return run
 
 
 def score_texts(docs: DataFrame, training: DataFrame, order: int = 3,
-                min_share: float = MIN_SHARE) -> DataFrame:
+                min_count: int = MIN_COUNT) -> DataFrame:
     """Log10 probability of every text under a model of the training texts.
 
     ``docs`` has ``doc_id, text``, ``training`` has ``text``; other columns are
@@ -222,35 +172,27 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = 3,
     smoothing) and ``score`` (n-grams up to ``order``).  Without training texts
     every word has probability 1.
     """
-    if order < 1 or not 0 < min_share < 1:
-        raise ValueError("order must be positive and min_share between 0 and 1")
-    spark = docs.sparkSession
-    texts = training.select("text")
-
-    def counted(ngrams: NgramCounts) -> DataFrame:
-        shared = spark.sparkContext.broadcast(ngrams)
-        return (texts.mapInArrow(_count(shared), "key long, n long")
-                .groupBy("key").agg(F.sum("n").alias("n")))
-
-    words = written(counted(NgramCounts(0, 0)), "words")
-    sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("v")).first()
-    ngrams = NgramCounts(sums.total, sums.v)
-    least = max(2, int(np.ceil(sums.total * min_share)))
-    # the rows collected have a share of min_share each, so their number is bounded
-    ngrams.add(words.filter((F.col("n") >= least) | (F.col("key") == int(END))).toArrow())
-    for _ in range(1, order):
-        ngrams.add(counted(ngrams).filter(F.col("n") >= least).toArrow())
-
-    read = written(docs.select("doc_id", "text").mapInArrow(
-        _read_texts(spark.sparkContext.broadcast(ngrams)),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, frequent long, "
-        "base double, score double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "read")
-    chance = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(sums.total + sums.v + 1)))
-    rare = (read.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
-            .groupBy("row").agg(F.sum(chance).alias("rest"), F.count("n").alias("found")))
-    rest = F.coalesce("rest", F.lit(0.0))
-    return read.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("frequent") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        F.lit(sums.total).cast("long").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"), (F.col("score") + rest).alias("score"))
+    if order < 1 or min_count < 1:
+        raise ValueError("order and min_count must be positive")
+    # tasks have counted what repeats, so rows are dealt out before they are added up
+    kept = written(training.select("text").mapInArrow(_count(order), "key long, context long, n long")
+                   .repartition("key").groupBy("key").agg(F.max("context").alias("context"), F.sum("n").alias("n"))
+                   .filter(F.col("context").isNull() | (F.col("n") >= min_count)), "ngrams")
+    sums = kept.filter("context is null").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("v")).first()
+    longer = kept.filter("context is not null").select(
+        F.col("context").alias("key"), F.lit(0).cast("long").alias("n"),
+        (F.col("n") - F.lit(DISCOUNT)).alias("used"))
+    model = (kept.select("key", "n", F.lit(0.0).alias("used")).unionAll(longer)
+             .groupBy("key").agg(F.sum("n").alias("n"), F.sum("used").alias("used")))
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = written(docs.select("doc_id", "text").mapInArrow(
+        _group, f"doc_id {kind}, text string, group long"), "texts")
+    found = (texts.select("text", "group").mapInArrow(_wanted(order), "group long, key long")
+             .join(model, "key").select("group", "key", "n", "used"))
+    return texts.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(
+        _read_texts(order, sums.total, sums.v),
+        f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double").select(
+        "doc_id", "n_tokens", "n_known", F.lit(sums.total).cast("long").alias("train_tokens"),
+        "base_score", "score")

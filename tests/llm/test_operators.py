@@ -157,13 +157,13 @@ def test_automaton_is_a_distribution_and_beats_single_words(spark, docs):
     train = spark.createDataFrame([("a b a b c",), ("a b",), ("c a b",)], "text string")
     every = spark.createDataFrame([(i, t) for i, t in enumerate(["", "a", "b", "c", "zz"])],
                                   "doc_id long, text string")
-    ends = {r.doc_id: r.score for r in score_texts(every, train, min_share=0.01).collect()}
+    ends = {r.doc_id: r.score for r in score_texts(every, train).collect()}
     two = {(x, y): s for x, y, s in (
         (r.doc_id // 10, r.doc_id % 10, r.score) for r in score_texts(spark.createDataFrame(
             [(10 * i + j, f"{x} {y}") for i, x in enumerate("abc") for j, y in enumerate("abc")],
-            "doc_id long, text string"), train, min_share=0.01).collect())}
+            "doc_id long, text string"), train).collect())}
     assert all(s < 0 for s in [*ends.values(), *two.values()]) and sum(10 ** s for s in ends.values()) < 1
-    got = score_texts(docs, docs, min_share=1e-3).collect()
+    got = score_texts(docs, docs).collect()
     counts = collections.Counter(w for r in docs.collect() for w in [*words(r.text), None])
     total = sum(counts.values())
     by_id = {r.doc_id: r for r in got}
@@ -176,6 +176,16 @@ def test_automaton_is_a_distribution_and_beats_single_words(spark, docs):
     assert score_texts(empty(docs), docs).count() == 0
 
 
+def test_word_pairs_count_in_a_large_corpus(spark):
+    # "q r" occurs three times among 1.8 million other words
+    filler = spark.range(60_000).selectExpr("concat_ws(' ', transform(sequence(1, 30), "
+                                            "i -> concat('f', pmod(hash(id, i), 1000)))) as text")
+    rare = spark.createDataFrame([("q r",)] * 3 + [("q",), ("r",)], "text string")
+    both = spark.createDataFrame([(1, "q r"), (2, "r q")], "doc_id long, text string")
+    seen, other = (r.score for r in score_texts(both, filler.union(rare)).orderBy("doc_id").collect())
+    assert seen > other + 3
+
+
 def test_quality_on_held_out_texts(spark, docs):
     draw = random.Random(1)
 
