@@ -38,7 +38,7 @@ PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,
 PERSON = rf"(?<!\p{{L}})(?:{_ALL_TITLES})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++){{0,2}}"
 PATTERN = "|".join((EMAIL, SECRET, ADDRESS, ACCOUNT, CARD, PHONE, PERSON))
 #: What every entity contains; texts without it are left alone.
-HINT = rf"@|\d\d|[=:]|(?:{_ALL_TITLES})\.? \p{{Lu}}"
+HINT = rf"@|\d\.?\d|[=:]|[0-9a-fA-F]{{32}}|(?:{_ALL_TITLES})\.? \p{{Lu}}"
 
 _CONSONANTS = {"latin": "bdfghklmnprstvzj", "cyrillic": "бдфгхклмнпрствзж"}
 _VOWELS = {"latin": "aeio", "cyrillic": "аеио"}

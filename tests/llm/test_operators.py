@@ -312,3 +312,12 @@ def test_surrogates_keep_kind_format_and_identity(spark, docs):
     assert same.select(*docs.columns).exceptAll(docs).isEmpty() and same.count() == docs.count()
     assert hashlib.sha256(got[0].encode()).digest() == hashlib.sha256(replace_private_data(
         spark.createDataFrame(rows[:1], "doc_id long, text string"), "k").first().text.encode()).digest()
+
+
+@pytest.mark.parametrize("entity", [
+    "ann@mail.org", "8.8.8.8", "a1b2c3d4e5f6a7b8a1b2c3d4e5f6a7b8", "DE12 5001 0517 5407 3249",
+    "4111111111111111", "017-555-7713", "Mrs Smith"])
+def test_every_kind_is_found_alone(spark, entity):
+    got = replace_private_data(spark.createDataFrame([(1, f"see {entity} there")],
+                                                     "doc_id long, text string"), "k").first()
+    assert got.n_replaced == 1 and entity not in got.text
