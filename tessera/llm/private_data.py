@@ -1,7 +1,8 @@
 r"""Replace personal data by surrogates of the same kind and format.
 
 Mail and network addresses, phone, card and account numbers, secrets and titled
-names are found by patterns.  A surrogate follows from the entity and a key
+names are found by patterns.  Once a text names a person with a title, the words of
+that name are replaced wherever else they stand in the text.  A surrogate follows from the entity and a key
 alone, so all mentions of an entity in a corpus get the same one.  Numbers are
 permuted within their length and keep their separators, so two never meet.
 Names keep gender and script.  Before texts are rewritten, one aggregation over
@@ -21,9 +22,16 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import written
 
 #: Titles that precede a name, by the gender they tell.
-TITLES = {"f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"],
-          "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]}
-_ALL_TITLES = "|".join(TITLES["f"] + TITLES["m"])
+TITLES = {"f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora",
+                "Señorita", "Sra", "Srta", "Signora", "Госпожа"],
+          "m": ["Mr", "Mister", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Signor", "Господин"],
+          "any": ["Dr", "Doctor", "Prof", "Professor", "Mx", "Доктор", "Профессор"]}
+_ALL_TITLES = "|".join(t for titles in TITLES.values() for t in titles)
+#: Words that headlines capitalise after a name; they are not replaced elsewhere.
+NO_NAMES = ["a", "an", "and", "as", "at", "but", "by", "for", "from", "has", "he", "her", "his", "i",
+            "in", "is", "it", "no", "not", "of", "on", "or", "she", "the", "they", "to", "was",
+            "we", "who", "will", "with", "you", "der", "die", "das", "und", "el", "la", "le", "les",
+            "y", "et", "и", "в", "на", "не"]
 
 EMAIL = (r"(?<![\p{L}\p{N}._%+'-])[\p{L}\p{N}._%+'-]++@"
          r"[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+")
@@ -35,7 +43,9 @@ ACCOUNT = r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,2})?(?![0-9A-
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?!\d)"
 PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"
          r"(?!\d)")
-PERSON = rf"(?<!\p{{L}})(?:{_ALL_TITLES})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++){{0,2}}"
+NAME = r"\p{Lu}[\p{L}'-]++"
+_TITLED = rf"(?:(?:{_ALL_TITLES})\.? )++"
+PERSON = rf"(?<!\p{{L}}){_TITLED}(?:\p{{Lu}}\. ){{0,3}}{NAME}(?: (?:\p{{Lu}}\. )?{NAME}){{0,2}}"
 PATTERN = "|".join((EMAIL, SECRET, ADDRESS, ACCOUNT, CARD, PHONE, PERSON))
 #: What every entity contains; texts without it are left alone.
 HINT = rf"@|\d\.?\d|[=:]|[0-9a-fA-F]{{32}}|(?:{_ALL_TITLES})\.? \p{{Lu}}"
@@ -98,21 +108,38 @@ def _other_secret(text: Column, key: str) -> Column:
     return F.when(text == F.upper(text), F.upper(drawn)).otherwise(drawn)
 
 
+def _names(person: Column) -> Column:
+    """The words of a titled name, without the title."""
+    return F.split(F.regexp_replace(person, f"^{_TITLED}", ""), " ")
+
+
+def _core(name: Column) -> Column:
+    """A name without the ending of a possessive."""
+    return F.regexp_replace(name, "'[sS]?$", "")
+
+
+def _cased(word: Column, like: Column) -> Column:
+    return F.when(like == F.upper(like), F.upper(word)).otherwise(word)
+
+
 def _other_person(text: Column, key: str, syllables: int) -> Column:
-    """The same title before other names; all but the last name show the gender."""
-    title = F.regexp_extract(text, rf"^(?:{_ALL_TITLES})\.? ", 0)
-    names = F.split(F.substr(text, F.length(title) + 1), " ")
-    female = title.rlike(rf"^(?:{'|'.join(TITLES['f'])})\b")
+    """The same title before other names; all but the last name show the gender
+    that the title tells.  Initials stay."""
+    title = F.regexp_extract(text, f"^{_TITLED}", 0)
+    names = _names(text)
+    female, male = (title.rlike(rf"(?:^| )(?:{'|'.join(TITLES[g])})\.? ") for g in "fm")
     cyrillic = text.rlike(r"\p{IsCyrillic}$")
 
     def other(name: Column, i: Column) -> Column:
-        seed = F.xxhash64(F.lit(f"{key}/name"), F.lower(name))
+        core = _core(name)
+        seed = F.xxhash64(F.lit(f"{key}/name"), F.lower(core))
         given = i < F.size(names) - 1
-        ending = F.when(~given, "").when(female, F.when(cyrillic, "на").otherwise("na")).otherwise(
-            F.when(cyrillic, "н").otherwise("n"))
+        ending = F.when(~given, "").when(female, F.when(cyrillic, "на").otherwise("na")).when(
+            male, F.when(cyrillic, "н").otherwise("n")).otherwise("")
         word = F.initcap(F.concat(F.when(cyrillic, _word(seed, syllables, "cyrillic")).otherwise(
             _word(seed, syllables)), ending))
-        return F.when(name == F.upper(name), F.upper(word)).otherwise(word)
+        return F.when(name.endswith("."), name).otherwise(
+            F.concat(_cased(word, core), F.substr(name, F.length(core) + 1)))
     return F.concat(title, F.array_join(F.transform(names, other), " "))
 
 
@@ -160,6 +187,34 @@ def _entities(text: Column) -> Column:
     return F.when(text.rlike(HINT), found).otherwise(F.array().cast("array<string>"))
 
 
+def _known_names(found: Column, new: Column) -> Column:
+    """Name words of the titled persons of a text, in lower case, with their surrogates."""
+    pairs = F.flatten(F.zip_with(found, new, lambda e, s: F.when(
+        e.rlike(f"^(?:{PERSON})$"), F.zip_with(_names(e), _names(s), lambda a, b: F.struct(
+            F.lower(_core(a)).alias("name"), F.initcap(_core(b)).alias("other")))).otherwise(
+        F.array().cast("array<struct<name:string,other:string>>"))))
+    return F.filter(pairs, lambda p: ~p["name"].endswith(".") & ~p["name"].isin(NO_NAMES))
+
+
+def _untitled(gap: Column, known: Column) -> Column:
+    """``gap`` with known names replaced."""
+    word = rf"(?<!\p{{L}}){NAME}"
+
+    def other(name: Column) -> Column:
+        core = _core(name)
+        at = F.array_position(known["name"], F.lower(core)).cast("int")
+        return F.coalesce(F.concat(_cased(F.get(known["other"], at - 1), core),
+                                   F.substr(name, F.length(core) + 1)), name)
+    names = F.transform(F.regexp_extract_all(gap, F.lit(word), F.lit(0)), other)
+    return F.array_join(F.flatten(F.zip_with(F.split(gap, word, -1), names, lambda rest, name: F.array(
+        rest, F.coalesce(name, F.lit(""))))), "")
+
+
+def _count_known(gap: Column, known: Column) -> Column:
+    names = F.regexp_extract_all(gap, F.lit(rf"(?<!\p{{L}}){NAME}"), F.lit(0))
+    return F.size(F.filter(names, lambda n: F.array_contains(known["name"], F.lower(_core(n)))))
+
+
 def _collisions(entities: DataFrame, key: str, draw: int) -> bool:
     """Whether two entities share a surrogate or one is its own."""
     pairs = entities.select(_identity(F.col("entity")).alias("identity"),
@@ -184,10 +239,15 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
         draw += 1
     columns = [c for c in docs.columns if c != "n_replaced"]
     found = docs.select(*(F.col(f"`{c}`") for c in columns), _entities(F.col("text")).alias("__found"))
-    gaps = F.split("text", PATTERN, -1)
-    new = F.transform("__found", lambda e: surrogate(e, key, draw))
-    joined = F.array_join(F.flatten(F.zip_with(gaps, new, lambda gap, e: F.array(
+    found = found.withColumn("__new", F.transform("__found", lambda e: surrogate(e, key, draw)))
+    found = found.withColumn("__known", _known_names(F.col("__found"), F.col("__new")))
+    found = found.withColumn("__gaps", F.when(F.size("__found") > 0, F.split("text", PATTERN, -1)))
+    known, named = F.col("__known"), F.size("__known") > 0
+    gaps = F.when(named, F.transform("__gaps", lambda g: _untitled(g, known))).otherwise(F.col("__gaps"))
+    joined = F.array_join(F.flatten(F.zip_with(gaps, "__new", lambda gap, e: F.array(
         gap, F.coalesce(e, F.lit(""))))), "")
     text = F.when(F.size("__found") > 0, joined).otherwise(F.col("text"))
+    again = F.when(named, F.aggregate("__gaps", F.lit(0), lambda n, g: n + _count_known(g, known)))
     return found.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in columns),
-                        F.greatest(F.size("__found"), F.lit(0)).alias("n_replaced"))
+                        (F.greatest(F.size("__found"), F.lit(0)) + F.coalesce(again, F.lit(0)))
+                        .alias("n_replaced"))

@@ -321,3 +321,14 @@ def test_every_kind_is_found_alone(spark, entity):
     got = replace_private_data(spark.createDataFrame([(1, f"see {entity} there")],
                                                      "doc_id long, text string"), "k").first()
     assert got.n_replaced == 1 and entity not in got.text
+
+
+def test_later_mentions_of_a_person_get_the_same_surrogate(spark):
+    text = ("Mr John Smith called. Smith said John's wife left. SMITH and Smithers met Prof. Dr. Ada B. Moss. "
+            "The Moss report")
+    got = replace_private_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), "k").first()
+    shape = re.fullmatch(r"Mr (\w+) (\w+) called\. (\w+) said (\w+)'s wife left\. (\w+) and Smithers met "
+                         r"Prof\. Dr\. (\w+) B\. (\w+)\. The (\w+) report", got.text)
+    assert shape and shape[2] == shape[3] and shape[1] == shape[4] and shape[5] == shape[2].upper()
+    assert shape[7] == shape[8] and got.n_replaced == 6
+    assert not re.search("(?i)john|smith\\b|ada|moss", got.text)
