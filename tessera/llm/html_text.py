@@ -3,8 +3,9 @@
 A page is a sequence of words and tags.  Words score positive.  A tag scores
 negative, the more so the more often it stands outside the main text of
 labelled pages.  One scan finds the run with the highest sum, which is the
-article.  Elements that never belong to an article (menus, adverts, forms,
-comments, scripts) are closed to the scan wherever they stand.
+article.  Elements that do not belong to an article (menus, adverts, forms,
+comments, scripts) are closed to the scan, unless they wrap the article.  A wrapper
+stays open, and the words that mark it lower the score like tags.
 """
 
 from __future__ import annotations
@@ -39,6 +40,12 @@ CLOSED_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "sp
                 "comments", "respond", "disqus", "share", "sharing", "social", "related",
                 "recommended", "widget", "toolbar", "search", "login", "contentinfo",
                 "complementary"}
+#: Closed elements that pages without an article element may put around everything.
+WRAPPERS = {"form", "header"}
+#: Elements that start the text after a closed element whose end is missing.
+TEXT_STARTS = {"p", "h1", "article", "main", "section"}
+#: Elements that end where the next one of their kind begins.
+REPEATED = {"li", "dd", "dt", "tr", "td", "th"}
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
@@ -49,47 +56,132 @@ BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd",
           "tbody", "td", "tfoot", "th", "thead", "tr", "ul", *CLOSED}
 
 
-def _closed(name: str, attributes: str, in_article: bool) -> bool:
-    if name in CLOSED or (name == "header" and not in_article):
-        return True
+def _marks(name: str, attributes: str) -> list[str]:
+    """The words of a tag's class, id and role that speak against an article."""
     if name in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    return any(word in CLOSED_WORDS for match in _ATTRIBUTE.findall(attributes)
-               for word in re.split(r"[^a-z]+", "".join(match).lower()))
+        return []
+    return [word for match in _ATTRIBUTE.findall(attributes)
+            for word in re.split(r"[^a-z]+", "".join(match).lower()) if word in CLOSED_WORDS]
 
 
-def page_tokens(html: str) -> Iterator[tuple[str, str, bool]]:
-    """The tags and open texts of a page: kind (tag name, or empty for text),
-    text, and whether an article or main element is open."""
-    closed_by, depth, articles, at = "", 0, 0, 0
-    while match := _TOKEN.match(html, at):
-        at = match.end()
-        name = (match["name"] or "").lower()
-        if not name:
-            piece = match[0]
-            if not closed_by and not piece.startswith(("<!", "<?")):
-                yield "", unescape(piece), articles > 0
-            continue
-        ends = bool(match["end"])
-        if closed_by:
-            if name == closed_by:
-                depth += -1 if ends else 1
-                if not depth:
-                    closed_by = ""
-            continue
-        if not ends and name not in VOID and _closed(name, match["rest"], articles > 0):
-            if name in RAW:  # its content is no markup
+class _Page:
+    """The tags and texts of a page, and where each element ends.
+
+    An element without an end tag ends with its parent.
+    """
+
+    def __init__(self, html: str):
+        self.items: list[tuple[str, bool, str]] = []  # name (empty for text), end tag, rest
+        self.words = [0]  # before each item
+        self.ends: dict[int, int] = {}
+        self.own_end: set[int] = set()
+        self.open: list[int] = []
+        self.count: Counter[str] = Counter()
+        at = 0
+        while match := _TOKEN.match(html, at):
+            at = match.end()
+            name, rest, ends = (match["name"] or "").lower(), match["rest"] or "", bool(match["end"])
+            size = 0
+            if not name:
+                if match[0].startswith(("<!", "<?")):
+                    continue
+                rest = unescape(match[0])
+                size = len(rest.split())
+            elif name in RAW and not ends:  # its content is no markup
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(html, at)
                 at = end.end() if end else len(html)
-            elif not match["rest"].endswith("/"):
-                closed_by, depth = name, 1
-            yield "div", "", True  # a gap between two blocks
-            continue
-        if name in ("article", "main"):
+                name, rest = "hr", ""  # a gap between two blocks
+            elif ends:
+                self._end(name)
+            elif name not in VOID:
+                self._start(name, rest)
+            self.items.append((name, ends, rest))
+            self.words.append(self.words[-1] + size)
+        while self.open:
+            self._pop()
+        self.article = max((i for i in self.ends if self.items[i][0] in ("article", "main")),
+                           key=lambda i: (self.items[i][0] == "main", self.size(i)), default=None)
+
+    def size(self, i: int) -> int:
+        return self.words[self.ends[i]] - self.words[i]
+
+    def _pop(self) -> int:
+        i = self.open.pop()
+        self.count[self.items[i][0]] -= 1
+        self.ends[i] = len(self.items)
+        return i
+
+    def _block(self) -> int:
+        """Depth of the innermost open block."""
+        depth = len(self.open) - 1
+        while depth >= 0 and self.items[self.open[depth]][0] not in BLOCKS:
+            depth -= 1
+        return depth
+
+    def _start(self, name: str, rest: str) -> None:
+        if name in BLOCKS and (self.count["p"] or name in REPEATED):
+            depth = self._block()
+            last = self.items[self.open[depth]][0] if depth >= 0 else ""
+            if last == "p" or (last == name and name in REPEATED):
+                while len(self.open) > depth:
+                    self._pop()
+        if not rest.endswith("/"):
+            self.open.append(len(self.items))
+            self.count[name] += 1
+
+    def _end(self, name: str) -> None:
+        if not self.count[name]:
+            return
+        if name == "p" or name not in BLOCKS:  # does not end the blocks inside it
+            inner = self.open[max(0, self._block()):]
+            if all(self.items[i][0] != name for i in inner):
+                return
+        while self.items[i := self._pop()][0] != name:
+            pass
+        self.own_end.add(i)
+
+    def wraps_article(self, i: int, marked: bool) -> bool:
+        """Whether element ``i`` holds the article, or most words of a page
+        that marks none."""
+        if self.article is not None:
+            return i <= self.article < self.ends[i]
+        return ((marked or self.items[i][0] in WRAPPERS) and i in self.own_end
+                and 2 * self.size(i) > self.words[-1])
+
+    def after(self, i: int) -> int:
+        """The item that follows the closed element ``i``."""
+        end = self.ends[i]
+        if i in self.own_end:
+            return end + 1
+        if end == len(self.items) or self.items[end][0] in ("body", "html"):
+            return next((k for k in range(i + 1, end) if self.items[k][0] in TEXT_STARTS
+                         and not self.items[k][1]), end)
+        return end
+
+
+def page_tokens(html: str) -> Iterator[tuple[str, str, bool]]:
+    """The tags and open texts of a page: kind (tag name, a dot and a marking
+    word, or empty for text), text, and whether an article or main element is open."""
+    page = _Page(html)
+    articles = at = 0
+    while at < len(page.items):
+        name, ends, rest = page.items[at]
+        if not name:
+            yield "", rest, articles > 0
+        elif name in ("article", "main"):
             articles = max(0, articles + (-1 if ends else 1))
             yield name, "", True
         else:
+            marks = [] if ends or name in VOID else _marks(name, rest)
+            if not ends and (marks or name in CLOSED or (name == "header" and not articles)):
+                if at not in page.ends or not page.wraps_article(at, bool(marks)):
+                    yield "div", "", True  # a gap between two blocks
+                    at = page.after(at) if at in page.ends else at + 1
+                    continue
+                for word in marks:
+                    yield f".{word}", "", articles > 0
             yield name, "", articles > 0
+        at += 1
 
 
 def _count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -332,3 +332,14 @@ def test_later_mentions_of_a_person_get_the_same_surrogate(spark):
     assert shape and shape[2] == shape[3] and shape[1] == shape[4] and shape[5] == shape[2].upper()
     assert shape[7] == shape[8] and got.n_replaced == 6
     assert not re.search("(?i)john|smith\\b|ada|moss", got.text)
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main><p>The long story</p></main><div class=sidebar>Ad</div></div>",
+    "<div class='post has-sidebar'><article><p>The long story</p></article></div><nav>Home</nav>",
+    "<form action=x><nav>Home</nav><div><p>The long story</p></div></form>",
+    "<div><div class=ad>Buy</div><div><nav>Home</div><p>The long story</p></div>",
+    "<body><nav><a href=x>Home</a><p>The long story</p></body>",
+    "<aside><article>Teaser</article></aside><article><p>The long story</p></article>"])
+def test_wrappers_and_missing_ends_keep_the_article(page):
+    assert html_text.main_text(page, {}) == "The long story"
