@@ -45,7 +45,8 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     other columns are ignored.  Returns ``conv_id, speaker, part, text`` and
     ``trained``, the character ranges that the speaker wrote.  A conversation
     is cut into parts of ``part_turns`` turn numbers; a speaker who is silent in
-    a part still gets it, with an empty mask.
+    a part still gets it, with an empty mask.  The system turns that open the
+    conversation stand at the head of every part.
 
     Turns with equal numbers are ordered by speaker and text, and a turn repeated
     in full counts once.  Turns without a number come first.  A turn without a
@@ -61,6 +62,18 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     parts = rows.groupBy("conv_id", "alone", "part").agg(F.array_sort(F.collect_set(
         F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), F.col("speaker").alias("name"),
                  "text"))).alias("said"))
+    # the system turns before anyone else speaks
+    others = F.array_position(F.transform("said", lambda m: m["name"] != SYSTEM), True).cast("int")
+    opening = F.when(others > 0, F.slice("said", F.lit(1), others - 1)).otherwise(F.col("said"))
+    heads = (parts.filter(F.get("said", F.lit(0))["name"] == SYSTEM)
+             .select("conv_id", "alone", "part", opening.alias("opening")))
+    first = parts.groupBy("conv_id", "alone").agg(F.min("part").alias("part"))
+    heads = heads.join(first, (heads.conv_id.eqNullSafe(first.conv_id)) & (heads.alone == first.alone)
+                       & (heads.part == first.part)).select(
+        heads.conv_id.alias("h"), heads.alone.alias("b"), heads.part.alias("first"), "opening")
+    parts = parts.join(heads, F.col("conv_id").eqNullSafe(F.col("h")) & (F.col("alone") == F.col("b"))
+                       & (F.col("part") > F.col("first")), "left").withColumn(
+        "said", F.when(F.col("opening").isNull(), F.col("said")).otherwise(F.concat("opening", "said")))
     views = (rows.filter(F.col("speaker") != SYSTEM).select(
         F.col("conv_id").alias("c"), F.col("alone").alias("a"), "speaker").distinct())
     both = parts.join(views, F.col("conv_id").eqNullSafe(F.col("c"))

@@ -290,6 +290,8 @@ def test_perspectives_mark_the_speakers_words(spark):
                         "<|user name=bob|>\n<|end|>\n")
     assert [ann.text[s["from"]:s["until"]] for s in ann.trained] == ["Hi é"]
     assert not got[1, "ann", 1].trained
+    assert got[1, "cyd", 1].text == "<|system|>\nRules<|end|>\n<|assistant|>\nlate<|end|>\n"
+    assert [got[1, "cyd", 1].text[s["from"]:s["until"]] for s in got[1, "cyd", 1].trained] == ["late"]
 
 
 def test_surrogates_keep_kind_format_and_identity(spark, docs):
