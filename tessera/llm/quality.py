@@ -25,11 +25,11 @@ from tessera.llm.tables import written
 
 #: Labelled texts of each class that training reads at most.
 TRAINING_TEXTS = 3000
-#: Characters of one text that go into training at most.
-TRAINING_CHARS = 20_000
 DICTIONARY_BYTES = 400_000
 #: Bytes that one text gives to a dictionary, or more where texts are few.
 SHARE_BYTES = 1500
+#: A text's share consists of pieces of about this size from its whole length.
+EXCERPT_BYTES = 250
 PIECE_BYTES = 1024
 LEVEL = 3
 
@@ -77,10 +77,39 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(self.features(text) @ self.weights, -30, 30))))
 
 
-def _dictionary(texts: list[str]) -> bytes:
+def _excerpt(text: str, share: int) -> bytes:
+    """``share`` bytes of a text, in pieces spread evenly over its length."""
+    data = text.encode("utf-8", "surrogatepass")
+    if len(data) <= share:
+        return data
+    pieces = max(1, share // EXCERPT_BYTES)
+    size = share // pieces
+    return b"".join(data[at:at + size] for at in
+                    np.linspace(0, len(data) - size, pieces).astype(int))
+
+
+def _per_text(texts: DataFrame, hashes: list[int], result, kind: str) -> list:
+    """``result(text)`` of the texts with these hashes, in their order.
+
+    Tasks read the whole texts; only the results are collected.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = result()
+        for batch in batches:
+            yield pa.record_batch([batch.column("h"), pa.array(
+                [read(t.as_py()) for t in batch.column("text")],
+                pa.binary() if kind == "binary" else pa.list_(pa.float64()))], ["h", "result"])
+    chosen = F.broadcast(texts.sparkSession.createDataFrame([(h,) for h in hashes], "h long"))
+    rows = (texts.join(chosen, "h", "left_semi").select("h", "text")
+            .mapInArrow(run, f"h long, result {kind}").dropDuplicates(["h"]).toArrow())
+    found = dict(zip(rows.column("h").to_pylist(), rows.column("result").to_pylist()))
+    return [found[h] for h in hashes]
+
+
+def _dictionary(texts: DataFrame, hashes: list[int]) -> bytes:
     """Equal shares of many texts, up to the dictionary's size."""
-    share = max(SHARE_BYTES, DICTIONARY_BYTES // max(1, len(texts)))
-    pieces = [t.encode("utf-8", "surrogatepass")[:share] for t in texts]
+    share = max(SHARE_BYTES, DICTIONARY_BYTES // max(1, len(hashes)))
+    pieces = _per_text(texts, hashes, lambda: lambda text: _excerpt(text, share), "binary")
     return b"\n".join(pieces)[:DICTIONARY_BYTES] or b"\n" * 8
 
 
@@ -115,29 +144,29 @@ def labelled_texts(docs: DataFrame, labels: DataFrame,
 def train_quality(labelled: DataFrame, texts_per_class: int = TRAINING_TEXTS) -> QualityModel:
     """Fit a model on ``text, quality`` rows (1 good, 0 bad, others ignored).
 
-    At most ``texts_per_class`` texts of a class are read, those with the
+    At most ``texts_per_class`` texts of a class are read, whole, those with the
     smallest text hashes; half of them make the dictionary, half the
     calibration.  Equal texts count once.  Without both classes every score is
     the share of good texts, or 0.5 without any.
     """
     labelled = written(labelled.filter(F.length("text") > 0).select(
-        "quality", F.xxhash64("text").alias("h"),
-        F.substring("text", 1, TRAINING_CHARS).alias("text")), "labelled")
-    sides = []
-    for label in (1, 0):
-        rows = (labelled.filter(F.col("quality") == label).select("h", "text")
-                .dropDuplicates(["h"]).orderBy("h").limit(texts_per_class).toArrow())
-        sides.append(rows.column("text").to_pylist())
-    good, bad = sides
-    model = QualityModel(_dictionary(good[::2]), _dictionary(bad[::2]), np.zeros(7))
+        "quality", F.xxhash64("text").alias("h"), "text"), "labelled")
+    sides = [labelled.filter(F.col("quality") == label) for label in (1, 0)]
+    good, bad = ([r.h for r in side.select("h").distinct().orderBy("h").limit(texts_per_class).collect()]
+                 for side in sides)
+    model = QualityModel(_dictionary(sides[0], good[::2]), _dictionary(sides[1], bad[::2]), np.zeros(7))
     if not good or not bad:
         share = 0.5 if not good and not bad else float(bool(good))
         model.weights[-1] = np.log((share + 1e-3) / (1 - share + 1e-3))
         return model
-    scorer = model.scorer()
-    rest = [(t, 1.0) for t in good[1::2] or good] + [(t, 0.0) for t in bad[1::2] or bad]
-    model.weights = _calibrate(np.stack([scorer.features(t) for t, _ in rest]),
-                               np.array([y for _, y in rest]))
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def features():
+        scorer = shared.value.scorer()
+        return lambda text: scorer.features(text).tolist()
+    x = [_per_text(side, hashes[1::2] or hashes, features, "array<double>")
+         for side, hashes in zip(sides, (good, bad))]
+    model.weights = _calibrate(np.array(x[0] + x[1]), np.repeat([1.0, 0.0], [len(x[0]), len(x[1])]))
     return model
 
 

@@ -345,3 +345,16 @@ def test_later_mentions_of_a_person_get_the_same_surrogate(spark):
     "<aside><article>Teaser</article></aside><article><p>The long story</p></article>"])
 def test_wrappers_and_missing_ends_keep_the_article(page):
     assert html_text.main_text(page, {}) == "The long story"
+
+
+def test_quality_learns_from_the_end_of_long_texts(spark):
+    draw = random.Random(5)
+
+    def text(good):
+        head, tail = (["".join(draw.choices(["ba", "do", "ki", "ru", "me"], k=3)) for _ in range(3600)]
+                      for _ in range(2))
+        return " ".join(head + (tail if good else [w.upper() + "!" for w in tail]))
+    table = spark.createDataFrame([(i, text(i % 2), i % 2) for i in range(80)],
+                                  "doc_id long, text string, quality int")
+    got = score_quality(table.filter("doc_id >= 50"), train_quality(table.filter("doc_id < 50"))).collect()
+    assert np.mean([(r.score >= 0.5) == bool(r.quality) for r in got]) > 0.9
