@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.chat_perspectives import rotate_perspectives
+from tessera.llm.collocations import collocations
 from tessera.llm.fingerprints import add_fingerprint, likeness, with_next
 from tessera.llm.html_text import extract_main_text
 from tessera.llm.language_model import score_texts
@@ -132,3 +133,8 @@ def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with surrogates in place of personal data."""
     return replace_private_data(table(spark, data_dir, "documents"), key=SURROGATE_KEY)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language of the documents."""
+    return collocations(table(spark, data_dir, "documents"), least=100, longest=5, top=2000)
