@@ -5,8 +5,8 @@ in one counting quotient filter per shard of text; the sorted filters merge key
 range by key range.  A pair that is frequent gets a number of its own, and the
 texts are coded again with these: two overlapping frequent phrases of k words side by
 side are one phrase of k + 1 words.  A phrase is never more frequent than its parts,
-so no frequent phrase is missed.  No dictionary is sent to all tasks: each shard
-gets the numbers of its own words and pairs back by a join.
+so no frequent phrase is missed.  No task needs a dictionary of all phrases: each
+shard gets the numbers of its own words and pairs back by a join.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import quotient_filter as Q
-from tessera.llm.tables import written
+from tessera.llm.tables import sent_if_small, written
 from tessera.llm.words import find_words, mix, text_slices
 from tessera.operators.sequence import global_positions
 
@@ -34,7 +34,7 @@ _IS_END[_ENDS] = 1
 #: Quotient bits of a filter; a shard holds about half a million words.
 QUOTIENT = 19
 #: Words of text per range of keys that one task merges.
-MERGED_WORDS = 4_000_000
+MERGED_WORDS = 1_000_000
 #: Numbers of words and phrases must fit this many bits.
 NUMBER_BITS = 31
 _OPENS = np.uint32(1 << NUMBER_BITS)
@@ -209,7 +209,8 @@ def frequent_phrases(docs: DataFrame, least: int = 100,
                 .filter(F.col("count") >= least))
     frequent = written(global_positions(frequent, [F.col("lang"), F.col("word")], "id")
                        .withColumn("id", F.col("id") + 1), "vocabulary")
-    found = (words.join(frequent, ["lang", "word"]).groupBy("part")
+    found = (words.join(sent_if_small(frequent.select("lang", "word", "id")), ["lang", "word"])
+             .groupBy("part")
              .agg(F.collect_list(F.struct("number", "id")).alias("found")))
     coded = written(shards.filter("codes is not null").select("part", "codes").join(found, "part")
                     .mapInArrow(_with_word_numbers, _CODED), "coded")
