@@ -42,6 +42,16 @@ _OPENS = np.uint32(1 << NUMBER_BITS)
 _CODED = "part long, codes binary"
 
 
+def _store(codes: np.ndarray) -> bytes:
+    """Codes byte plane by byte plane, so that their empty upper bytes compress well."""
+    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _load(stored: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(stored.as_buffer(), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def _word_strings(words, rows: np.ndarray) -> pa.Array:
     start, size = words.start[rows], words.end[rows] - words.start[rows]
     ends = np.cumsum(size)
@@ -70,10 +80,14 @@ def _code_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             opens[words.first[:-1][np.diff(words.first) > 0]] = True
             _, rows, codes, n = np.unique(mix(words.hash + lang), return_index=True,
                                           return_inverse=True, return_counts=True)
-            codes = codes.astype(np.uint32) | np.where(opens, _OPENS, np.uint32(0))
+            order = np.argsort(-n, kind="stable")  # frequent words get small numbers
+            number = np.empty(len(n), dtype=np.uint32)
+            number[order] = np.arange(len(n), dtype=np.uint32)
+            codes = number[codes] | np.where(opens, _OPENS, np.uint32(0))
+            rows, n = rows[order], n[order]
             m = len(rows)
             yield pa.record_batch([
-                pa.array([part], pa.int64()), pa.array([codes.tobytes()], pa.binary()),
+                pa.array([part], pa.int64()), pa.array([_store(codes)], pa.binary()),
                 pa.nulls(1, pa.int64()), pa.nulls(1, pa.string()), pa.nulls(1, pa.string()),
                 pa.nulls(1, pa.int64())], names)
             yield pa.record_batch([
@@ -90,7 +104,7 @@ def _without_lone(codes: np.ndarray) -> bytes:
         return b""
     opens = (codes & _OPENS) != 0
     last = np.concatenate((opens[1:], [True]))
-    return codes[~(opens & last)].tobytes()
+    return _store(codes[~(opens & last)])
 
 
 def _renumbered(codes: np.ndarray, opens: np.ndarray) -> bytes:
@@ -103,7 +117,7 @@ def _renumbered(codes: np.ndarray, opens: np.ndarray) -> bytes:
 def _with_word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            codes = np.frombuffer(batch.column("codes")[i].as_buffer(), np.uint32)
+            codes = _load(batch.column("codes")[i])
             found = batch.column("found")[i].values
             local = codes & ~_OPENS
             number = np.zeros(int(local.max()) + 1, dtype=np.uint32)
@@ -123,7 +137,7 @@ def _count_pairs(bits: int, layout: Q.Layout):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, codes in zip(batch.column("part").to_pylist(), batch.column("codes")):
-                pairs, _ = _pairs(np.frombuffer(codes.as_buffer(), np.uint32), bits)
+                pairs, _ = _pairs(_load(codes), bits)
                 stored = list(Q.split(*np.unique(pairs, return_counts=True), layout))
                 yield pa.record_batch([
                     pa.array([b for b, _ in stored], pa.int64()),
@@ -166,7 +180,7 @@ def _with_pair_numbers(bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                codes = np.frombuffer(batch.column("codes")[i].as_buffer(), np.uint32)
+                codes = _load(batch.column("codes")[i])
                 found = batch.column("found")[i].values
                 keys = np.frombuffer(b"".join(found.field("pairs").to_pylist()), np.uint64)
                 ids = np.frombuffer(b"".join(found.field("ids").to_pylist()), np.int64)
