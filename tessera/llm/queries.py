@@ -20,6 +20,7 @@ from tessera.llm.near_duplicates import similar_documents
 from tessera.llm.phrase_index import phrase_matches
 from tessera.llm.private_data import replace_private_data
 from tessera.llm.quality import labelled_texts, score_quality, train_quality
+from tessera.llm.repeated_text import without_repeats
 from tessera.llm.source_mixing import mix_sources
 from tessera.llm.token_files import digest_token_ids, write_token_ids
 from tessera.session import table, work_dir
@@ -138,3 +139,14 @@ def documents_without_private_data(spark: SparkSession, data_dir: str) -> DataFr
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 most telling phrases of each language of the documents."""
     return collocations(table(spark, data_dir, "documents"), least=100, longest=5, top=2000)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones.
+
+    ``kept_sha256`` identifies the remaining bytes in one short column.
+    """
+    cut = without_repeats(table(spark, data_dir, "documents"), width=50)
+    return cut.select("doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
+                      F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
