@@ -39,17 +39,20 @@ def level_of(span: Column, major_s: int = MAJOR_SECONDS, minor_s: int = MINOR_SE
 def burst_levels(records: DataFrame, keys=("partition",), order_col: str = "offset",
                  ts_col: str = "timestamp", size: int = BURST_SIZE,
                  major_s: int = MAJOR_SECONDS, minor_s: int = MINOR_SECONDS,
-                 block: int = DEFAULT_BLOCK, bucket: int = DEFAULT_BUCKET) -> DataFrame:
+                 block: int = DEFAULT_BLOCK, bucket: int = DEFAULT_BUCKET,
+                 keep=(), place_col: str | None = None) -> DataFrame:
     """Grade every record from the ``size``-th on; returns the record's
-    ``keys``, ``order_col``, ``span_s`` and ``level``."""
+    ``keys``, ``order_col``, ``span_s`` and ``level``, after them the columns ``keep`` and,
+    as ``place_col``, its 0-based place in its sequence."""
     if size < 2:
         raise ValueError("size must be at least 2")
-    keys = list(keys)
-    rows = records.select(*keys, order_col, epoch_second(ts_col).alias("__sec"))
+    keys, keep = list(keys), list(keep)
+    rows = records.select(*keys, order_col, *keep, epoch_second(ts_col).alias("__sec"))
     rows = dense_index(rows, order_col, "__idx", part_cols=keys, block=block)
     rows = lag_within(rows, "__idx", "__sec", size - 1, "__first", part_cols=keys,
                       bucket=bucket)
     graded = rows.filter(F.col("__first").isNotNull())
     span = (F.col("__sec") - F.col("__first")).cast("long")
+    place = [F.col("__idx").alias(place_col)] if place_col else []
     return graded.select(*keys, order_col, span.alias("span_s"),
-                         level_of(span, major_s, minor_s).alias("level"))
+                         level_of(span, major_s, minor_s).alias("level"), *keep, *place)

@@ -57,7 +57,8 @@ def uneven_rows(lines: DataFrame) -> DataFrame:
         "file", "line_no", "width", "expected")
 
 
-def _project(kept: DataFrame, fields: dict[int, str]) -> DataFrame:
+def project_fields(kept: DataFrame, fields: dict[int, str]) -> DataFrame:
+    """The numbered tab-separated fields of each line, trimmed, under their names."""
     parts = tab_fields("line")
     return kept.select("file", "line_no", *[java_trim(F.get(parts, i)).alias(name)
                                              for i, name in fields.items()])
@@ -66,13 +67,13 @@ def _project(kept: DataFrame, fields: dict[int, str]) -> DataFrame:
 def clean_tweets(lines: DataFrame):
     """(tweets, rejected) of a raw tweet dump; tweets keep eight trimmed fields."""
     kept, bad = split_uneven_rows(lines, min_width=max(TWEET_FIELDS) + 1)
-    return _project(kept, TWEET_FIELDS), bad.select("file", "line_no", "width")
+    return project_fields(kept, TWEET_FIELDS), bad.select("file", "line_no", "width")
 
 
 def clean_users(lines: DataFrame):
     """(users, rejected) of a raw user dump; no deduplication."""
     kept, bad = split_uneven_rows(lines, min_width=20)
-    return (_project(kept, {i: f"c{i}" for i in USER_FIELDS}),
+    return (project_fields(kept, {i: f"c{i}" for i in USER_FIELDS}),
             bad.select("file", "line_no", "width"))
 
 
@@ -80,7 +81,7 @@ def clean_geo(lines: DataFrame):
     """(geo rows, rejected): geo fields of tweets, dropping rows where exactly
     five of the eight trimmed fields are the missing-value text."""
     kept, bad = split_uneven_rows(lines, min_width=max(GEO_FIELDS) + 1)
-    geo = _project(kept, GEO_FIELDS)
+    geo = project_fields(kept, GEO_FIELDS)
     nulls = sum((F.col(n) == MISSING).cast("int") for n in GEO_FIELDS.values())
     return geo.filter(nulls != 5), bad.select("file", "line_no", "width")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.sequence import global_positions
+from tessera.session import checkpoint_root
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
@@ -31,10 +32,11 @@ EVENT_TIME = "event_time"
 
 def kafka_records(records: DataFrame) -> DataFrame:
     """``key, value, timestamp`` records in the columns of the Kafka sink, which
-    stamps records itself: the event time goes into a header."""
+    stamps records itself: the event time goes into a header.  A ``partition`` stays."""
     header = F.struct(F.lit(EVENT_TIME).alias("key"),
                       F.unix_micros("timestamp").cast("string").cast("binary").alias("value"))
-    return records.select("key", "value", F.when(
+    target = ["partition"] if "partition" in records.columns else []
+    return records.select("key", "value", *target, F.when(
         F.col("timestamp").isNotNull(), F.array(header)).alias("headers"))
 
 
@@ -47,7 +49,7 @@ def from_kafka(raw: DataFrame) -> DataFrame:
                       "partition", "offset", F.coalesce(time, "timestamp").alias("timestamp"))
 
 
-def _next_offset(spark: SparkSession, topic: str, partition: int) -> int:
+def next_offset(spark: SparkSession, topic: str, partition: int) -> int:
     """The offset after the last one of a file-backed topic's partition."""
     try:
         found = spark.read.schema(RECORD_SCHEMA).parquet(topic)
@@ -92,6 +94,13 @@ def read_topic_batch(spark: SparkSession, topic: str, servers: str | None = None
     return spark.read.schema(RECORD_SCHEMA).parquet(topic)
 
 
+def in_sending_order(records: DataFrame, order: list[str], partition: int) -> DataFrame:
+    """The records for one topic partition, in one task that reads sorted runs in turn."""
+    checkpoint_root(records.sparkSession)
+    ordered = records.withColumn("partition", F.lit(partition).cast("int")).orderBy(*order)
+    return ordered.checkpoint().coalesce(1)
+
+
 def publish(records: DataFrame, topic: str, servers: str | None = None,
             topic_name: str | None = None, order: list[str] | None = None,
             partition: int = 0) -> None:
@@ -99,18 +108,19 @@ def publish(records: DataFrame, topic: str, servers: str | None = None,
 
     ``order`` names the columns of ``records`` that give the publishing order
     (default ``key``).  With ``servers`` the event time travels in an
-    ``event_time`` header, since the Kafka sink stamps records itself.  In a
-    file-backed topic the records get dense offsets in that order, after those
-    of earlier records.
+    ``event_time`` header, since the Kafka sink stamps records itself; the records are
+    sorted by many tasks and sent by one, since a topic partition keeps the order in
+    which a single sender delivers.  In a file-backed topic the records get dense
+    offsets in that order, after those of earlier records.
     """
     name = topic_name or topic.rstrip("/").split("/")[-1]
+    order = list(order or ["key"])
     if servers:
-        (kafka_records(records).withColumn("partition", F.lit(partition).cast("int"))
+        (kafka_records(in_sending_order(records, order, partition))
          .write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("topic", name).option("includeHeaders", "true").save())
         return
-    start = _next_offset(records.sparkSession, topic, partition)
-    order = list(order or ["key"])
+    start = next_offset(records.sparkSession, topic, partition)
     fields = ["key", "value", "timestamp"] + [c for c in order
                                               if c not in ("key", "value", "timestamp")]
     positioned = global_positions(records.select(*fields), [F.col(c) for c in order],

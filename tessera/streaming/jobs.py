@@ -2,11 +2,11 @@
 
 * :func:`keyword_matches` — stateless routing of records that mention a
   keyword (filter only; each record once).
-* :func:`detect_bursts` — stateful count-based burst grading.  The state per
-  sequence is at most ``size - 1`` epoch seconds and a record count, kept by
-  ``applyInPandasWithState`` in the checkpoint, so it survives micro-batches
-  and restarts.  A shuffle does not keep arrival order, so every group's
-  rows are sorted by offset before sliding.
+* :func:`detect_bursts` — count-based burst grading.  Every micro-batch is graded
+  like a table, together with the last ``size - 1`` records of each sequence, so one
+  sequence is spread over many tasks.  Those last records are stored per batch and
+  survive restarts.
+* :func:`keyword_rates` — distinct records per keyword and stretch of event time.
 * :func:`running_word_count` — a streaming aggregation of letter words.
 
 Sinks append to Parquet folders with checkpoints, so a restart neither loses
@@ -15,18 +15,12 @@ nor repeats output (the file sink commits each batch exactly once).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.text import EARTHQUAKE_KEYWORDS, contains_any, letter_words
-from tessera.operators.bursts import (BURST_SIZE, MAJOR_SECONDS, MINOR_SECONDS,
-                                      epoch_second)
+from tessera.operators.bursts import BURST_SIZE, MAJOR_SECONDS, MINOR_SECONDS, burst_levels
+from tessera.operators.sequence import join_null_safe
 from tessera.sources.topic import kafka_records
 
 
@@ -36,59 +30,58 @@ def keyword_matches(stream: DataFrame, keywords=EARTHQUAKE_KEYWORDS,
     return stream.filter(contains_any(col, keywords))
 
 
-def _burst_fn(key_names, size: int, major_s: int, minor_s: int):
-    keep = size - 1
-
-    def grade(key, pdfs: Iterator[pd.DataFrame], state):
-        if state.exists:
-            prev, seen = state.get
-            prev = np.asarray(prev if prev is not None else [], dtype="int64")
-        else:
-            prev, seen = np.zeros(0, dtype="int64"), 0
-        parts = [p for p in pdfs if len(p)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True).sort_values("offset", kind="stable")
-        secs = np.concatenate([prev, pdf["__sec"].to_numpy(dtype="int64")])
-        n = len(pdf)
-        j = np.arange(n)
-        graded = (seen + j) >= keep
-        first_at = j + len(prev) - keep
-        spans = np.where(graded, secs[len(prev) + j] - secs[np.maximum(first_at, 0)], 0)
-        levels = np.where(spans <= major_s, "major",
-                          np.where(spans <= minor_s, "minor", "none"))
-        state.update((secs[-keep:].tolist(), int(seen + n)))
-        out = {name: [key[i]] * int(graded.sum()) for i, name in enumerate(key_names)}
-        out["offset"] = pdf["offset"].to_numpy()[graded]
-        out["span_s"] = spans[graded].astype("int64")
-        out["level"] = levels[graded]
-        yield pd.DataFrame(out)
-
-    return grade
-
-
-def detect_bursts(stream: DataFrame, keys=("partition",), size: int = BURST_SIZE,
-                  major_s: int = MAJOR_SECONDS, minor_s: int = MINOR_SECONDS,
-                  ts_col: str = "timestamp") -> DataFrame:
-    """Stream of ``keys..., offset, span_s, level`` for every record from the
-    ``size``-th of its sequence on (a sequence is one value of ``keys`` in
-    offset order).
-
-    Every sequence keeps its state (at most ``size - 1`` seconds and a count)
+def detect_bursts(stream: DataFrame, sink: str, checkpoint: str, keys=("partition",),
+                  size: int = BURST_SIZE, major_s: int = MAJOR_SECONDS,
+                  minor_s: int = MINOR_SECONDS, keep=()) -> None:
+    """Grade every record from the ``size``-th of its sequence on, until the source is drained.
+
+    A sequence is one value of ``keys`` in offset order.  Writes ``keys..., offset, span_s,
+    level, keep..., pos`` (the 0-based place in the sequence) to ``sink``, a folder per
+    batch that a retried batch overwrites.  The last records of every sequence are kept
     for the life of the query, so no late record is lost.
     """
-    keys = list(keys)
-    rows = stream.select(*keys, "offset", epoch_second(ts_col).alias("__sec"))
-    key_fields = [f for f in rows.schema.fields if f.name in keys]
-    out_schema = T.StructType(key_fields + [
-        T.StructField("offset", T.LongType()),
-        T.StructField("span_s", T.LongType()),
-        T.StructField("level", T.StringType())])
-    state_schema = T.StructType([T.StructField("secs", T.ArrayType(T.LongType())),
-                                 T.StructField("seen", T.LongType())])
-    return rows.groupBy(*keys).applyInPandasWithState(
-        _burst_fn(keys, size, major_s, minor_s), out_schema, state_schema, "append",
-        GroupStateTimeout.NoTimeout)
+    if size < 2:
+        raise ValueError("size must be at least 2")
+    keys, keep = list(keys), list(keep)
+    rows = stream.select(*keys, "offset", "timestamp", *[c for c in keep if c != "timestamp"])
+
+    def grade(batch: DataFrame, batch_id: int):
+        batch = batch.withColumn("skipped", F.lit(0).cast("long"))
+        if batch_id:
+            batch = batch.unionByName(batch.sparkSession.read.schema(batch.schema).parquet(
+                f"{checkpoint}/last-records/{batch_id - 1}"))
+        batch = batch.persist()
+        lengths = batch.groupBy(*keys).agg(F.max("skipped").alias("before"),
+                                           F.count(F.lit(1)).alias("length"))
+        graded = join_null_safe(
+            burst_levels(batch, keys, size=size, major_s=major_s, minor_s=minor_s, keep=keep,
+                         place_col="pos"), lengths, keys)
+        (graded.withColumn("pos", F.col("pos") + F.col("before")).drop("before", "length")
+         .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
+        newest = Window.partitionBy(*keys).orderBy(F.desc("offset"))
+        last = batch.withColumn("nth", F.row_number().over(newest)).filter(F.col("nth") < size)
+        skipped = F.col("before") + F.greatest(F.col("length") - (size - 1), F.lit(0))
+        (join_null_safe(last, lengths, keys).withColumn("skipped", skipped).select(*batch.columns)
+         .write.mode("overwrite").parquet(f"{checkpoint}/last-records/{batch_id}"))
+        batch.unpersist()
+
+    (rows.writeStream.foreachBatch(grade).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def keyword_rates(stream: DataFrame, keywords=EARTHQUAKE_KEYWORDS, minutes: int = 5) -> DataFrame:
+    """Streaming ``window_start, keyword, count`` of distinct keys among matching records.
+
+    A record counts in the stretch of ``minutes`` that holds its event time, under each
+    keyword that its lower-cased value contains.  The keys seen stay in the state, so
+    resent records count once and late ones are never dropped.
+    """
+    found = F.filter(F.array(*[F.lit(k) for k in keywords]),
+                     lambda k: F.contains(F.lower(F.col("value")), k))
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / (60 * minutes)) * 60 * minutes)
+    matches = stream.select(start.alias("window_start"), F.explode(found).alias("keyword"), "key")
+    return (matches.dropDuplicates().groupBy("window_start", "keyword")
+            .agg(F.count(F.lit(1)).alias("count")))
 
 
 def stream_user(value_col: str = "value"):
@@ -145,7 +138,7 @@ def run_to_console(stream: DataFrame, checkpoint: str, available_now: bool = Tru
 
 
 def run_counts_to_parquet(counts: DataFrame, sink: str, checkpoint: str,
-                          key: str = "word", available_now: bool = True):
+                          available_now: bool = True):
     """Keep a streaming count in its checkpointed state and write every
     batch's changed counts to ``sink/batch_id=<id>``.
 
@@ -166,9 +159,9 @@ def run_counts_to_parquet(counts: DataFrame, sink: str, checkpoint: str,
     return query
 
 
-def latest_counts(rows: DataFrame, key: str = "word", count: str = "count") -> DataFrame:
+def latest_counts(rows: DataFrame, *keys: str, count: str = "count") -> DataFrame:
     """Newest count per key of the rows written by :func:`run_counts_to_parquet`."""
-    return rows.groupBy(key).agg(F.max_by(count, "batch_id").cast("long").alias(count))
+    return rows.groupBy(*keys).agg(F.max_by(count, "batch_id").cast("long").alias(count))
 
 
 def run_to_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str,

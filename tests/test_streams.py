@@ -15,9 +15,11 @@ from tessera.operators.bursts import burst_levels
 from tessera.plans import streams as P
 from tessera.plans import tweets as B
 from tessera.session import table
+from tessera.sources.topic import in_sending_order, kafka_records, read_topic
 from tessera.streaming.jobs import stream_lang
 
-from .oracle import rows_of_spark
+from .conftest import data_root
+from .oracle import assert_same, duck, rows_of_spark
 
 
 def write_chunks(records, topic, lo, hi, chunks):
@@ -118,6 +120,42 @@ def test_stream_word_count_equals_batch(spark, scratch, staged):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_keyword_rates_equal_sql_across_a_restart(spark, scratch, staged, sf01):
+    records, top = staged
+    got = run_twice(spark, scratch, records, top, P.keyword_rate_stream)
+    assert_same(got, duck(sf01), P.KEYWORD_RATE_SQL)
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_alert_flow_equals_sql_and_can_run_again(spark, scratch, data):
+    path = os.path.join(data_root(), data)
+    out = os.path.join(scratch, f"flow-{uuid.uuid4().hex[:8]}")
+    assert_same(P.tweet_dump_alert_flow(spark, path, out), duck(path), P.TWEET_DUMP_ALERT_SQL)
+    assert_same(P.tweet_dump_alert_flow(spark, path, out), duck(path), P.TWEET_DUMP_ALERT_SQL)
+
+
+def test_places_run_on_across_batches(spark, scratch, staged):
+    records, top = staged
+
+    def job(spark, topic, out_dir, max_files_per_trigger):
+        stream = read_topic(spark, topic, max_files_per_trigger=max_files_per_trigger)
+        return P._bursts(spark, stream, ["partition"], out_dir, "places", keep=["key"])
+
+    got = run_twice(spark, scratch, records, top, job)
+    want = burst_levels(records, keep=["key"], place_col="pos")
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_kafka_records_are_sent_in_order_to_their_partition(spark):
+    # made-up records
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("key"), F.lit("v").alias("value"),
+                                    F.current_timestamp().alias("timestamp"), (-F.col("id")).alias("n"))
+    sent = kafka_records(in_sending_order(rows, ["n"], 3))
+    assert sent.rdd.getNumPartitions() == 1 and sent.columns[:3] == ["key", "value", "partition"]
+    assert [int(r.key) for r in sent.collect()] == list(range(999, -1, -1))
+    assert sent.select("partition").distinct().first()[0] == 3
+
+
 def test_replay_delivers_history_again(spark, scratch, staged):
     records, top = staged
     topic = os.path.join(scratch, f"topic-{uuid.uuid4().hex[:8]}")
