@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import contains_any, field_width, java_trim, tab_fields
+from tessera.session import checkpoint_root
 
 #: Raw tweet fields kept by tweet cleaning (0-based) and their names.
 TWEET_FIELDS = {1: "event_time", 2: "other_time", 3: "tweet_id", 5: "user_id",
@@ -57,33 +58,43 @@ def uneven_rows(lines: DataFrame) -> DataFrame:
         "file", "line_no", "width", "expected")
 
 
-def project_fields(kept: DataFrame, fields: dict[int, str]) -> DataFrame:
+def project_fields(kept: DataFrame, fields: dict[int, str], keep=()) -> DataFrame:
     """The numbered tab-separated fields of each line, trimmed, under their names."""
     parts = tab_fields("line")
-    return kept.select("file", "line_no", *[java_trim(F.get(parts, i)).alias(name)
+    return kept.select("file", "line_no", *keep, *[java_trim(F.get(parts, i)).alias(name)
                                              for i, name in fields.items()])
 
 
-def clean_tweets(lines: DataFrame):
+def _cleaned(lines: DataFrame, fields: dict[int, str], min_width: int, store: bool):
+    """(rows with the fields, rejected rows); ``store`` keeps both, marked and cleaned
+    once, in the checkpoint folder for several uses."""
+    rows = with_widths(lines)
+    even = F.coalesce((F.col("width") == F.col("expected")) & (F.col("width") >= min_width),
+                      F.lit(False))
+    rows = project_fields(rows.withColumn("__even", even), fields, keep=("width", "__even"))
+    if store:
+        checkpoint_root(lines.sparkSession)
+        rows = rows.checkpoint()
+    return (rows.filter("__even").drop("width", "__even"),
+            rows.filter("not __even").select("file", "line_no", "width"))
+
+
+def clean_tweets(lines: DataFrame, store: bool = False):
     """(tweets, rejected) of a raw tweet dump; tweets keep eight trimmed fields."""
-    kept, bad = split_uneven_rows(lines, min_width=max(TWEET_FIELDS) + 1)
-    return project_fields(kept, TWEET_FIELDS), bad.select("file", "line_no", "width")
+    return _cleaned(lines, TWEET_FIELDS, max(TWEET_FIELDS) + 1, store)
 
 
-def clean_users(lines: DataFrame):
+def clean_users(lines: DataFrame, store: bool = False):
     """(users, rejected) of a raw user dump; no deduplication."""
-    kept, bad = split_uneven_rows(lines, min_width=20)
-    return (project_fields(kept, {i: f"c{i}" for i in USER_FIELDS}),
-            bad.select("file", "line_no", "width"))
+    return _cleaned(lines, {i: f"c{i}" for i in USER_FIELDS}, max(USER_FIELDS) + 1, store)
 
 
-def clean_geo(lines: DataFrame):
+def clean_geo(lines: DataFrame, store: bool = False):
     """(geo rows, rejected): geo fields of tweets, dropping rows where exactly
     five of the eight trimmed fields are the missing-value text."""
-    kept, bad = split_uneven_rows(lines, min_width=max(GEO_FIELDS) + 1)
-    geo = project_fields(kept, GEO_FIELDS)
+    geo, bad = _cleaned(lines, GEO_FIELDS, max(GEO_FIELDS) + 1, store)
     nulls = sum((F.col(n) == MISSING).cast("int") for n in GEO_FIELDS.values())
-    return geo.filter(nulls != 5), bad.select("file", "line_no", "width")
+    return geo.filter(nulls != 5), bad
 
 
 def keyword_filter(df: DataFrame, col: str, keywords) -> DataFrame:

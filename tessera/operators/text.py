@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from tessera.functions.text import letter_words, ngrams_of, space_tokens, zero_padded
 from tessera.operators.sequence import (DEFAULT_BLOCK, DEFAULT_BUCKET, lag_within,
                                        leads_within, running_offsets)
+from tessera.session import checkpoint_root
+
+#: The words at both ends of a row, with the row's place and number of words.
+EDGE = "struct<file: string, line_no: bigint, n: {}, head: array<string>, tail: array<string>>"
 
 
 def tokenize_words(df: DataFrame, col: str = "line", keep=("file", "line_no")) -> DataFrame:
@@ -79,6 +83,48 @@ def stream_ngrams(df: DataFrame, n: int = 2, col: str = "line", file_col: str =
     return out
 
 
+def stream_ngram_counts(df: DataFrame, n: int = 2, col: str = "line", file_col: str = "file",
+                        seq_col: str = "line_no", block: int = DEFAULT_BLOCK,
+                        bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """``ngram, count`` over the corpus word stream, crossing rows and files.
+
+    N-grams inside a row are counted where the row is read.  Only a row's first and
+    last ``n - 1`` words travel on, to meet those of the neighbouring rows.
+    """
+    if n == 1:
+        return word_count(df, col).withColumnRenamed("word", "ngram")
+    checkpoint_root(df.sparkSession)
+    words, size = F.col("__w"), F.size("__w")
+    whole = size <= 2 * (n - 1)  # short rows travel as they are
+    edge = F.struct(F.col(file_col).alias("file"), F.col(seq_col).alias("line_no"), size.alias("n"),
+                    F.when(whole, words).otherwise(F.slice(words, 1, n - 1)).alias("head"),
+                    F.when(~whole, F.slice(words, 1 - n, n - 1)).alias("tail"))
+    inside = F.transform(ngrams_of(words, n), lambda g: F.struct(
+        g.alias("ngram"), F.lit(None).cast(EDGE.format("int")).alias("edge")))
+    rows = df.select(file_col, seq_col, letter_words(col).alias("__w"))
+    rows = rows.select(F.inline(F.concat(inside, F.when(size > 0, F.array(F.struct(
+        F.lit(None).cast("string").alias("ngram"), edge.alias("edge")))).otherwise(
+            F.array().cast(f"array<struct<ngram: string, edge: {EDGE.format('int')}>>")))))
+    counted = rows.groupBy("ngram", "edge").agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    edges = running_offsets(counted.filter("ngram is null").select("edge.*"), "n", "start", "line_no",
+                            chain_col="file", block=block)
+    row = F.struct("file", "line_no").alias("row")
+    parts = F.array(F.struct(F.col("start").alias("at"), F.col("head").alias("words")),
+                    F.struct((F.col("start") + F.col("n") - (n - 1)).alias("at"),
+                             F.coalesce("tail", F.array().cast("array<string>")).alias("words")))
+    ends = edges.select(row, F.explode(parts).alias("p")).select(
+        "row", "p.at", F.posexplode("p.words").alias("i", "word"))
+    ends = ends.select((F.col("at") + F.col("i")).alias("pos"), "row", "word")
+    nexts = [f"__n{j}" for j in range(1, n)]
+    shifted = leads_within(ends, "pos", F.struct("pos", "row", "word"), n - 1, nexts, bucket=bucket)
+    last = F.col(nexts[-1])
+    crossing = shifted.filter((last["pos"] == F.col("pos") + (n - 1)) & (last["row"] != F.col("row")))
+    crossing = crossing.select(F.concat_ws(" ", "word", *[f"{c}.word" for c in nexts]).alias("ngram"),
+                               F.lit(1).cast("long").alias("count"))
+    return (counted.filter("ngram is not null").select("ngram", "count").unionByName(crossing)
+            .groupBy("ngram").agg(F.sum("count").alias("count")))
+
+
 def run_lengths(df: DataFrame, line_col: str = "line", file_col: str = "file",
                 seq_col: str = "line_no", block: int = DEFAULT_BLOCK) -> DataFrame:
     """Runs of consecutive identical lines per file, like ``uniq -c``.
@@ -136,6 +182,8 @@ def space_word_count(df: DataFrame, col: str = "line", keep_trailing: bool = Fal
 def ngram_count(df: DataFrame, col: str = "line", n: int = 2, scope: str = "corpus",
                 file_col: str = "file", seq_col: str = "line_no") -> DataFrame:
     """``ngram, count`` in either scope (see :func:`extract_ngrams`)."""
+    if scope == "corpus":
+        return stream_ngram_counts(df, n, col, file_col, seq_col)
     grams = extract_ngrams(df, col, n, scope, None, file_col, seq_col)
     return grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("count"))
 
@@ -143,13 +191,9 @@ def ngram_count(df: DataFrame, col: str = "line", n: int = 2, scope: str = "corp
 def corpus_stats(df: DataFrame, col: str = "line", n: int = 1, scope: str = "corpus",
                  file_col: str = "file", seq_col: str = "line_no") -> DataFrame:
     """One row: total and exact distinct words (``n=1``) or n-grams."""
-    if n == 1:
-        keys = df.select(F.explode(letter_words(col)).alias("key"))
-    else:
-        keys = extract_ngrams(df, col, n, scope, None, file_col, seq_col).select(
-            F.col("ngram").alias("key"))
-    per_key = keys.groupBy("key").agg(F.count(F.lit(1)).alias("__c"))
-    return per_key.agg(F.coalesce(F.sum("__c"), F.lit(0)).cast("long").alias("n_total"),
+    per_key = (word_count(df, col) if n == 1
+               else ngram_count(df, col, n, scope, file_col, seq_col))
+    return per_key.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("n_total"),
                        F.count(F.lit(1)).cast("long").alias("n_unique"))
 
 

@@ -61,7 +61,7 @@ def ngram_count_row_scope(spark: SparkSession, data_dir: str, n: int = 4) -> Dat
 
 def ngram_count_corpus_scope(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Counts of word n-grams of the corpus read as one word stream."""
-    return C.count_keys(X.stream_ngrams(_corpus(spark, data_dir), n), "ngram")
+    return X.ngram_count(_corpus(spark, data_dir), n=n)
 
 
 def _words(spark, data_dir):
@@ -75,7 +75,7 @@ def corpus_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_ngram_stats(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Total and exact distinct number of corpus-scope word n-grams."""
-    return C.key_stats(X.stream_ngrams(_corpus(spark, data_dir), n), "ngram")
+    return X.corpus_stats(_corpus(spark, data_dir), n=n)
 
 
 def word_count_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -97,8 +97,7 @@ def ngram_count_report(spark: SparkSession, data_dir: str, n: int = 2,
     _check_k(k)
     checkpoint_root(spark)
     # the count table feeds both the totals and the top k: checkpoint it once
-    counts = C.count_keys(X.stream_ngrams(_corpus(spark, data_dir), n), "ngram").checkpoint(
-        eager=True)
+    counts = X.ngram_count(_corpus(spark, data_dir), n=n).checkpoint(eager=True)
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("n_total"),
                         F.count(F.lit(1)).cast("long").alias("n_unique"))
     top = C.rank_counts(counts, "ngram", k)
@@ -248,7 +247,7 @@ def top_abstract_ngrams(spark: SparkSession, data_dir: str, n: int = 4, k: int =
     abstracts = _abstracts(spark, data_dir)
     write_lines(abstracts, f"{out_dir}/abstracts", col="text", order_by=["file", "line_no"])
     corpus = abstracts.select("file", "line_no", F.col("text").alias("line"))
-    counts = C.count_keys(X.stream_ngrams(corpus, n), "ngram")
+    counts = X.ngram_count(corpus, n=n)
     write_counts(counts, f"{out_dir}/counts", key="ngram")
     kept = read_counts(spark, f"{out_dir}/counts").withColumnRenamed("key", "ngram")
     return C.rank_counts(kept, "ngram", k).select(F.col("rank").cast("int"), "ngram",

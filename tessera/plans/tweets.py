@@ -29,7 +29,7 @@ def clean_tweets_job(spark: SparkSession, data_dir: str,
                      out_dir: str | None = None) -> DataFrame:
     """Cleaned tweets (eight trimmed fields), written as gzip TSV in file
     order; uneven lines written apart."""
-    tweets, bad = K.clean_tweets(_tweet_lines(spark, data_dir))
+    tweets, bad = K.clean_tweets(_tweet_lines(spark, data_dir), store=True)
     out_dir = out_dir or work_dir(spark, "clean-tweets")
     bad.write.parquet(f"{out_dir}/uneven")
     _write_gzip_tsv(tweets, list(K.TWEET_FIELDS.values()), f"{out_dir}/tweets")
@@ -39,7 +39,7 @@ def clean_tweets_job(spark: SparkSession, data_dir: str,
 def clean_users_job(spark: SparkSession, data_dir: str,
                     out_dir: str | None = None) -> DataFrame:
     """Cleaned users (thirteen trimmed fields, no deduplication)."""
-    users, bad = K.clean_users(table(spark, data_dir, "raw_users"))
+    users, bad = K.clean_users(table(spark, data_dir, "raw_users"), store=True)
     out_dir = out_dir or work_dir(spark, "clean-users")
     bad.write.parquet(f"{out_dir}/uneven")
     _write_gzip_tsv(users, [f"c{i}" for i in K.USER_FIELDS], f"{out_dir}/users")
@@ -49,7 +49,7 @@ def clean_users_job(spark: SparkSession, data_dir: str,
 def clean_geo_job(spark: SparkSession, data_dir: str,
                   out_dir: str | None = None) -> DataFrame:
     """Geo fields of raw tweets, dropping rows with exactly five missing."""
-    geo, bad = K.clean_geo(_tweet_lines(spark, data_dir))
+    geo, bad = K.clean_geo(_tweet_lines(spark, data_dir), store=True)
     out_dir = out_dir or work_dir(spark, "clean-geo")
     bad.write.parquet(f"{out_dir}/uneven")
     _write_gzip_tsv(geo, list(K.GEO_FIELDS.values()), f"{out_dir}/geo")
