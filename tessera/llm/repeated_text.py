@@ -24,10 +24,12 @@ from tessera.llm.tables import sent_if_small, written
 from tessera.llm.words import _Powers, mix, text_slices
 
 #: Bytes of the strings whose hashes anchor a window.
-ANCHOR = 16
+ANCHOR = 24
 #: Bytes of text whose runs one task groups, and bytes of runs that one task merges.
-GROUPED_BYTES = 16 << 20
-MERGED_BYTES = 4 << 20
+GROUPED_BYTES = 8 << 20
+MERGED_BYTES = 1 << 20
+#: Bytes of text hashed at once.
+SLICE_BYTES = 1 << 20
 #: Ends a string in a transform; no UTF-8 text holds this byte.
 END = 0xFF
 #: Rounds between two searches for suffixes that no other document shares.
@@ -92,7 +94,7 @@ def _find_runs(width: int, blocks: int):
         for batch in batches:
             docs = batch.column("doc").to_numpy()
             hashes = batch.column("text_hash").to_numpy()
-            for a, _, data, offsets in text_slices(batch.column("text")):
+            for a, _, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 text, start, windows, anchor, whole = anchored_runs(data, offsets, width)
                 if not len(text):
                     continue
@@ -150,18 +152,22 @@ def transform(text: np.ndarray) -> np.ndarray:
 
     Ends sort after all bytes, and among themselves by the order of the strings.
     """
-    ends = text == END
-    rank = text.astype(np.int64)
-    rank[ends] += np.arange(np.count_nonzero(ends))
-    reach, n = 1, len(text)
-    while True:
-        after = np.concatenate((rank[reach:], np.zeros(min(reach, n), dtype=np.int64)))[:n]
-        key = rank * (int(after.max(initial=0)) + 1) + after
-        order = np.argsort(key, kind="stable")
+    n, reach = len(text), 7
+    padded = np.concatenate((text, np.zeros(reach, dtype=np.uint8))).astype(np.int64)
+    key, going = np.zeros(n, dtype=np.int64), np.ones(n, dtype=bool)
+    for k in range(reach):  # the first bytes at once, up to the end of the string
+        key = (key << 8) | np.where(going, padded[k:k + n], 0)
+        going &= padded[k:k + n] != END
+    order = np.argsort(key, kind="stable")
+    new = _starts(key[order]) | ~going[order]  # ends differ, so the order is settled there
+    new[1:] |= ~going[order[:-1]]
+    while not new.all():
+        rank = np.empty(n + reach, dtype=np.int64)
+        rank[order] = np.cumsum(new)
+        rank[n:] = 0
+        key = rank[:n] * (n + 1) + rank[reach:]
+        order = np.argsort(key)
         new = _starts(key[order])
-        if new.all():
-            break
-        rank[order] = np.cumsum(new) - 1
         reach *= 2
     before = np.concatenate((text[-1:], text[:-1]))
     return before[order]

@@ -75,8 +75,9 @@ class Words:
     data: np.ndarray
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of about ``SLICE_BYTES``.
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES,
+                ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a text column into runs of about ``size`` bytes.
 
     Yields the first and last row, the run's bytes and its text offsets.  Null
     texts count as empty.
@@ -93,7 +94,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
             and buffers[2].size else np.zeros(0, dtype=np.uint8))
     row = 0
     while row < n:
-        last = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
         last = min(max(last, row + 1), n)
         yield row, last, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row]
         row = last
