@@ -11,10 +11,6 @@ from tessera.operators.sequence import (DEFAULT_BLOCK, DEFAULT_BUCKET, lag_withi
                                        leads_within, running_offsets)
 from tessera.session import checkpoint_root
 
-#: The words at both ends of a row, with the row's place and number of words.
-EDGE = "struct<file: string, line_no: bigint, n: {}, head: array<string>, tail: array<string>>"
-
-
 def tokenize_words(df: DataFrame, col: str = "line", keep=("file", "line_no")) -> DataFrame:
     """One row per letter word: ``keep`` columns, ``pos`` (0-based), ``word``."""
     return df.select(*keep, F.posexplode(letter_words(col)).alias("pos", "word"))
@@ -93,20 +89,15 @@ def stream_ngram_counts(df: DataFrame, n: int = 2, col: str = "line", file_col:
     """
     if n == 1:
         return word_count(df, col).withColumnRenamed("word", "ngram")
-    checkpoint_root(df.sparkSession)
     words, size = F.col("__w"), F.size("__w")
     whole = size <= 2 * (n - 1)  # short rows travel as they are
     edge = F.struct(F.col(file_col).alias("file"), F.col(seq_col).alias("line_no"), size.alias("n"),
                     F.when(whole, words).otherwise(F.slice(words, 1, n - 1)).alias("head"),
                     F.when(~whole, F.slice(words, 1 - n, n - 1)).alias("tail"))
-    inside = F.transform(ngrams_of(words, n), lambda g: F.struct(
-        g.alias("ngram"), F.lit(None).cast(EDGE.format("int")).alias("edge")))
     rows = df.select(file_col, seq_col, letter_words(col).alias("__w"))
-    rows = rows.select(F.inline(F.concat(inside, F.when(size > 0, F.array(F.struct(
-        F.lit(None).cast("string").alias("ngram"), edge.alias("edge")))).otherwise(
-            F.array().cast(f"array<struct<ngram: string, edge: {EDGE.format('int')}>>")))))
-    counted = rows.groupBy("ngram", "edge").agg(F.count(F.lit(1)).alias("count")).checkpoint()
-    edges = running_offsets(counted.filter("ngram is null").select("edge.*"), "n", "start", "line_no",
+    checkpoint_root(df.sparkSession)
+    edges = rows.select(edge.alias("e")).select("e.*").checkpoint()  # read twice below
+    edges = running_offsets(edges, "n", "start", "line_no",
                             chain_col="file", block=block)
     row = F.struct("file", "line_no").alias("row")
     parts = F.array(F.struct(F.col("start").alias("at"), F.col("head").alias("words")),
@@ -119,10 +110,9 @@ def stream_ngram_counts(df: DataFrame, n: int = 2, col: str = "line", file_col:
     shifted = leads_within(ends, "pos", F.struct("pos", "row", "word"), n - 1, nexts, bucket=bucket)
     last = F.col(nexts[-1])
     crossing = shifted.filter((last["pos"] == F.col("pos") + (n - 1)) & (last["row"] != F.col("row")))
-    crossing = crossing.select(F.concat_ws(" ", "word", *[f"{c}.word" for c in nexts]).alias("ngram"),
-                               F.lit(1).cast("long").alias("count"))
-    return (counted.filter("ngram is not null").select("ngram", "count").unionByName(crossing)
-            .groupBy("ngram").agg(F.sum("count").alias("count")))
+    crossing = crossing.select(F.concat_ws(" ", "word", *[f"{c}.word" for c in nexts]).alias("ngram"))
+    return (row_ngrams(df, n, col, keep=()).select("ngram").unionByName(crossing)
+            .groupBy("ngram").agg(F.count(F.lit(1)).alias("count")))
 
 
 def run_lengths(df: DataFrame, line_col: str = "line", file_col: str = "file",
