@@ -1,13 +1,18 @@
 """Score texts with a smoothed n-gram model run as a backoff automaton.
 
-The automaton's states are contexts of the last words.  Reading a word follows
-the arc of the longest context that has one; every missing arc leads to the next
-shorter context and costs the backoff weight of the one left.
-
-Every word of the training texts is kept, and every longer n-gram that occurs
-``min_count`` times, so the model grows with its corpus.  It never has to fit one
-process: counts lie in a table, and texts are scored in groups of a few megabytes,
-each joined to the n-grams that occur in it.
+A state is a context of up to ``order - 1`` words that the training texts hold.
+It has an arc for every word seen after it, and a failure arc to the state that
+lacks its first word.  A text is read once from left to right: each word takes the
+arc of the current state, or failure arcs until a state has one, and the log weights
+add up.  A context that was seen ``n`` times trusts its own counts by
+``n / (n + prior)`` and its failure arc for the rest, so all words together have
+probability 1 in every state.
+
+Every n-gram counts, however large the corpus, and no process holds the model.  Texts
+lie in groups of a few megabytes.  Each group sends its n-grams, sorted and packed, to
+the task that adds up their range of hashes, and gets back only the counts that
+differ from its own.  From these it builds the part of the automaton that its texts
+walk through.
 """
 
 from __future__ import annotations
@@ -16,21 +21,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import written
 from tessera.llm.words import find_words, ngram_hashes, text_slices
 
-#: Occurrences from which an n-gram of two or more words is kept.
-MIN_COUNT = 2
-#: Taken off the count of every kept n-gram in favour of words not seen there.
-DISCOUNT = 0.75
-#: N-grams that a task gathers before it counts them and sends them on.
-HELD = 1 << 22
-#: Bytes of text that are scored together (one longer text is scored alone).
-GROUP_BYTES = 16 << 20
+#: Weight of a state's failure arc, in occurrences of its context.
+PRIOR = 4.0
+#: Bytes of text that are counted and scored together (one longer text is alone).
+GROUP_BYTES = 8 << 20
+#: Bytes of text that one automaton reads (one longer text has its own).
+WALK_BYTES = 1 << 20
 #: The end of a text counts as a word; it is also the context of the first one.
 END = np.uint64(0)
 
@@ -38,7 +42,7 @@ END = np.uint64(0)
 def _token_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Word hashes of texts, each text between two ENDs; their places in their
     texts; and where each text begins."""
-    for _, _, data, offsets in text_slices(texts):
+    for _, _, data, offsets in text_slices(texts, WALK_BYTES):
         words = find_words(data, offsets)
         sizes = np.diff(words.first)
         begin = words.first[:-1] + 2 * np.arange(len(sizes))
@@ -50,11 +54,15 @@ def _token_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
 def _ending(tokens: np.ndarray, length: int) -> np.ndarray:
     """Key of the n-gram of ``length`` words that ends at each token; it means
-    nothing where the text has fewer words up to there."""
+    nothing where the text has fewer words up to there.
+
+    Keys of words are odd and keep 63 bits of the hash, all others keep 56.
+    """
     if length == 1:
-        return tokens
+        return tokens | np.uint64(1)
     lead = np.zeros(length - 1, dtype=np.uint64)
-    return np.concatenate((lead, ngram_hashes(tokens, length)))[:len(tokens)]
+    grams = ngram_hashes(tokens, length) & ~np.uint64(255)
+    return np.concatenate((lead, grams))[:len(tokens)]
 
 
 def _before(values: np.ndarray) -> np.ndarray:
@@ -62,32 +70,16 @@ def _before(values: np.ndarray) -> np.ndarray:
     return np.concatenate((values[:1], values[:-1]))
 
 
-def _count(order: int):
-    """Counts of n-grams by key, with the key of the context (null for words)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(order)]
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for length, parts in enumerate(held, start=1):
-                keys, at, n = np.unique(np.concatenate([k for k, _ in parts]),
-                                        return_index=True, return_counts=True)
-                contexts = (pa.nulls(len(keys), pa.int64()) if length == 1 else
-                            pa.array(np.concatenate([c for _, c in parts])[at].view(np.int64)))
-                parts.clear()
-                yield pa.record_batch([pa.array(keys.view(np.int64)), contexts,
-                                       pa.array(n.astype(np.int64))], ["key", "context", "n"])
-        for batch in batches:
-            for tokens, place, _ in _token_runs(batch.column("text")):
-                shorter = tokens
-                for length, parts in enumerate(held, start=1):
-                    keys, inside = _ending(tokens, length), place >= max(1, length - 1)
-                    parts.append((keys[inside], _before(shorter)[inside]))
-                    shorter = keys
-                if sum(len(k) for parts in held for k, _ in parts) > HELD:
-                    yield from counted()
-        if held[0]:
-            yield from counted()
-    return run
+def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted keys as steps and their counts, byte plane by byte plane."""
+    planes = np.concatenate((np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint64)))
+    return zstandard.compress(planes.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(8, -1)
+    steps, counts = np.split(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), 2)
+    return np.cumsum(steps, dtype=np.uint64), counts
 
 
 def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,94 +97,178 @@ def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               [*batch.schema.names, "group"])
 
 
-def _wanted(order: int):
-    """The distinct n-grams of every group."""
+def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and the sums of their counts."""
+    keys = np.concatenate([k for k, _ in parts])
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    counts = np.concatenate([n for _, n in parts])[order]
+    return keys[first], np.add.reduceat(counts, first, dtype=np.uint64)
+
+
+def _send_counts(order: int, ranges: int):
+    """The n-grams of each group with their training counts, by range of keys."""
+    bounds = np.arange(ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
+
+    def packed(group: int, parts: list) -> pa.RecordBatch:
+        keys, counts = _counted(parts)
+        edges = [*np.searchsorted(keys, bounds), len(keys)]
+        rows = [(i, _pack(keys[a:b], counts[a:b]))
+                for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+        return pa.record_batch([pa.array([i for i, _ in rows], pa.int64()),
+                                pa.array([group] * len(rows), pa.int64()),
+                                pa.array([p for _, p in rows], pa.binary())],
+                               ["range", "group", "grams"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, parts = None, []
         for batch in batches:
             groups = batch.column("group").to_numpy()
             edges = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]
             for a, b in zip(edges[:-1], edges[1:]):
                 if a == b:
                     continue
-                for length in range(1, order + 1):
-                    keys = np.unique(np.concatenate([
-                        _ending(tokens, length)[place >= length - 1]
-                        for tokens, place, _ in _token_runs(batch.column("text")[a:b])]))
-                    yield pa.record_batch([pa.array(np.full(len(keys), groups[a])),
-                                           pa.array(keys.view(np.int64))], ["group", "key"])
+                if parts and groups[a] != last:
+                    yield packed(last, parts)
+                    parts = []
+                last, row = int(groups[a]), a
+                for tokens, place, begin in _token_runs(batch.column("text")[a:b]):
+                    sizes = np.diff(np.append(begin, len(tokens)))
+                    teaches = batch.column("teaches")[row:row + len(begin)].to_numpy(
+                        zero_copy_only=False)
+                    teaches = np.repeat(teaches, sizes).astype(np.uint8)
+                    row += len(begin)
+                    for length in range(1, order + 1):
+                        own = place >= max(1, length - 1)
+                        parts.append((_ending(tokens, length)[own], teaches[own]))
+        if parts:
+            yield packed(last, parts)
     return run
 
 
-def _read_texts(order: int, total: int, distinct: int):
-    """Read the texts of a group with the arcs and contexts found for it."""
+def _add_counts(sent: pa.Table) -> pa.Table:
+    """Add up one range of keys; every group gets the sums that differ from its own
+    counts.  The first row also holds the number of words and distinct words."""
+    parts = [_unpack(p.as_py()) for p in sent.column("grams")]
+    keys, sums = _counted(parts)
+    words = (keys & np.uint64(1) == 1) & (sums > 0)
+    rows = []
+    for own, counts in parts:
+        total = sums[np.searchsorted(keys, own)]
+        rows.append(_pack(own[total != counts], total[total != counts]))
+    none = [0] * (len(rows) - 1)
+    return pa.table([sent.column("group"), pa.array(rows, pa.binary()),
+                     pa.array([int(sums[words].sum()), *none], pa.int64()),
+                     pa.array([int(words.sum()), *none], pa.int64())],
+                    ["group", "grams", "words", "distinct"])
+
+
+def _walk(texts: Iterator[list[int]], start: int, arcs: dict[int, tuple[float, int]],
+          failures: dict[int, tuple[float, int]], size: int) -> list[float]:
+    """Sum of the log weights on the way of each text through the automaton."""
+    scores = []
+    for words in texts:
+        state, score = start, 0.0
+        for word in words:
+            while (arc := arcs.get(state * size + word)) is None:
+                weight, state = failures[state]
+                score += weight
+            weight, state = arc
+            score += weight
+        scores.append(score)
+    return scores
+
+
+def _read_texts(order: int, total: int, distinct: int, prior: float):
+    """Build the automaton of a group's texts from their counts and read them."""
+    def score(tokens: np.ndarray, place: np.ndarray, begin: np.ndarray,
+              keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        root = len(keys)  # other states are numbered like their n-grams
+        at = [np.searchsorted(keys, _ending(tokens, n)) for n in range(1, order + 1)]
+        at = [np.where(place >= n, a, root) for n, a in enumerate(at)]
+        seen = [counts[a] for a in at]
+        own = place > 0
+        chance = (seen[0] + 1) / (total + distinct + 1)
+        base = np.where(own, np.log10(chance), 0.0)
+        arcs: dict[int, tuple[float, int]] = {}
+        failures: dict[int, tuple[float, int]] = {}
+        for n in range(order):
+            context = np.full(len(tokens), root) if n == 0 else _before(at[n - 1])
+            if n:
+                trust = counts[context]
+                chance = np.where(trust > 0, (seen[n] + prior * chance) / (trust + prior), chance)
+            state = at[n] if n < order - 1 else at[n - 1] if n else np.full(len(tokens), root)
+            state = np.where(seen[n] > 0, state, root)
+            there = own & (seen[n] > 0) if n else own
+            arcs.update(zip((context[there] * (root + 1) + at[0][there]).tolist(),
+                            zip(np.log10(chance[there]).tolist(), state[there].tolist())))
+            if n < order - 1:
+                there = seen[n] > 0
+                shorter = at[n - 1][there] if n else np.full(int(there.sum()), root)
+                weight = np.log10(prior / (seen[n][there] + prior))
+                failures.update(zip(at[n][there].tolist(), zip(weight.tolist(), shorter.tolist())))
+        ends = [*begin[1:], len(tokens)]
+        start = int(at[0][0]) if order > 1 and seen[0][0] > 0 else root
+        words = (at[0][a + 1:b].tolist() for a, b in zip(begin, ends))
+        sums = [np.add.reduceat(v, begin, dtype=t) for v, t in (
+            (own, np.int64), (own & (seen[0] > 0), np.int64), (base, np.float64))]
+        return [*sums, np.array(_walk(words, start, arcs, failures, root + 1))]
+
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
-        keys = found.column("key").to_numpy().view(np.uint64)
-        by_key = np.argsort(keys)
-        # a last entry stands for all n-grams that are not kept
-        known = keys[by_key]
-        counts = np.append(found.column("n").to_numpy()[by_key], 0).astype(float)
-        used = np.append(found.column("used").to_numpy()[by_key], 0.0)
-
-        def find(wanted: np.ndarray) -> np.ndarray:
-            if not len(known):
-                return np.zeros(len(wanted), dtype=np.int64)
-            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-            return np.where(known[at] == wanted, at, len(known))
-        columns: list[list[np.ndarray]] = [[], [], [], []]
-        for tokens, place, begin in _token_runs(texts.column("text")):
-            at = find(tokens)
-            chance = (counts[at] + 1) / (total + distinct + 1)
-            own = place > 0
-            sums = [own, own & (counts[at] > 0), np.where(own, np.log10(chance), 0.0)]
-            for length in range(2, order + 1):
-                context = _before(at)
-                at = find(_ending(tokens, length))
-                seen = np.maximum(counts[context], 1)
-                # the backoff weight, and what the context's own arc adds to it
-                chance = np.where(place >= length - 1, chance * (1 - used[context] / seen)
-                                  + np.maximum(counts[at] - DISCOUNT, 0) / seen, chance)
-            sums.append(np.where(own, np.log10(chance), 0.0))
-            for column, values in zip(columns, sums):
-                column.append(np.add.reduceat(values, begin, dtype=(
-                    np.int64 if values.dtype == bool else np.float64)))
-        return pa.table([texts.column("doc_id"), *(pa.array(np.concatenate(c)) for c in columns)],
-                        ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        runs = list(_token_runs(texts.column("text")))
+        sizes = np.concatenate([np.diff(np.append(begin, len(tokens))) for tokens, _, begin in runs])
+        teaches = np.repeat(texts.column("teaches").to_numpy(), sizes).astype(np.uint8)
+        parts, row = [], 0
+        for tokens, place, _ in runs:
+            for n in range(order):
+                parts.append((_ending(tokens, n + 1),
+                              teaches[row:row + len(tokens)] * (place >= max(1, n))))
+            row += len(tokens)
+        keys, counts = _counted(parts)
+        for packed in found.column("grams"):
+            shared, sums = _unpack(packed.as_py())
+            counts[np.searchsorted(keys, shared)] = sums
+        counts = np.append(counts, 0).astype(float)  # the root has no context
+        columns = [np.concatenate(c) for c in zip(*(score(*r, keys, counts) for r in runs))]
+        return pa.table([texts.column("doc_id"), *map(pa.array, columns)],
+                        ["doc_id", "n_tokens", "n_known", "base_score", "score"]).filter(
+            texts.column("scored"))
     return run
 
 
-def score_texts(docs: DataFrame, training: DataFrame, order: int = 3,
-                min_count: int = MIN_COUNT) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column | DataFrame, order: int = 3,
+                prior: float = PRIOR) -> DataFrame:
     """Log10 probability of every text under a model of the training texts.
 
-    ``docs`` has ``doc_id, text``, ``training`` has ``text``; other columns are
+    ``docs`` has ``doc_id, text``; ``training`` is a condition that picks the
+    training texts among them, or another table with ``text``; other columns are
     ignored.  Words are runs of anything but white space, A-Z counting as a-z;
     the end of a text is one more word, so a null or empty text has one.
-    Returns one row per input row: ``doc_id, n_tokens, n_known`` (words that
+    Returns one row per row of ``docs``: ``doc_id, n_tokens, n_known`` (words that
     occur in training), ``train_tokens``, ``base_score`` (single words, add-one
     smoothing) and ``score`` (n-grams up to ``order``).  Without training texts
     every word has probability 1.
     """
-    if order < 1 or min_count < 1:
-        raise ValueError("order and min_count must be positive")
-    # tasks have counted what repeats, so rows are dealt out before they are added up
-    kept = written(training.select("text").mapInArrow(_count(order), "key long, context long, n long")
-                   .repartition("key").groupBy("key").agg(F.max("context").alias("context"), F.sum("n").alias("n"))
-                   .filter(F.col("context").isNull() | (F.col("n") >= min_count)), "ngrams")
-    sums = kept.filter("context is null").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("v")).first()
-    longer = kept.filter("context is not null").select(
-        F.col("context").alias("key"), F.lit(0).cast("long").alias("n"),
-        (F.col("n") - F.lit(DISCOUNT)).alias("used"))
-    model = (kept.select("key", "n", F.lit(0.0).alias("used")).unionAll(longer)
-             .groupBy("key").agg(F.sum("n").alias("n"), F.sum("used").alias("used")))
-
+    if order < 1 or prior <= 0:
+        raise ValueError("order and prior must be positive")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = written(docs.select("doc_id", "text").mapInArrow(
-        _group, f"doc_id {kind}, text string, group long"), "texts")
-    found = (texts.select("text", "group").mapInArrow(_wanted(order), "group long, key long")
-             .join(model, "key").select("group", "key", "n", "used"))
-    return texts.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(
-        _read_texts(order, sums.total, sums.v),
+    here = isinstance(training, Column)
+    rows = docs.select("doc_id", "text", F.coalesce(training if here else F.lit(False), F.lit(False))
+                       .alias("teaches"), F.lit(True).alias("scored"))
+    if not here:
+        rows = rows.unionAll(training.select(F.lit(None).cast(kind), "text", F.lit(True), F.lit(False)))
+    texts = written(rows.mapInArrow(
+        _group, f"doc_id {kind}, text string, teaches boolean, scored boolean, group long"), "texts")
+    ranges = max(1, texts.select("group").distinct().count())
+    counts = written(texts.select("text", "teaches", "group").mapInArrow(
+        _send_counts(order, ranges), "range long, group long, grams binary")
+        .groupBy("range").applyInArrow(
+            _add_counts, "group long, grams binary, words long, distinct long"), "counts")
+    sums = counts.agg(F.coalesce(F.sum("words"), F.lit(0)).alias("total"),
+                      F.coalesce(F.sum("distinct"), F.lit(0)).alias("v")).first()
+    return texts.groupBy("group").cogroup(counts.select("group", "grams").groupBy("group")).applyInArrow(
+        _read_texts(order, sums.total, sums.v, prior),
         f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double").select(
         "doc_id", "n_tokens", "n_known", F.lit(sums.total).cast("long").alias("train_tokens"),
         "base_score", "score")

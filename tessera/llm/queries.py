@@ -82,7 +82,7 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
-    return score_texts(docs, docs.filter(~held_out)).select(
+    return score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
 
