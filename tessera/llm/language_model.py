@@ -109,7 +109,7 @@ def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
 
 def _send_counts(order: int, ranges: int):
     """The n-grams of each group with their training counts, by range of keys."""
-    bounds = np.arange(ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
+    bounds = np.arange(ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
 
     def packed(group: int, parts: list) -> pa.RecordBatch:
         keys, counts = _counted(parts)
