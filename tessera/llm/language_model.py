@@ -34,7 +34,7 @@ PRIOR = 4.0
 #: Bytes of text that are counted and scored together (one longer text is alone).
 GROUP_BYTES = 8 << 20
 #: Bytes of text that one automaton reads (one longer text has its own).
-WALK_BYTES = 1 << 20
+WALK_BYTES = 1 << 18
 #: The end of a text counts as a word; it is also the context of the first one.
 END = np.uint64(0)
 
@@ -97,14 +97,17 @@ def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               [*batch.schema.names, "group"])
 
 
-def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and the sums of their counts."""
+def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the sums of their counts, and where each given key is among them."""
     keys = np.concatenate([k for k, _ in parts])
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    new = np.concatenate(([True], keys[1:] != keys[:-1]))
+    first = np.flatnonzero(new)
+    at = np.empty(len(keys), dtype=np.int64)
+    at[order] = np.cumsum(new) - 1
     counts = np.concatenate([n for _, n in parts])[order]
-    return keys[first], np.add.reduceat(counts, first, dtype=np.uint64)
+    return keys[first], np.add.reduceat(counts, first, dtype=np.uint64), at
 
 
 def _send_counts(order: int, ranges: int):
@@ -112,7 +115,7 @@ def _send_counts(order: int, ranges: int):
     bounds = np.arange(ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
 
     def packed(group: int, parts: list) -> pa.RecordBatch:
-        keys, counts = _counted(parts)
+        keys, counts, _ = _counted(parts)
         edges = [*np.searchsorted(keys, bounds), len(keys)]
         rows = [(i, _pack(keys[a:b], counts[a:b]))
                 for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
@@ -151,11 +154,10 @@ def _add_counts(sent: pa.Table) -> pa.Table:
     """Add up one range of keys; every group gets the sums that differ from its own
     counts.  The first row also holds the number of words and distinct words."""
     parts = [_unpack(p.as_py()) for p in sent.column("grams")]
-    keys, sums = _counted(parts)
+    keys, sums, at = _counted(parts)
     words = (keys & np.uint64(1) == 1) & (sums > 0)
     rows = []
-    for own, counts in parts:
-        total = sums[np.searchsorted(keys, own)]
+    for (own, counts), total in zip(parts, np.split(sums[at], np.cumsum([len(k) for k, _ in parts[:-1]]))):
         rows.append(_pack(own[total != counts], total[total != counts]))
     none = [0] * (len(rows) - 1)
     return pa.table([sent.column("group"), pa.array(rows, pa.binary()),
@@ -183,9 +185,8 @@ def _walk(texts: Iterator[list[int]], start: int, arcs: dict[int, tuple[float, i
 def _read_texts(order: int, total: int, distinct: int, prior: float):
     """Build the automaton of a group's texts from their counts and read them."""
     def score(tokens: np.ndarray, place: np.ndarray, begin: np.ndarray,
-              keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        root = len(keys)  # other states are numbered like their n-grams
-        at = [np.searchsorted(keys, _ending(tokens, n)) for n in range(1, order + 1)]
+              at: list[np.ndarray], counts: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+        root = len(counts) - 1  # other states are numbered like their n-grams
         at = [np.where(place >= n, a, root) for n, a in enumerate(at)]
         seen = [counts[a] for a in at]
         own = place > 0
@@ -200,11 +201,14 @@ def _read_texts(order: int, total: int, distinct: int, prior: float):
                 chance = np.where(trust > 0, (seen[n] + prior * chance) / (trust + prior), chance)
             state = at[n] if n < order - 1 else at[n - 1] if n else np.full(len(tokens), root)
             state = np.where(seen[n] > 0, state, root)
-            there = own & (seen[n] > 0) if n else own
+            last[at[n]] = np.arange(len(tokens))
+            once = last[at[n]] == np.arange(len(tokens))
+            # the arc of an n-gram stands where the n-gram occurs last
+            there = once & (place >= max(1, n)) & ((seen[n] > 0) | (n == 0))
             arcs.update(zip((context[there] * (root + 1) + at[0][there]).tolist(),
                             zip(np.log10(chance[there]).tolist(), state[there].tolist())))
             if n < order - 1:
-                there = seen[n] > 0
+                there = once & (seen[n] > 0)
                 shorter = at[n - 1][there] if n else np.full(int(there.sum()), root)
                 weight = np.log10(prior / (seen[n][there] + prior))
                 failures.update(zip(at[n][there].tolist(), zip(weight.tolist(), shorter.tolist())))
@@ -225,12 +229,15 @@ def _read_texts(order: int, total: int, distinct: int, prior: float):
                 parts.append((_ending(tokens, n + 1),
                               teaches[row:row + len(tokens)] * (place >= max(1, n))))
             row += len(tokens)
-        keys, counts = _counted(parts)
+        keys, counts, at = _counted(parts)
+        at = np.split(at, np.cumsum([len(k) for k, _ in parts[:-1]]))
         for packed in found.column("grams"):
             shared, sums = _unpack(packed.as_py())
             counts[np.searchsorted(keys, shared)] = sums
         counts = np.append(counts, 0).astype(float)  # the root has no context
-        columns = [np.concatenate(c) for c in zip(*(score(*r, keys, counts) for r in runs))]
+        last = np.zeros(len(counts), dtype=np.int64)
+        columns = [np.concatenate(c) for c in zip(*(
+            score(*r, at[i * order:(i + 1) * order], counts, last) for i, r in enumerate(runs)))]
         return pa.table([texts.column("doc_id"), *map(pa.array, columns)],
                         ["doc_id", "n_tokens", "n_known", "base_score", "score"]).filter(
             texts.column("scored"))
