@@ -36,7 +36,7 @@ FREQUENT = 32
 #: Frequent shingles of a prefix per class, about.
 CLASS_SIZE = 8
 #: 64-bit words of the bit map that stands for a set in quick comparisons.
-MAP_WORDS = 16
+MAP_WORDS = 32
 
 
 def _set_id(grams: np.ndarray) -> int:
