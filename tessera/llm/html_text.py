@@ -24,7 +24,9 @@ TRAINING_PAGES = 2000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)"
-    r"(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|[^<]+|<", re.S)
+    # a quote opens a value only after "="; one without an end runs to the end of the page
+    r"(?P<rest>(?:[^>=]|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?)*+)(?:>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)|[^<]+|<", re.S)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements whose content is markup or code, never text.
@@ -40,6 +42,8 @@ CLOSED_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "sp
                 "comments", "respond", "disqus", "share", "sharing", "social", "related",
                 "recommended", "widget", "toolbar", "search", "login", "contentinfo",
                 "complementary"}
+#: Those of them that mark what readers wrote.
+COMMENT_WORDS = {"comment", "comments", "respond", "disqus"}
 #: Closed elements that pages without an article element may put around everything.
 WRAPPERS = {"form", "header"}
 #: Elements that start the text after a closed element whose end is missing.
@@ -56,12 +60,19 @@ BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd",
           "tbody", "td", "tfoot", "th", "thead", "tr", "ul", *CLOSED}
 
 
+def _class_words(attributes: str) -> list[str]:
+    """The words of a tag's class, id and role."""
+    if "=" not in attributes:
+        return []
+    return [word for match in _ATTRIBUTE.findall(attributes)
+            for word in re.split(r"[^a-z]+", "".join(match).lower())]
+
+
 def _marks(name: str, attributes: str) -> list[str]:
     """The words of a tag's class, id and role that speak against an article."""
-    if name in ("html", "body", "article", "main") or "=" not in attributes:
+    if name in ("html", "body", "article", "main"):
         return []
-    return [word for match in _ATTRIBUTE.findall(attributes)
-            for word in re.split(r"[^a-z]+", "".join(match).lower()) if word in CLOSED_WORDS]
+    return [word for word in _class_words(attributes) if word in CLOSED_WORDS]
 
 
 class _Page:
@@ -99,9 +110,23 @@ class _Page:
             self.words.append(self.words[-1] + size)
         while self.open:
             self._pop()
-        self.article = max((i for i in self.ends if self.items[i][0] in ("article", "main")),
+        found = [i for i in sorted(self.ends) if self.items[i][0] in ("article", "main")]
+        self.article = max(self._not_comments(found) or found,
                            key=lambda i: (self.items[i][0] == "main", self.size(i)), default=None)
 
+    def _not_comments(self, found: list[int]) -> list[int]:
+        """The elements that are no reader's comment and stand in no block of comments."""
+        if not found:
+            return []
+        inside, until = set(), 0
+        for i in sorted(self.ends):
+            name, _, rest = self.items[i]
+            if name not in ("html", "body") and COMMENT_WORDS.intersection(_class_words(rest)):
+                until = max(until, self.ends[i])
+            if i < until:
+                inside.add(i)
+        return [i for i in found if i not in inside]
+
     def size(self, i: int) -> int:
         return self.words[self.ends[i]] - self.words[i]
 

@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import time
 import uuid
 
 import numpy as np
@@ -342,11 +343,21 @@ def test_later_mentions_of_a_person_get_the_same_surrogate(spark):
     "<form action=x><nav>Home</nav><div><p>The long story</p></div></form>",
     "<div><div class=ad>Buy</div><div><nav>Home</div><p>The long story</p></div>",
     "<body><nav><a href=x>Home</a><p>The long story</p></body>",
-    "<aside><article>Teaser</article></aside><article><p>The long story</p></article>"])
+    "<aside><article>Teaser</article></aside><article><p>The long story</p></article>",
+    "<article><p>The long story</p></article><section id=comments><article>A much longer reply of a reader"
+    "</article></section>",
+    "<article><p title=it's>The long story</p></article>"])
 def test_wrappers_and_missing_ends_keep_the_article(page):
     assert html_text.main_text(page, {}) == "The long story"
 
 
+def test_unclosed_tags_and_quotes_take_linear_time():
+    for end in ('"', '="'):
+        began = time.process_time()
+        html_text.main_text("<a b='c' " * 100_000 + end, {})
+        assert time.process_time() - began < 5
+
+
 def test_quality_learns_from_the_end_of_long_texts(spark):
     draw = random.Random(5)
 
