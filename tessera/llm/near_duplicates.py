@@ -37,6 +37,8 @@ FREQUENT = 32
 CLASS_SIZE = 8
 #: 64-bit words of the bit map that stands for a set in quick comparisons.
 MAP_WORDS = 32
+#: Documents under one key that one task compares with the others under it.
+TOGETHER = 512
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -251,17 +253,23 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     for _ in range(2):  # without those too different from all under their key
         mixed = (labelled.groupBy("key").agg(
             F.min("root").alias("lo"), F.max("root").alias("hi"), F.min("size").alias("smallest"),
-            F.max("most").alias("reach")).filter("lo != hi").drop("lo", "hi"))
-        labelled = written(labelled.join(mixed, "key").filter(
+            F.max("most").alias("reach"), F.count("*").alias("together"))
+            .filter("lo != hi").drop("lo", "hi"))
+        labelled = written(labelled.drop("together").join(mixed, "key").filter(
             "most >= smallest and size <= reach").drop("smallest", "reach"), "mixed")
-    labelled = labelled.join(sets.select("set_id", "bits"), "set_id")
-    others = labelled.select("key", *(F.col(c).alias(f"{c}_b") for c in
-                                      ("set_id", "size", "most", "root", "bits")))
+    # the bits are plain columns without nulls, so that the comparison compiles to short code
+    maps = [f"bits{i}" for i in range(MAP_WORDS)]
+    labelled = labelled.join(sets.select("set_id", *(
+        F.coalesce(F.get("bits", F.lit(i)), F.lit(0)).alias(c) for i, c in enumerate(maps))), "set_id")
+    # a long list is dealt over several tasks, each of which sees all of its partners
+    parts = F.ceil(F.col("together") / TOGETHER)
+    others = labelled.select("key", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
+                             *(F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "most", "root", *maps)))
+    labelled = labelled.withColumn("part", F.pmod(F.xxhash64("set_id"), parts))
     # a bit set in one map only stands for a shingle that one set lacks
-    differ = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i))))
-                 for i in range(MAP_WORDS))
+    differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in maps)
     alike = differ * (100 + percent) <= (F.col("size") + F.col("size_b")) * (100 - percent)
-    pairs = (labelled.join(others, "key")
+    pairs = (labelled.join(others, ["key", "part"])
              .filter("root < root_b and size <= most_b and size_b <= most").filter(alike)
              .select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b")).distinct())
     more = written(_verified(pairs, sets, percent), "similar")
