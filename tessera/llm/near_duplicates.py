@@ -37,6 +37,8 @@ FREQUENT = 32
 CLASS_SIZE = 8
 #: 64-bit words of the bit map that stands for a set in quick comparisons.
 MAP_WORDS = 32
+#: Bytes of text hashed at once, each of which takes about 50 bytes of memory meanwhile.
+HASHED_BYTES = 1 << 20
 #: Documents under one key that one task compares with the others under it.
 TOGETHER = 512
 
@@ -48,7 +50,7 @@ def _set_id(grams: np.ndarray) -> int:
 
 
 def _sets_of(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    for _, _, data, offsets in text_slices(texts):
+    for _, _, data, offsets in text_slices(texts, HASHED_BYTES):
         yield from shingle_sets(find_words(data, offsets), width)
 
 
@@ -78,7 +80,7 @@ def _first_postings(width: int, percent: int):
     linked set in ``_spare`` of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column("text")):
+            for _, _, data, offsets in text_slices(batch.column("text"), HASHED_BYTES):
                 grams, ids = [], []
                 for s in shingle_sets(find_words(data, offsets), width):
                     if len(s):
