@@ -19,8 +19,17 @@ SYSTEM = "system"
 TURN_END = "<|end|>\n"
 
 
+def _plain(text: Column) -> Column:
+    r"""``text`` with a backslash inside everything that reads as an end of a turn mark.
+
+    ``<|`` becomes ``<\|`` and ``|>`` becomes ``|\>``.  Marks that have backslashes
+    already get one more, so removing one gives the text back.
+    """
+    return F.regexp_replace(F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|"), r"\|(\\*)>", r"|\\$1>")
+
+
 def _header(message: Column) -> Column:
-    name = F.when(message["role"] == "user", F.concat(F.lit(" name="), message["name"]))
+    name = F.when(message["role"] == "user", F.concat(F.lit(" name="), _plain(message["name"])))
     return F.concat(F.lit("<|"), message["role"], F.coalesce(name, F.lit("")), F.lit("|>\n"))
 
 
@@ -46,7 +55,8 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     ``trained``, the character ranges that the speaker wrote.  A conversation
     is cut into parts of ``part_turns`` turn numbers; a speaker who is silent in
     a part still gets it, with an empty mask.  The system turns that open the
-    conversation stand at the head of every part.
+    conversation stand at the head of every part.  Turn marks in texts and names
+    are escaped, so what a speaker wrote never opens or ends a turn.
 
     Turns with equal numbers are ordered by speaker and text, and a turn repeated
     in full counts once.  Turns without a number come first.  A turn without a
@@ -57,7 +67,7 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
     rows = turns.select(
         "conv_id", F.coalesce(alone, F.lit(0)).alias("alone"), "turn", speaker.alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        _plain(F.coalesce("text", F.lit(""))).alias("text"),
         F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long").alias("part"))
     parts = rows.groupBy("conv_id", "alone", "part").agg(F.array_sort(F.collect_set(
         F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), F.col("speaker").alias("name"),

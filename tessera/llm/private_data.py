@@ -1,10 +1,11 @@
 r"""Replace personal data by surrogates of the same kind and format.
 
-Mail and network addresses, phone, card and account numbers, secrets and titled
-names are found by patterns.  Once a text names a person with a title, the words of
+Mail and network addresses, phone, card, account and social security numbers,
+secrets and titled names are found by patterns.  Once a text names a person with a title, the words of
 that name are replaced wherever else they stand in the text.  A surrogate follows from the entity and a key
 alone, so all mentions of an entity in a corpus get the same one.  Numbers are
 permuted within their length and keep their separators, so two never meet.
+Whoever knows the key can undo these permutations: keep it as secret as the texts.
 Names keep gender and script.  Before texts are rewritten, one aggregation over
 all entities checks that no two share a surrogate; if any do, the surrogates are
 drawn again from a larger range.
@@ -36,17 +37,27 @@ NO_NAMES = ["a", "an", "and", "as", "at", "but", "by", "for", "from", "has", "he
 EMAIL = (r"(?<![\p{L}\p{N}._%+'-])[\p{L}\p{N}._%+'-]++@"
          r"[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+")
 SECRET = (r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,128}(?![0-9A-Za-z])"
-          r"|(?<=(?:token|key|secret|password|passwd)\s?[:=]\s?[\"']?)[0-9A-Za-z+/_.-]{12,200}")
+          r"|(?<=(?:token|key|secret|password|passwd)\s?[:=]\s?[\"']?)[0-9A-Za-z+/_.-]{12,200}"
+          # a capitalised word may also open a list, so what follows must hold a digit
+          r"|(?<=(?i:token|key|secret|password|passwd)\s?[:=]\s?[\"']?)"
+          r"(?=[A-Za-z+/_.-]{0,199}\d)[0-9A-Za-z+/_.-]{12,200}")
 ADDRESS = (r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|[01]?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
            r"(?!\d|\.\d)")
+_HEX = "[0-9a-fA-F]{1,4}"
+LONG_ADDRESS = (rf"(?<![0-9A-Za-z:.])(?=[a-fA-F:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}"
+                rf"|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![0-9A-Za-z:])")
 ACCOUNT = r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,2})?(?![0-9A-Za-z])"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?!\d)"
+SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"
-         r"(?!\d)")
+         r"(?!\d)"
+         # with a country code in any grouping, and five pairs of digits
+         r"|(?<![\d+])\+(?=(?:[ .()-]{0,2}\d){8})\d{1,4}(?:[ .-]?\(?\d{2,12}\)?){1,5}(?!\d)"
+         r"|(?<![\d+.,-])0\d(?<gap>[ .-])\d{2}(?:\k<gap>\d{2}){3}(?![ .-]?\d)")
 NAME = r"\p{Lu}[\p{L}'-]++"
 _TITLED = rf"(?:(?:{_ALL_TITLES})\.? )++"
 PERSON = rf"(?<!\p{{L}}){_TITLED}(?:\p{{Lu}}\. ){{0,3}}{NAME}(?: (?:\p{{Lu}}\. )?{NAME}){{0,2}}"
-PATTERN = "|".join((EMAIL, SECRET, ADDRESS, ACCOUNT, CARD, PHONE, PERSON))
+PATTERN = "|".join((EMAIL, SECRET, ADDRESS, LONG_ADDRESS, ACCOUNT, CARD, SOCIAL_SECURITY, PHONE, PERSON))
 #: What every entity contains; texts without it are left alone.
 HINT = rf"@|\d\.?\d|[=:]|[0-9a-fA-F]{{32}}|(?:{_ALL_TITLES})\.? \p{{Lu}}"
 
@@ -67,8 +78,8 @@ def _word(seed: Column, syllables: int, script: str = "latin") -> Column:
     return F.concat(*parts)
 
 
-def _digits(text: Column) -> Column:
-    return F.regexp_replace(text, r"[^0-9]", "")
+def _digits(text: Column, among: str = "0-9") -> Column:
+    return F.regexp_replace(text, f"[^{among}]", "")
 
 
 def _permuted(digits: Column, key: str) -> Column:
@@ -83,11 +94,11 @@ def _permuted(digits: Column, key: str) -> Column:
     return digits
 
 
-def _refilled(text: Column, digits: Column) -> Column:
+def _refilled(text: Column, digits: Column, among: str = "0-9") -> Column:
     """``text`` with its digits replaced in order, separators kept."""
     return F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(
-        c.rlike("^[0-9]$"), F.substr(digits, F.length(_digits(F.substr(text, F.lit(1), i))) + 1,
-                                     F.lit(1))).otherwise(c)), "")
+        c.rlike(f"^[{among}]$"), F.substr(
+            digits, F.length(_digits(F.substr(text, F.lit(1), i), among)) + 1, F.lit(1))).otherwise(c)), "")
 
 
 def _other_address(text: Column, key: str) -> Column:
@@ -102,6 +113,23 @@ def _other_address(text: Column, key: str) -> Column:
                               for k in (3, 2, 1, 0)))
 
 
+def _other_long_address(text: Column, key: str) -> Column:
+    """A permutation of the hexadecimal digits, eight at a time, so that addresses
+    of one network stay together."""
+    digits, among = F.lower(_digits(text, "0-9a-fA-F")), "0-9a-fA-F"
+    parts = []
+    for i in range(4):
+        part = F.substr(digits, F.lit(8 * i + 1), F.lit(8))
+        size, other = F.length(part), part
+        for step in ("first", "second"):
+            factor = _number(key, f"{step} network {i}") % (1 << 30) | 1
+            value = (F.conv(other, 16, 10).cast("long") * factor
+                     + _number(key, f"{step} host {i}", 9)) % F.pow(F.lit(16.0), size).cast("long")
+            other = F.reverse(F.right(F.lpad(F.lower(F.hex(value)), 16, "0"), size))
+        parts.append(F.when(size > 0, other).otherwise(""))
+    return _refilled(text, _cased(F.concat(*parts), text), among)
+
+
 def _other_secret(text: Column, key: str) -> Column:
     drawn = F.concat(*(F.sha2(F.concat(F.lit(f"{key}/{i}/"), text), 256) for i in range(4)))
     drawn = F.substr(drawn, F.lit(1), F.length(text))
@@ -146,8 +174,10 @@ def _other_person(text: Column, key: str, syllables: int) -> Column:
 def _kind(entity: Column) -> Column:
     return (F.when(entity.contains("@"), "email").when(entity.rlike(f"^(?:{PERSON})$"), "person")
             .when(entity.rlike(f"^(?:{ADDRESS})$"), "address")
+            .when(entity.rlike(f"^(?:{LONG_ADDRESS})$"), "long address")
             .when(entity.rlike(f"^(?:{ACCOUNT})$"), "account")
             .when(entity.rlike(f"^(?:{CARD})$"), "card")
+            .when(entity.rlike(f"^(?:{SOCIAL_SECURITY})$"), "card")
             .when(entity.rlike(f"^(?:{PHONE})$"), "phone").otherwise("secret"))
 
 
@@ -176,6 +206,7 @@ def surrogate(entity: Column, key: str, draw: int = 0) -> Column:
     return (F.when(kind == "email", F.concat(local, F.lit("@"), domain, F.lit(".example.com")))
             .when(kind == "person", _other_person(entity, key, syllables))
             .when(kind == "address", _other_address(entity, key))
+            .when(kind == "long address", _other_long_address(entity, key))
             .when(kind == "account", _refilled(entity, account))
             .when(kind == "card", _refilled(entity, _permuted(digits, f"{key}/card")))
             .when(kind == "phone", _refilled(entity, phone))

@@ -7,6 +7,7 @@ and covers the whole table.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ from tessera.llm.source_mixing import mix_sources
 from tessera.llm.token_files import digest_token_ids, write_token_ids
 from tessera.session import table, work_dir
 
-#: Decides the surrogates of personal data; set it to a secret of your own.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "tessera")
+#: Decides the surrogates of personal data.  Without a secret of your own, every
+#: process draws another one and its surrogates differ from those of other runs.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
 #: Documents with a lower quality score are rejected.
 KEEP_SCORE = 0.3
 
