@@ -3,6 +3,10 @@
 A performer passes their score on to their co-stars, in proportion to the credits
 they share.  The shares go through the movies: a movie sums what its cast sends and
 every member takes the sum without their own part, so no pair of co-stars is built.
+
+Links are equally strong in both directions, so the equations are solved by conjugate
+gradients, which take far fewer passes over the credits than handing scores on until
+they settle.  Performers and movies are numbers meanwhile.
 """
 
 from __future__ import annotations
@@ -10,42 +14,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import written
 from tessera.operators.films import TITLE_KEY, cast_multiplicity
-from tessera.session import checkpoint_root
+
+
+def _received(links: DataFrame, given: DataFrame) -> DataFrame:
+    """``star, received``: what all members of a star's casts give per credit, times the
+    star's own credits; ``given`` has ``star, each``."""
+    pools = links.join(given, "star").groupBy("movie").agg(F.sum(F.col("m") * F.col("each")).alias("pool"))
+    return links.join(pools, "movie").groupBy("star").agg(
+        F.sum(F.col("m") * F.col("pool")).alias("received"))
 
 
 def costar_influence(roles: DataFrame, passed_on: float = 0.85,
                      tolerance: float = 0.001) -> DataFrame:
     """``star, score`` for every performer of a theatrical movie; scores sum to 1.
 
-    Every score is within ``tolerance`` of the exact solution: a round brings the
-    scores nearer by at least the factor ``passed_on``, so the sum of the last changes
-    bounds the sum of all that are still to come.
+    Every score is within the share ``tolerance`` of the exact solution.  What the
+    equations still lack is handed on like the base that everyone holds, so where it is
+    nowhere more than that share of the base, no score is further off.
     """
-    checkpoint_root(roles.sparkSession)
-    cast = cast_multiplicity(roles).select(F.struct(*TITLE_KEY).alias("movie"), "star", "m")
-    cast = cast.checkpoint()
-    sizes = cast.groupBy("movie").agg(F.sum("m").alias("size"))
-    links = cast.join(sizes, "movie").withColumn("weight", F.col("m") * (F.col("size") - F.col("m")))
-    totals = links.groupBy("star").agg(F.sum("weight").alias("total")).checkpoint()
-    links = (links.filter("weight > 0").join(totals, "star")
-             .select("movie", "star", "m", (F.col("m") / F.col("total")).alias("share")).checkpoint())
-    n, alone = totals.agg(F.count(F.lit(1)), F.count_if(F.col("total") == 0)).first()
+    cast = written(cast_multiplicity(roles).select(F.struct(*TITLE_KEY).alias("movie"), "star", "m"), "cast")
+    movies = written(cast.groupBy("movie").agg(F.sum("m").alias("size"))
+                     .withColumn("id", F.monotonically_increasing_id()), "movies")
+    links = written(cast.join(movies, "movie").select(
+        "star", F.col("id").alias("movie"), "m", (F.col("m") * (F.col("size") - F.col("m"))).alias("weight")), "links")
+    stars = written(links.groupBy("star").agg(
+        F.sum("weight").alias("total"),
+        F.sum(F.when(F.col("weight") > 0, F.col("m") * F.col("m"))).alias("own"))
+        .withColumn("id", F.monotonically_increasing_id()), "stars")
+    n, alone = stars.agg(F.count(F.lit(1)), F.count_if(F.col("total") == 0)).first()
     if not n:
-        return totals.select("star", F.lit(0.0).alias("score"))
+        return stars.select("star", F.lit(0.0).alias("score"))
+    links = written(links.filter("weight > 0").join(stars, "star")
+                    .select(F.col("id").alias("star"), "movie", "m"), "links")
     # performers without co-stars hold the same base each, so their sum is known
     lonely = alone / n
     to_all = lonely * (1 - passed_on) / (1 - passed_on * lonely)
     base = (1 - passed_on + passed_on * to_all) / n
-    # equal scores give every connected group the sum that it keeps in the solution
-    scores = totals.filter("total > 0").select("star", F.lit(base / (1 - passed_on)).alias("score"))
-    change = float("inf") if alone < n else 0.0
-    while change * passed_on / (1 - passed_on) > tolerance * base:
-        sent = links.join(scores, "star").withColumn("sent", F.col("score") * F.col("share"))
-        pools = sent.groupBy("movie").agg(F.sum("sent").alias("pool"))
-        taken = F.sum(F.col("m") * (F.col("pool") - F.col("sent")))
-        rounds = (sent.join(pools, "movie").groupBy("star", F.col("score").alias("before"))
-                  .agg((F.lit(base) + passed_on * taken).alias("score")).checkpoint())
-        change = rounds.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
-        scores = rounds.select("star", "score")
-    return scores.unionByName(totals.filter("total = 0").select("star", F.lit(base).alias("score")))
+
+    state = stars.filter("total > 0").select(
+        F.col("id").alias("star"), "total", "own", F.lit(0.0).alias("score"),
+        F.lit(base).alias("lack"), F.lit(base).alias("way"))
+    squares = F.sum(F.col("lack") * F.col("lack") / F.col("total"))
+    most, lacking = state.agg(F.coalesce(F.max("lack"), F.lit(0.0)), squares).first()
+    while most > tolerance * base:
+        each = F.col("way") / F.col("total")
+        received = _received(links, state.select("star", each.alias("each")))
+        state = written(state.join(received, "star").withColumn(
+            "change", F.col("way") - passed_on * (F.col("received") - F.col("own") * each)).drop("received"), "state")
+        step = lacking / state.agg(F.sum(F.col("change") * each)).first()[0]
+        state = state.select("star", "total", "own", (F.col("score") + step * F.col("way")).alias("score"),
+                             (F.col("lack") - step * F.col("change")).alias("lack"), "way")
+        most, left = state.agg(F.max(F.abs("lack")), squares).first()
+        state = state.withColumn("way", F.col("lack") + left / lacking * F.col("way"))
+        lacking = left
+    scores = state.select(F.col("star").alias("id"), "score")
+    return stars.join(scores, "id", "left").select("star", F.coalesce("score", F.lit(base)).alias("score"))

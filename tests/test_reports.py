@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import written
+from tessera.operators import influence
 from tessera.operators.events import burst_events
 from tessera.operators.influence import costar_influence
 from tessera.plans import reports as R
@@ -96,6 +98,22 @@ def test_influence_equals_the_dense_solution(spark):
     assert costar_influence(roles.limit(0)).count() == 0
 
 
+def test_influence_takes_no_more_passes_over_more_performers(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(influence, "written", lambda df, name: tables.append(name) or written(df, name))
+    draw = np.random.default_rng(6)
+    credits = [(f"m{draw.integers(12)}", f"s{int(draw.exponential(8))}") for _ in range(60)]
+    passes = []
+    for copies in (1, 200):
+        rows = [(f"{m} {i}", None, None, "THEATRICAL_MOVIE", f"{s} {i}") for m, s in credits for i in range(copies)]
+        tables.clear()
+        scores = costar_influence(spark.createDataFrame(
+            rows, "title string, year int, num string, type string, star string"))
+        assert abs(scores.agg(F.sum("score")).first()[0] - 1) < 1e-3
+        passes.append(tables.count("state"))
+    assert 0 < passes[0] == passes[1] <= 20
+
+
 def test_influence_covers_all_theatrical_performers(spark, sf01):
     scores = R.costar_influence(spark, sf01)
     stars = table(spark, sf01, "film_roles").filter(F.col("type") == "THEATRICAL_MOVIE").select("star").distinct()
