@@ -103,12 +103,13 @@ def _bit_map(grams: np.ndarray) -> np.ndarray:
 def _whole_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_sets_of(batch.column("text"), width))
-            yield pa.record_batch([pa.array([_set_id(s) for s in sets], pa.int64()),
-                                   pa.array([s.view(np.int64) for s in sets],
-                                            pa.list_(pa.int64())),
-                                   pa.array([_bit_map(s) for s in sets], pa.list_(pa.int64()))],
-                                  ["set_id", "grams", "bits"])
+            for _, _, data, offsets in text_slices(batch.column("text"), HASHED_BYTES):
+                sets = list(shingle_sets(find_words(data, offsets), width))
+                yield pa.record_batch([pa.array([_set_id(s) for s in sets], pa.int64()),
+                                       pa.array([s.view(np.int64) for s in sets],
+                                                pa.list_(pa.int64())),
+                                       pa.array([_bit_map(s) for s in sets], pa.list_(pa.int64()))],
+                                      ["set_id", "grams", "bits"])
     return run
 
 

@@ -57,6 +57,21 @@ class _Powers:
         return cls.up, cls.down
 
 
+#: Powers of the hash base (and of its inverse) within a run of bytes; those between the
+#: runs of a text are few, so no table as long as the text is kept.
+_RUN_BITS = 12
+_RUN = 1 << _RUN_BITS
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    steps = np.full(count, base % (1 << 64), dtype=np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+_RUN_UP, _RUN_DOWN = _powers(int(_BASE), _RUN), _powers(int(_INVERSE), _RUN)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -117,11 +132,16 @@ def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACE
     start = np.flatnonzero(is_word & ~before)
     after = np.concatenate((is_word[1:], [False])) & ~edge[1:]
     end = np.flatnonzero(is_word & ~after) + 1
-    up, down = _Powers.of(n + 1)
-    sums = np.empty(n + 1, dtype=np.uint64)
-    sums[0] = 0
-    np.cumsum(_BYTE_MIX[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start])
+    runs = -(-n // _RUN)
+    sums = np.zeros(runs * _RUN + 1, dtype=np.uint64)
+    np.take(_BYTE_MIX, data, out=sums[1:n + 1], mode="clip")
+    for terms, power in zip(sums[1:].reshape(runs, _RUN), _powers(pow(int(_BASE), _RUN, 1 << 64), runs)):
+        terms *= _RUN_UP
+        terms *= power
+    np.cumsum(sums, out=sums)
+    down = _powers(pow(int(_INVERSE), _RUN, 1 << 64), runs)[start >> _RUN_BITS]
+    down *= _RUN_DOWN[start & (_RUN - 1)]
+    hashes = mix((sums[end] - sums[start]) * down)
     return Words(np.searchsorted(start, offsets), start, end, hashes, data)
 
 
