@@ -10,9 +10,9 @@ probability 1 in every state.
 
 Every n-gram counts, however large the corpus, and no process holds the model.  Texts
 lie in groups of a few megabytes.  Each group sends its n-grams, sorted and packed, to
-the task that adds up their range of hashes, and gets back only the counts that
-differ from its own.  From these it builds the part of the automaton that its texts
-walk through.
+the task that adds up their range of hashes.  It gets back only how often the others
+have each of them, in the same order, since it can name its n-grams again.  From these
+it builds the part of the automaton that its texts walk through.
 """
 
 from __future__ import annotations
@@ -70,16 +70,15 @@ def _before(values: np.ndarray) -> np.ndarray:
     return np.concatenate((values[:1], values[:-1]))
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sorted keys as steps and their counts, byte plane by byte plane."""
-    planes = np.concatenate((np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint64)))
+def _pack(*columns: np.ndarray) -> bytes:
+    """Numbers byte plane by byte plane, so that their empty upper bytes vanish."""
+    planes = np.concatenate(columns).astype(np.uint64)
     return zstandard.compress(planes.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(8, -1)
-    steps, counts = np.split(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), 2)
-    return np.cumsum(steps, dtype=np.uint64), counts
+def _unpack(packed: pa.Scalar, columns: int = 1) -> list[np.ndarray]:
+    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), dtype=np.uint8).reshape(8, -1)
+    return np.split(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), columns)
 
 
 def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +116,7 @@ def _send_counts(order: int, ranges: int):
     def packed(group: int, parts: list) -> pa.RecordBatch:
         keys, counts, _ = _counted(parts)
         edges = [*np.searchsorted(keys, bounds), len(keys)]
-        rows = [(i, _pack(keys[a:b], counts[a:b]))
+        rows = [(i, _pack(np.diff(keys[a:b], prepend=np.uint64(0)), counts[a:b]))
                 for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
         return pa.record_batch([pa.array([i for i, _ in rows], pa.int64()),
                                 pa.array([group] * len(rows), pa.int64()),
@@ -151,33 +150,38 @@ def _send_counts(order: int, ranges: int):
 
 
 def _add_counts(sent: pa.Table) -> pa.Table:
-    """Add up one range of keys; every group gets the sums that differ from its own
-    counts.  The first row also holds the number of words and distinct words."""
-    parts = [_unpack(p.as_py()) for p in sent.column("grams")]
+    """Add up one range of keys; every group learns how often the other groups have each
+    of its own.  The first row also holds the number of words and distinct words."""
+    parts = [_unpack(p, 2) for p in sent.column("grams")]
+    parts = [(np.cumsum(steps, dtype=np.uint64), counts) for steps, counts in parts]
     keys, sums, at = _counted(parts)
     words = (keys & np.uint64(1) == 1) & (sums > 0)
-    rows = []
-    for (own, counts), total in zip(parts, np.split(sums[at], np.cumsum([len(k) for k, _ in parts[:-1]]))):
-        rows.append(_pack(own[total != counts], total[total != counts]))
+    totals = np.split(sums[at], np.cumsum([len(k) for k, _ in parts[:-1]]))
+    rows = [_pack(total - counts) for (_, counts), total in zip(parts, totals)]
     none = [0] * (len(rows) - 1)
-    return pa.table([sent.column("group"), pa.array(rows, pa.binary()),
+    return pa.table([sent.column("range"), sent.column("group"), pa.array(rows, pa.binary()),
                      pa.array([int(sums[words].sum()), *none], pa.int64()),
                      pa.array([int(words.sum()), *none], pa.int64())],
-                    ["group", "grams", "words", "distinct"])
+                    ["range", "group", "others", "words", "distinct"])
 
 
-def _walk(texts: Iterator[list[int]], start: int, arcs: dict[int, tuple[float, int]],
-          failures: dict[int, tuple[float, int]], size: int) -> list[float]:
-    """Sum of the log weights on the way of each text through the automaton."""
-    scores = []
+def _walk(texts: Iterator[list[int]], start: int, size: int, arcs: dict[int, int],
+          failures: dict[int, int], weights: list[float], states: list[int]) -> list[float]:
+    """Sum of the log weights on the way of each text through the automaton.
+
+    Both kinds of arcs are numbered; ``weights`` and ``states`` hold the weight of each
+    and the state to which it leads.
+    """
+    scores, find = [], arcs.get
     for words in texts:
         state, score = start, 0.0
         for word in words:
-            while (arc := arcs.get(state * size + word)) is None:
-                weight, state = failures[state]
-                score += weight
-            weight, state = arc
-            score += weight
+            while (arc := find(state * size + word)) is None:
+                arc = failures[state]
+                score += weights[arc]
+                state = states[arc]
+            score += weights[arc]
+            state = states[arc]
         scores.append(score)
     return scores
 
@@ -192,48 +196,74 @@ def _read_texts(order: int, total: int, distinct: int, prior: float):
         own = place > 0
         chance = (seen[0] + 1) / (total + distinct + 1)
         base = np.where(own, np.log10(chance), 0.0)
-        arcs: dict[int, tuple[float, int]] = {}
-        failures: dict[int, tuple[float, int]] = {}
-        for n in range(order):
-            context = np.full(len(tokens), root) if n == 0 else _before(at[n - 1])
-            if n:
-                trust = counts[context]
-                chance = np.where(trust > 0, (seen[n] + prior * chance) / (trust + prior), chance)
-            state = at[n] if n < order - 1 else at[n - 1] if n else np.full(len(tokens), root)
-            state = np.where(seen[n] > 0, state, root)
-            last[at[n]] = np.arange(len(tokens))
-            once = last[at[n]] == np.arange(len(tokens))
-            # the arc of an n-gram stands where the n-gram occurs last
-            there = once & (place >= max(1, n)) & ((seen[n] > 0) | (n == 0))
-            arcs.update(zip((context[there] * (root + 1) + at[0][there]).tolist(),
-                            zip(np.log10(chance[there]).tolist(), state[there].tolist())))
-            if n < order - 1:
-                there = once & (seen[n] > 0)
-                shorter = at[n - 1][there] if n else np.full(int(there.sum()), root)
-                weight = np.log10(prior / (seen[n][there] + prior))
-                failures.update(zip(at[n][there].tolist(), zip(weight.tolist(), shorter.tolist())))
+        chances = [chance]
+        for n in range(1, order):
+            trust = counts[_before(at[n - 1])]
+            chances.append(np.where(trust > 0, (seen[n] + prior * chances[-1]) / (trust + prior),
+                                    chances[-1]))
+        # texts take the arc of the longest context that has one, and fail down to it
+        taken = np.zeros(len(tokens), dtype=np.int64)
+        for n in range(1, order):
+            taken[(seen[n] > 0) & (taken == n - 1)] = n
+        next_taken = np.append(np.where(own[1:], taken[1:], order), order)
         ends = [*begin[1:], len(tokens)]
         start = int(at[0][0]) if order > 1 and seen[0][0] > 0 else root
-        words = (at[0][a + 1:b].tolist() for a, b in zip(begin, ends))
+
+        def walk(whole: bool) -> list[float]:
+            """Read the texts with all arcs, or with those only that they should take."""
+            arcs: dict[int, int] = {}
+            failures: dict[int, int] = {}
+            weights: list[float] = []
+            states: list[int] = []
+
+            def add(kind: dict[int, int], keys: np.ndarray, chance: np.ndarray, state: np.ndarray) -> None:
+                kind.update(zip(keys.tolist(), range(len(weights), len(weights) + len(keys))))
+                weights.extend(np.log10(chance).tolist())
+                states.extend(state.tolist())
+
+            def once(places: np.ndarray, grams: np.ndarray) -> np.ndarray:
+                """Of places with the same n-gram, the last."""
+                last[grams[places]] = places
+                return places[last[grams[places]] == places]
+
+            known = [np.where(c > 0, a, root) for a, c in zip(at, seen)]
+            nowhere = np.full(len(tokens), root)
+            for n in range(order):
+                there = own & ((seen[n] > 0) | (n == 0)) if whole else own & (taken == n)
+                there = once(np.flatnonzero(there), at[n])
+                context = _before(at[n - 1]) if n else nowhere
+                state = known[min(n, order - 2)] if order > 1 else nowhere
+                add(arcs, context[there] * (root + 1) + at[0][there], chances[n][there], state[there])
+                if n < order - 1:
+                    there = once(np.flatnonzero((seen[n] > 0) & (whole | (next_taken <= n))), at[n])
+                    shorter = known[n - 1] if n else nowhere
+                    add(failures, at[n][there], prior / (seen[n][there] + prior), shorter[there])
+            words = (at[0][a + 1:b].tolist() for a, b in zip(begin, ends))
+            return _walk(words, start, root + 1, arcs, failures, weights, states)
+
+        try:
+            scores = walk(False)
+        except KeyError:  # two n-grams share a hash, and a text took the way of the other
+            scores = walk(True)
         sums = [np.add.reduceat(v, begin, dtype=t) for v, t in (
             (own, np.int64), (own & (seen[0] > 0), np.int64), (base, np.float64))]
-        return [*sums, np.array(_walk(words, start, arcs, failures, root + 1))]
+        return [*sums, np.array(scores)]
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
         runs = list(_token_runs(texts.column("text")))
         sizes = np.concatenate([np.diff(np.append(begin, len(tokens))) for tokens, _, begin in runs])
         teaches = np.repeat(texts.column("teaches").to_numpy(), sizes).astype(np.uint8)
-        parts, row = [], 0
+        parts, own, row = [], [], 0
         for tokens, place, _ in runs:
             for n in range(order):
-                parts.append((_ending(tokens, n + 1),
-                              teaches[row:row + len(tokens)] * (place >= max(1, n))))
+                own.append(place >= max(1, n))
+                parts.append((_ending(tokens, n + 1), teaches[row:row + len(tokens)] * own[-1]))
             row += len(tokens)
         keys, counts, at = _counted(parts)
+        sent = np.zeros(len(keys), dtype=bool)
+        sent[at[np.concatenate(own)]] = True
+        counts[sent] += np.concatenate([_unpack(p)[0] for p in found.sort_by("range").column("others")])
         at = np.split(at, np.cumsum([len(k) for k, _ in parts[:-1]]))
-        for packed in found.column("grams"):
-            shared, sums = _unpack(packed.as_py())
-            counts[np.searchsorted(keys, shared)] = sums
         counts = np.append(counts, 0).astype(float)  # the root has no context
         last = np.zeros(len(counts), dtype=np.int64)
         columns = [np.concatenate(c) for c in zip(*(
@@ -271,11 +301,12 @@ def score_texts(docs: DataFrame, training: Column | DataFrame, order: int = 3,
     counts = written(texts.select("text", "teaches", "group").mapInArrow(
         _send_counts(order, ranges), "range long, group long, grams binary")
         .groupBy("range").applyInArrow(
-            _add_counts, "group long, grams binary, words long, distinct long"), "counts")
+            _add_counts, "range long, group long, others binary, words long, distinct long"), "counts")
     sums = counts.agg(F.coalesce(F.sum("words"), F.lit(0)).alias("total"),
                       F.coalesce(F.sum("distinct"), F.lit(0)).alias("v")).first()
-    return texts.groupBy("group").cogroup(counts.select("group", "grams").groupBy("group")).applyInArrow(
-        _read_texts(order, sums.total, sums.v, prior),
-        f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double").select(
+    return texts.groupBy("group").cogroup(
+        counts.select("range", "group", "others").groupBy("group")).applyInArrow(
+            _read_texts(order, sums.total, sums.v, prior),
+            f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double").select(
         "doc_id", "n_tokens", "n_known", F.lit(sums.total).cast("long").alias("train_tokens"),
         "base_score", "score")

@@ -2,20 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
+#: Settings under which tables are written.  Shuffle files leave the disk when a query
+#: ends, and a batch of rows goes to Python when it holds four runs of text, however
+#: long the texts are.
+_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(15 << 20),
+}
+
+
+@contextmanager
+def writing(spark: SparkSession) -> Iterator[None]:
+    """Keep what queries in the block hold in memory and leave on disk small."""
+    before = {key: spark.conf.get(key, None) for key in _WRITING}
+    for key, value in _WRITING.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor repeats no earlier work, and the planner knows the table's size.
+    executor repeats no earlier work, and the planner knows the table's size.  What was
+    shuffled to make the table leaves the disk at once.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with writing(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -9,6 +9,8 @@ import collections
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -61,3 +63,38 @@ def test_counts_of_other_groups_take_part(spark):
     want, _ = plain_scores(texts, [True, True, False, True], language_model.PRIOR)
     got = score_texts(docs, F.col("doc_id") != 2).orderBy("doc_id").collect()
     assert [r.score for r in got] == pytest.approx(want)
+
+
+def _in_groups(texts, teaches, groups):
+    """Counts sent, counts received and scores of each group, without Spark."""
+    docs = pa.table({"doc_id": range(len(texts)), "text": texts, "teaches": teaches,
+                     "scored": [True] * len(texts), "group": groups})
+    sent = pa.Table.from_batches(language_model._send_counts(3, 1)(iter(docs.to_batches())))
+    back = language_model._add_counts(sent)
+    total, distinct = back["words"][0].as_py(), back["distinct"][0].as_py()
+    read = language_model._read_texts(3, total, distinct, language_model.PRIOR)
+    tables = [read(docs.filter(np.array(groups) == g), back.filter(np.array(back["group"]) == g))
+              for g in sorted(set(groups))]
+    return sent, back, pa.concat_tables(tables)["score"].to_pylist()
+
+
+def test_groups_get_counts_without_the_ngrams():
+    # two groups of nearly the same words
+    draw = random.Random(1)
+    words = [f"word{i}" for i in range(3000)]
+    texts = [" ".join(draw.choices(words, k=200)) for _ in range(100)]
+    texts += [t.replace("word7", "word8") for t in texts]
+    sent, back, scores = _in_groups(texts, [True] * 200, [0] * 100 + [1] * 100)
+    assert scores == pytest.approx(plain_scores(texts, [True] * 200, language_model.PRIOR)[0])
+    assert back["others"].nbytes < 0.1 * sent["grams"].nbytes
+
+
+def test_ngrams_that_share_a_hash_leave_a_way_through(monkeypatch):
+    # so few different hashes that unknown n-grams look like known ones
+    exact = language_model._ending
+    monkeypatch.setattr(language_model, "_ending", lambda tokens, length: exact(tokens, length)
+                        & np.uint64(0xFFFFFFFFFFFFFFFF if length == 1 else 0x3FF00))
+    draw = random.Random(2)
+    texts = [" ".join(f"w{draw.randint(0, 400)}" for _ in range(30)) for _ in range(60)]
+    _, _, scores = _in_groups(texts, [i % 4 == 0 for i in range(60)], [i // 30 for i in range(60)])
+    assert all(math.isfinite(s) and s < 0 for s in scores)
