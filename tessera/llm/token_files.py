@@ -9,9 +9,11 @@ of one, and any reader of the store can decode blocks alone.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,27 +22,55 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.id_codec import decode_ids, encode_ids
+from tessera.llm.tables import writing
 from tessera.llm.words import find_words, text_slices
 
 #: Ids that a block gathers before it is closed (at the end of a document).
 BLOCK_IDS = 1 << 21
 #: Distinct words whose ids a Python process remembers.
-REMEMBERED = 1 << 21
+REMEMBERED = 1 << 20
 #: Words tokenized at once; the library keeps much more than the ids of each.
 BATCH_WORDS = 5000
 
+#: The rule of tokenizers whose tokens are parts of a run of letters (or an English
+#: ending after an apostrophe), of a digit, or of a run of other marks.
+_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LETTER, _DIGIT, _MARK, _APOSTROPHE = 1, 2, 3, 4  # other bytes, all non-ASCII ones too, are 0
+_KIND = np.zeros(256, dtype=np.uint8)
+_KIND[0x21:0x7F] = _MARK
+_KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
+_KIND[0x30:0x3A] = _DIGIT
+_KIND[ord("'")] = _APOSTROPHE
+#: Pairs of kinds between which no token of that rule lies, whatever stands around them.
+_PARTED = np.zeros(64, dtype=bool)
+_PARTED[[8 * a + b for a, b in (
+    (_LETTER, _DIGIT), (_LETTER, _MARK), (_LETTER, _APOSTROPHE), (_DIGIT, _LETTER), (_DIGIT, _MARK),
+    (_DIGIT, _APOSTROPHE), (_MARK, _LETTER), (_MARK, _DIGIT), (_APOSTROPHE, _DIGIT))]] = True
+
+
+def _parted(data: np.ndarray) -> np.ndarray:
+    """The bytes before which every text may be cut without changing its tokens."""
+    kind = _KIND[data]
+    cuts = np.zeros(len(data), dtype=bool)
+    cuts[1:] = _PARTED[(kind[:-1] << 3) | kind[1:]]
+    return cuts
+
 
 class WordTokenizer:
     """Ids of texts from a tokenizer whose tokens never cross white space.
 
     Each distinct word is tokenized once and its ids are then copied, which
-    gives the ids of the whole text.  Texts that may contain a special token
-    are tokenized directly.
+    gives the ids of the whole text.  If the tokenizer also parts letters, digits
+    and marks, so are the words, and far fewer of them are distinct.  Texts that
+    may contain a special token are tokenized directly.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        rule = json.loads(definition).get("pre_tokenizer") or {}
+        rules = rule.get("pretokenizers") or [rule]
+        self.parts = rules[0].get("pattern") == {"Regex": _RUNS}
         self.special = [t.content.encode() for t in
                         self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
@@ -52,29 +82,26 @@ class WordTokenizer:
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                hashes: np.ndarray) -> None:
+        """Tokenize those of some distinct words, in order of their hashes, that are new."""
         if len(self.known) > REMEMBERED:
             self._forget()
-        distinct, first = np.unique(hashes, return_index=True)
-        at = np.searchsorted(self.known, distinct)
-        new = np.ones(len(distinct), dtype=bool)
-        new[at < len(self.known)] = self.known[at[at < len(self.known)]] != distinct[at < len(self.known)]
-        distinct, first = distinct[new], first[new]
-        if not len(distinct):
+        at = np.searchsorted(self.known, hashes)
+        new = np.ones(len(hashes), dtype=bool)
+        new[at < len(self.known)] = self.known[at[at < len(self.known)]] != hashes[at < len(self.known)]
+        if not new.any():
             return
         raw = data.tobytes()
         words = [raw[a:b].decode("utf-8", "replace") for a, b in
-                 zip(starts[first].tolist(), ends[first].tolist())]
-        found = [e.ids for at in range(0, len(words), BATCH_WORDS) for e in
-                 self.tokenizer.encode_batch_fast(words[at:at + BATCH_WORDS], add_special_tokens=False)]
+                 zip(starts[new].tolist(), ends[new].tolist())]
+        found = [e.ids for i in range(0, len(words), BATCH_WORDS) for e in
+                 self.tokenizer.encode_batch_fast(words[i:i + BATCH_WORDS], add_special_tokens=False)]
         size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         begin = len(self.pool) + np.cumsum(size) - size
         self.pool = np.concatenate([self.pool, np.fromiter(
-            (i for ids in found for i in ids), dtype=np.int32, count=int(size.sum()))])
-        known = np.concatenate([self.known, distinct])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.begin = np.concatenate([self.begin, begin])[order]
-        self.size = np.concatenate([self.size, size])[order]
+            chain.from_iterable(found), dtype=np.int32, count=int(size.sum()))])
+        self.known = np.insert(self.known, at[new], hashes[new])
+        self.begin = np.insert(self.begin, at[new], begin)
+        self.size = np.insert(self.size, at[new], size)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of runs of texts laid end to end, and the size of each text."""
@@ -86,12 +113,13 @@ class WordTokenizer:
                 yield (np.array([i for ids in found for i in ids], dtype=np.int32),
                        np.array([len(ids) for ids in found], dtype=np.int64))
                 continue
-            words = find_words(data, offsets)
-            self._learn(data, words.start, words.end, words.hash)
-            at = np.searchsorted(self.known, words.hash)
-            size = self.size[at]
+            words = find_words(data, offsets, cuts=_parted(data) if self.parts else None)
+            distinct, first, place = np.unique(words.hash, return_index=True, return_inverse=True)
+            self._learn(data, words.start[first], words.end[first], distinct)
+            at = np.searchsorted(self.known, distinct)
+            size = self.size[at][place]
             ends = np.concatenate(([0], np.cumsum(size)))
-            ids = self.pool[np.repeat(self.begin[at] - ends[:-1], size) + np.arange(ends[-1])]
+            ids = self.pool[np.repeat(self.begin[at][place] - ends[:-1], size) + np.arange(ends[-1])]
             yield ids, np.diff(ends[words.first])
 
 
@@ -156,10 +184,12 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
     kind = docs.schema["doc_id"].dataType.simpleString()
     order = ["doc_id", F.xxhash64("text")]
-    (docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-     .mapInArrow(_pack(shared, end_id),
-                 f"block long, doc_ids array<{kind}>, sizes array<long>, ids binary")
-     .withColumn("part", F.spark_partition_id()).write.parquet(path))
+    blocks = (docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+              .mapInArrow(_pack(shared, end_id),
+                          f"block long, doc_ids array<{kind}>, sizes array<long>, ids binary")
+              .withColumn("part", F.spark_partition_id()))
+    with writing(docs.sparkSession):
+        blocks.write.parquet(path)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

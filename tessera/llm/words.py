@@ -115,10 +115,12 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES,
         row = last
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACED) -> Words:
+def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACED,
+               cuts: np.ndarray | None = None) -> Words:
     """Boundaries and hashes of the words in texts laid end to end in ``data``.
 
-    A-Z counts as a-z.  Words never cross from one text into the next.
+    A-Z counts as a-z.  Words never cross from one text into the next.  ``cuts``, if
+    given, marks the bytes at which a new word begins even inside another.
     """
     n = len(data)
     if not n:
@@ -127,6 +129,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACE
                      none.astype(np.uint64), data)
     is_word = inside[data]
     edge = np.zeros(n + 1, dtype=bool)
+    if cuts is not None:
+        edge[:-1] = cuts
     edge[offsets] = True
     before = np.concatenate(([False], is_word[:-1])) & ~edge[:-1]
     start = np.flatnonzero(is_word & ~before)
