@@ -8,21 +8,29 @@ run can be inspected or resumed between any two of them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm.near_duplicates import one_of_each_group
 from tessera.llm.phrase_index import without_phrases
 from tessera.llm.quality import labelled_texts, score_quality, train_quality
 from tessera.llm.queries import KEEP_SCORE, token_file_digest
 from tessera.llm.source_mixing import mix_sources
-from tessera.llm.tables import written
+from tessera.llm.tables import sent_if_small, written
 from tessera.session import table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier does not reject."""
+    """Documents that the classifier does not reject.
+
+    Only the keys of rejected texts are written; the documents never pass through Python
+    as a whole.
+    """
     model = train_quality(labelled_texts(docs, table(spark, sf_dir, "labels")))
-    scored = score_quality(docs, model, "quality_score")
-    return scored.filter(scored.quality_score >= KEEP_SCORE).select(*docs.columns)
+    keyed = docs.select("text", F.xxhash64("text").alias("text_key"))
+    rejected = written(score_quality(keyed, model).filter(F.col("score") < KEEP_SCORE)
+                       .select("text_key").distinct(), "rejected")
+    return (docs.withColumn("text_key", F.xxhash64("text"))
+            .join(sent_if_small(rejected), "text_key", "left_anti").select(*docs.columns))
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

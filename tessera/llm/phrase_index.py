@@ -25,6 +25,8 @@ from tessera.llm.words import ALPHANUMERIC, find_words, text_slices
 PASS_CHARS = 32_000_000
 #: Candidate starts checked at once within a task.
 CANDIDATES = 1 << 21
+#: Bytes of text hashed at once; of a shard, only the hashes stay in memory.
+HASHED_BYTES = 1 << 19
 
 
 class Phrases:
@@ -108,16 +110,25 @@ def find_phrases(first: np.ndarray, hashes: np.ndarray, phrases: Phrases,
     return start, width, item
 
 
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of some texts, and where those of each text begin."""
+    sizes, hashes = [np.zeros(1, dtype=np.int64)], []
+    for _, _, data, offsets in text_slices(texts, HASHED_BYTES):
+        words = find_words(data, offsets, ALPHANUMERIC)
+        sizes.append(np.diff(words.first))
+        hashes.append(words.hash)
+    return np.cumsum(np.concatenate(sizes)), np.concatenate(hashes)
+
+
 def _search(shared, misses: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = shared.value
         for batch in batches:
             n_words, spans, items = [], [], []
-            for a, b, data, offsets in text_slices(batch.column("text")):
-                words = find_words(data, offsets, ALPHANUMERIC)
-                first = words.first
+            for a, b, _, _ in text_slices(batch.column("text")):
+                first, hashes = _word_hashes(batch.column("text")[a:b])
                 n_words.extend(np.diff(first).tolist())
-                start, width, item = find_phrases(first, words.hash, phrases, misses)
+                start, width, item = find_phrases(first, hashes, phrases, misses)
                 own_spans: list[list] = [[] for _ in range(b - a)]
                 own_items: list[set] = [set() for _ in range(b - a)]
                 text = np.searchsorted(first, start, "right") - 1

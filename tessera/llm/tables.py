@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tessera.session import work_dir
 
 #: Settings under which tables are written.  Shuffle files leave the disk when a query
-#: ends, and a batch of rows goes to Python when it holds four runs of text, however
-#: long the texts are.
+#: ends, and a batch of rows goes to Python when it holds a run of text, however many
+#: rows that takes: a Python process keeps several times its largest batch.
 _WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(15 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(15 << 18),
 }
 
 

@@ -29,6 +29,8 @@ from tessera.llm.words import find_words, text_slices
 BLOCK_IDS = 1 << 21
 #: Distinct words whose ids a Python process remembers.
 REMEMBERED = 1 << 20
+#: Bytes of text encoded at once, each of which takes many bytes of memory meanwhile.
+ENCODED_BYTES = 1 << 20
 #: Words tokenized at once; the library keeps much more than the ids of each.
 BATCH_WORDS = 5000
 
@@ -105,7 +107,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of runs of texts laid end to end, and the size of each text."""
-        for a, b, data, offsets in text_slices(texts):
+        for a, b, data, offsets in text_slices(texts, ENCODED_BYTES):
             if any(token in memoryview(data).tobytes() for token in self.special):
                 strings = [t or "" for t in texts[a:b].to_pylist()]
                 found = [e.ids for e in

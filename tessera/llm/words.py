@@ -138,9 +138,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACE
     end = np.flatnonzero(is_word & ~after) + 1
     runs = -(-n // _RUN)
     sums = np.zeros(runs * _RUN + 1, dtype=np.uint64)
-    np.take(_BYTE_MIX, data, out=sums[1:n + 1], mode="clip")
-    for terms, power in zip(sums[1:].reshape(runs, _RUN), _powers(pow(int(_BASE), _RUN, 1 << 64), runs)):
-        terms *= _RUN_UP
+    for run, power in enumerate(_powers(pow(int(_BASE), _RUN, 1 << 64), runs)):
+        part = data[run << _RUN_BITS:(run + 1) << _RUN_BITS]
+        terms = sums[(run << _RUN_BITS) + 1:][:len(part)]
+        np.take(_BYTE_MIX, part, out=terms, mode="clip")
+        terms *= _RUN_UP[:len(part)]
         terms *= power
     np.cumsum(sums, out=sums)
     down = _powers(pow(int(_INVERSE), _RUN, 1 << 64), runs)[start >> _RUN_BITS]
