@@ -6,7 +6,7 @@ range by key range.  A pair that is frequent gets a number of its own, and the
 texts are coded again with these: two overlapping frequent phrases of k words side by
 side are one phrase of k + 1 words.  A phrase is never more frequent than its parts,
 so no frequent phrase is missed.  No task needs a dictionary of all phrases: each
-shard gets the numbers of its own words and pairs back by a join.
+shard gets the numbers of its own words and pairs back, as rows grouped with its text.
 """
 
 from __future__ import annotations
@@ -114,16 +114,20 @@ def _renumbered(codes: np.ndarray, opens: np.ndarray) -> bytes:
     return _without_lone((codes | np.where(opens, _OPENS, np.uint32(0)))[known])
 
 
-def _with_word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            codes = _load(batch.column("codes")[i])
-            found = batch.column("found")[i].values
-            local = codes & ~_OPENS
-            number = np.zeros(int(local.max()) + 1, dtype=np.uint32)
-            number[found.field("number").to_numpy()] = found.field("id").to_numpy()
-            yield pa.record_batch([batch.column("part").slice(i, 1), pa.array(
-                [_renumbered(number[local], (codes & _OPENS) != 0)], pa.binary())], ["part", "codes"])
+def _recoded(shard: pa.Table, codes: list[bytes]) -> pa.Table:
+    return pa.table([shard.column("part").slice(0, len(codes)), pa.array(codes, pa.binary())],
+                    ["part", "codes"])
+
+
+def _with_word_numbers(shard: pa.Table, found: pa.Table) -> pa.Table:
+    """Code a shard with the numbers of its frequent words; without any, it is left out."""
+    if not shard.num_rows or not found.num_rows:
+        return _recoded(shard, [])
+    codes = _load(shard.column("codes")[0])
+    local = codes & ~_OPENS
+    number = np.zeros(int(local.max()) + 1, dtype=np.uint32)
+    number[found.column("number").to_numpy()] = found.column("id").to_numpy()
+    return _recoded(shard, [_renumbered(number[local], (codes & _OPENS) != 0)])
 
 
 def _pairs(codes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,21 +181,19 @@ def _merge_pairs(bits: int, layout: Q.Layout, least: int):
 
 
 def _with_pair_numbers(bits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                codes = _load(batch.column("codes")[i])
-                found = batch.column("found")[i].values
-                keys = np.frombuffer(b"".join(found.field("pairs").to_pylist()), np.uint64)
-                ids = np.frombuffer(b"".join(found.field("ids").to_pylist()), np.int64)
-                order = np.argsort(keys)
-                keys, ids = keys[order], ids[order]
-                pairs, places = _pairs(codes, bits)
-                at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
-                new = np.zeros(len(codes), dtype=np.uint32)
-                new[places] = np.where(keys[at] == pairs, ids[at], 0)
-                yield pa.record_batch([batch.column("part").slice(i, 1), pa.array(
-                    [_renumbered(new, (codes & _OPENS) != 0)], pa.binary())], ["part", "codes"])
+    def run(shard: pa.Table, found: pa.Table) -> pa.Table:
+        if not shard.num_rows or not found.num_rows:
+            return _recoded(shard, [])
+        codes = _load(shard.column("codes")[0])
+        keys = np.frombuffer(b"".join(found.column("pairs").to_pylist()), np.uint64)
+        ids = np.frombuffer(b"".join(found.column("ids").to_pylist()), np.int64)
+        order = np.argsort(keys)
+        keys, ids = keys[order], ids[order]
+        pairs, places = _pairs(codes, bits)
+        at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
+        new = np.zeros(len(codes), dtype=np.uint32)
+        new[places] = np.where(keys[at] == pairs, ids[at], 0)
+        return _recoded(shard, [_renumbered(new, (codes & _OPENS) != 0)])
     return run
 
 
@@ -224,10 +226,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100,
     frequent = written(global_positions(frequent, [F.col("lang"), F.col("word")], "id")
                        .withColumn("id", F.col("id") + 1), "vocabulary")
     found = (words.join(sent_if_small(frequent.select("lang", "word", "id")), ["lang", "word"])
-             .groupBy("part")
-             .agg(F.collect_list(F.struct("number", "id")).alias("found")))
-    coded = written(shards.filter("codes is not null").select("part", "codes").join(found, "part")
-                    .mapInArrow(_with_word_numbers, _CODED), "coded")
+             .select(F.col("part").alias("shard"), "number", "id"))
+    coded = written(shards.filter("codes is not null").select("part", "codes").groupBy("part")
+                    .cogroup(found.groupBy("shard")).applyInArrow(_with_word_numbers, _CODED),
+                    "coded")
     blocks = max(1, -(-(totals.agg(F.sum("n")).first()[0] or 0) // MERGED_WORDS))
     level = frequent.select(F.lit(1).alias("size"), "id", "lang", F.col("word").alias("phrase"),
                             F.col("word").alias("last"), "count",
@@ -252,10 +254,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100,
             "phrases")
         levels.append(level)
         if size < longest:
-            found = (merged.filter("part is not null").groupBy("part")
-                     .agg(F.collect_list(F.struct("pairs", "ids")).alias("found")))
-            coded = written(coded.join(found, "part").mapInArrow(_with_pair_numbers(bits), _CODED),
-                            "coded")
+            found = merged.filter("part is not null").select(
+                F.col("part").alias("shard"), "pairs", "ids")
+            coded = written(coded.groupBy("part").cogroup(found.groupBy("shard"))
+                            .applyInArrow(_with_pair_numbers(bits), _CODED), "coded")
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.unionByName(level)

@@ -40,11 +40,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then start from files that every executor can read, so a lost
     executor repeats no earlier work, and the planner knows the table's size.  What was
-    shuffled to make the table leaves the disk at once.
+    shuffled to make the table leaves the disk at once.  Rows may hold megabytes, and
+    whole pages stand in memory: a page ends as soon as it is full, not after 100 rows.
     """
     path = work_dir(df.sparkSession, name)
     with writing(df.sparkSession):
-        df.write.parquet(path)
+        df.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

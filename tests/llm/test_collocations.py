@@ -11,9 +11,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import quotient_filter as Q
 from tessera.llm.collocations import collocations
+from tessera.llm.tables import written
 
 
 def plain_collocations(rows, least, top, longest=5):
@@ -66,6 +68,32 @@ def test_collocations_equal_plain_counters(spark, monkeypatch, merged_words):
     assert sorted(tuple(r) for r in got.collect()) == plain_collocations(rows, 8, 40)
 
 
+def test_numbers_of_a_shard_are_never_gathered_in_one_row(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return written(df, name)
+
+    monkeypatch.setattr("tessera.llm.collocations.written", recorded)
+    docs = spark.createDataFrame([("a b c " * 9, "en"), ("rare words", "en")], "text string, lang string")
+    assert collocations(docs, least=8).count()
+    assert plans and not [p for p in plans if "collect_list" in p]
+
+
+def test_pages_of_long_rows_stay_short(spark):
+    table = written(spark.range(0, 8, 1, 1).select(F.expr("repeat(uuid(), 60000)").alias("long")), "long")
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table.inputFiles()[0])
+    file = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+        jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration()))
+    try:
+        blocks = list(file.getFooter().getBlocks())
+        assert sum(file.readOffsetIndex(b.getColumns()[0]).getPageCount() for b in blocks) == 8
+    finally:
+        file.close()
+
+
 def test_no_words_give_no_phrases(spark):
     docs = spark.createDataFrame([(None, None), ("", "en")], "text string, lang string")
     assert collocations(docs).count() == collocations(docs.limit(0)).count() == 0
