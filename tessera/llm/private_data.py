op9_private_data: fail fast where no personal data can begin

Symptom: replacing personal data took most of its CPU time to search text that holds none.
Evidence: over 0.51 GB of documents the executors spent 1,679 CPU seconds; both passes over the text tried every title, and looked back for words such as "password", at almost every letter.
Fix: the patterns now test the next letter or the mark before it first, and skip the inside of words where only numbers can begin; what they match is unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1100 -> 479 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 9001 -> 3239 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 119 -> 43 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 518 -> 245 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -28,6 +28,8 @@ TITLES = {"f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mademoiselle", "M
           "m": ["Mr", "Mister", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Signor", "Господин"],
           "any": ["Dr", "Doctor", "Prof", "Professor", "Mx", "Доктор", "Профессор"]}
 _ALL_TITLES = "|".join(t for titles in TITLES.values() for t in titles)
+# Most places in a text fail at a look at the first letter and never try the whole list.
+_TITLE = rf"(?=[{''.join(sorted({t[0] for t in _ALL_TITLES.split('|')}))}])(?:{_ALL_TITLES})"
 #: Words that headlines capitalise after a name; they are not replaced elsewhere.
 NO_NAMES = ["a", "an", "and", "as", "at", "but", "by", "for", "from", "has", "he", "her", "his", "i",
             "in", "is", "it", "no", "not", "of", "on", "or", "she", "the", "they", "to", "was",
@@ -37,10 +39,12 @@ NO_NAMES = ["a", "an", "and", "as", "at", "but", "by", "for", "from", "has", "he
 EMAIL = (r"(?<![\p{L}\p{N}._%+'-])[\p{L}\p{N}._%+'-]++@"
          r"[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+")
 SECRET = (r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,128}(?![0-9A-Za-z])"
-          r"|(?<=(?:token|key|secret|password|passwd)\s?[:=]\s?[\"']?)[0-9A-Za-z+/_.-]{12,200}"
+          # the words are only looked for behind the mark that follows them
+          r"|(?<=[:=]\s?[\"']?)(?:"
+          r"(?<=(?:token|key|secret|password|passwd)\s?[:=]\s?[\"']?)[0-9A-Za-z+/_.-]{12,200}"
           # a capitalised word may also open a list, so what follows must hold a digit
           r"|(?<=(?i:token|key|secret|password|passwd)\s?[:=]\s?[\"']?)"
-          r"(?=[A-Za-z+/_.-]{0,199}\d)[0-9A-Za-z+/_.-]{12,200}")
+          r"(?=[A-Za-z+/_.-]{0,199}\d)[0-9A-Za-z+/_.-]{12,200})")
 ADDRESS = (r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|[01]?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
            r"(?!\d|\.\d)")
 _HEX = "[0-9a-fA-F]{1,4}"
@@ -55,11 +59,14 @@ PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,
          r"|(?<![\d+])\+(?=(?:[ .()-]{0,2}\d){8})\d{1,4}(?:[ .-]?\(?\d{2,12}\)?){1,5}(?!\d)"
          r"|(?<![\d+.,-])0\d(?<gap>[ .-])\d{2}(?:\k<gap>\d{2}){3}(?![ .-]?\d)")
 NAME = r"\p{Lu}[\p{L}'-]++"
-_TITLED = rf"(?:(?:{_ALL_TITLES})\.? )++"
+_TITLED = rf"(?:{_TITLE}\.? )++"
 PERSON = rf"(?<!\p{{L}}){_TITLED}(?:\p{{Lu}}\. ){{0,3}}{NAME}(?: (?:\p{{Lu}}\. )?{NAME}){{0,2}}"
-PATTERN = "|".join((EMAIL, SECRET, ADDRESS, LONG_ADDRESS, ACCOUNT, CARD, SOCIAL_SECURITY, PHONE, PERSON))
+_NUMBERS = rf"(?=[\d+(])(?:{CARD}|{SOCIAL_SECURITY}|{PHONE})"
+#: Any entity.  Behind a letter only numbers begin, so the inside of words is passed quickly.
+PATTERN = (rf"(?:(?<![A-Za-z])|(?=[\d+(]))(?:{EMAIL}|{SECRET}|(?=\d){ADDRESS}|{LONG_ADDRESS}|{ACCOUNT}"
+           rf"|{_NUMBERS}|{PERSON})")
 #: What every entity contains; texts without it are left alone.
-HINT = rf"@|\d\.?\d|[=:]|[0-9a-fA-F]{{32}}|(?:{_ALL_TITLES})\.? \p{{Lu}}"
+HINT = rf"[@=:\d]|{_TITLE}\.? \p{{Lu}}|[a-fA-F]{{32}}"
 
 _CONSONANTS = {"latin": "bdfghklmnprstvzj", "cyrillic": "бдфгхклмнпрствзж"}
 _VOWELS = {"latin": "aeio", "cyrillic": "аеио"}

@@ -17,6 +17,7 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import good_quality
@@ -26,7 +27,7 @@ from tessera.llm.fingerprints import add_fingerprint, likeness, with_next
 from tessera.llm.language_model import score_texts
 from tessera.llm.near_duplicates import one_of_each_group, similar_documents
 from tessera.llm.phrase_index import phrase_matches, without_phrases
-from tessera.llm.private_data import replace_private_data
+from tessera.llm.private_data import _entities, replace_private_data
 from tessera.llm.quality import labelled_texts, score_quality, train_quality
 from tessera.llm.queries import KEEP_SCORE
 from tessera.llm.source_mixing import mix_sources, repetition_rates
@@ -396,6 +397,20 @@ def test_long_addresses_and_numbers_stay_apart_and_keep_their_form(spark):
     assert len({g[1] for g in got}) == len({g[3] for g in got}) == 3000
 
 
+@pytest.mark.parametrize(("text", "found"), [
+    ("tel+15551234567", ["+15551234567"]), ("x(017) 555-7713", ["(017) 555-7713"]),
+    ("host10.0.0.1", ["10.0.0.1"]), ("n4111111111111111", ["4111111111111111"]),
+    ("aabbccddeeffaabbccddeeffaabbccdd", ["aabbccddeeffaabbccddeeffaabbccdd"]),
+    ("xaabbccddeeffaabbccddeeffaabbccdd", []), ("token='abcdefghijkl'", ["abcdefghijkl"]),
+    ("key :\tabcdefghijklm", ["abcdefghijklm"]), ("token  =  abcdefghijkl", []),
+    ("SECRET=abcdefghijkl", []), ("SECRET=abcdefghijk1", ["abcdefghijk1"]),
+    ("éMr Smith", []), ("(Mr Smith", ["Mr Smith"]), ("Госпожа Иванова", ["Госпожа Иванова"]),
+    ("", []), (None, [])])
+def test_entities_begin_behind_the_right_signs(spark, text, found):
+    got = spark.createDataFrame([(text,)], "text string").select(_entities(F.col("text"))).first()[0]
+    assert got == found
+
+
 def test_times_code_and_sums_are_no_private_data(spark):
     text = "At 12:30:45 std::min(a::b) gave 2024-01-02, +5 or 10 20 30 40 50. Key: Responsibilities"
     got = replace_private_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), "k").first()
