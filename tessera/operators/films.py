@@ -51,11 +51,14 @@ def cast_multiplicity(roles: DataFrame) -> DataFrame:
 
 def _distinct_star_pairs(mult: DataFrame) -> DataFrame:
     """Pairs of different stars of one cast with weight ``m_a * m_b``."""
-    a = mult.select(*TITLE_KEY, F.col("star").alias("star_a"), F.col("m").alias("m_a"))
-    b = mult.select(*[F.col(k).alias(f"__b_{k}") for k in TITLE_KEY],
-                    F.col("star").alias("star_b"), F.col("m").alias("m_b"))
-    cond = [a[k].eqNullSafe(b[f"__b_{k}"]) for k in TITLE_KEY] + [a["star_a"] < b["star_b"]]
-    return a.join(b, cond).select(*TITLE_KEY, "star_a", "star_b",
+    def side(s: str) -> DataFrame:
+        # both sides in the same form, so that Spark shuffles them once
+        return mult.select(*[F.col(k).alias(f"__{s}_{k}") for k in TITLE_KEY],
+                           F.col("star").alias(f"star_{s}"), F.col("m").alias(f"m_{s}"))
+
+    a, b = side("a"), side("b")
+    cond = [a[f"__a_{k}"].eqNullSafe(b[f"__b_{k}"]) for k in TITLE_KEY] + [a["star_a"] < b["star_b"]]
+    return a.join(b, cond).select(*[F.col(f"__a_{k}").alias(k) for k in TITLE_KEY], "star_a", "star_b",
                                   (F.col("m_a") * F.col("m_b")).alias("w"))
 
 
@@ -77,10 +80,11 @@ def costar_pairs(roles: DataFrame) -> DataFrame:
     return _expand(_distinct_star_pairs(cast_multiplicity(roles)))
 
 
-def cast_pairs(roles: DataFrame) -> DataFrame:
+def cast_pairs(roles: DataFrame, mult: DataFrame | None = None) -> DataFrame:
     """One row per position pair ``i < j`` of each sorted theatrical cast, so
-    a repeated star also pairs with themself."""
-    mult = cast_multiplicity(roles)
+    a repeated star also pairs with themself.  ``mult`` is the stored
+    :func:`cast_multiplicity` of ``roles``, if several jobs share it."""
+    mult = cast_multiplicity(roles) if mult is None else mult
     return _expand(_distinct_star_pairs(mult).unionByName(_self_pairs(mult)))
 
 
@@ -90,9 +94,10 @@ def costar_count(roles: DataFrame) -> DataFrame:
             .groupBy("star_a", "star_b").agg(F.sum("w").cast("long").alias("count")))
 
 
-def coactor_count(roles: DataFrame) -> DataFrame:
-    """Like :func:`costar_count` but counting cast position pairs, self-pairs included."""
-    mult = cast_multiplicity(roles)
+def coactor_count(roles: DataFrame, mult: DataFrame | None = None) -> DataFrame:
+    """Like :func:`costar_count` but counting cast position pairs, self-pairs
+    included.  ``mult`` is as in :func:`cast_pairs`."""
+    mult = cast_multiplicity(roles) if mult is None else mult
     return (_distinct_star_pairs(mult).unionByName(_self_pairs(mult))
             .groupBy("star_a", "star_b").agg(F.sum("w").cast("long").alias("count")))
 

@@ -87,11 +87,12 @@ def coactor_count_sorted(spark: SparkSession, data_dir: str,
     files; write the pairs sorted by rank (self-pairs included)."""
     out_dir = out_dir or work_dir(spark, "coactor-count")
     roles = _roles(spark, data_dir)
-    pairs = M.cast_pairs(roles).select(F.concat_ws("##", "star_a", "star_b").alias("value"))
+    checkpoint_root(spark)
+    mult = M.cast_multiplicity(roles).checkpoint()  # both the lines and the counts start from it
+    pairs = M.cast_pairs(roles, mult).select(F.concat_ws("##", "star_a", "star_b").alias("value"))
     pairs.write.text(f"{out_dir}/pairs")
     # the summed counts come from the weighted pairs, not by re-reading every line
-    checkpoint_root(spark)
-    counts = M.coactor_count(roles).checkpoint()
+    counts = M.coactor_count(roles, mult).checkpoint()
     line = F.concat_ws("\t", F.concat_ws("##", "star_a", "star_b"),
                        F.col("count").cast("string"))
     counts.select(line.alias("value")).write.text(f"{out_dir}/counts")

@@ -41,6 +41,19 @@ def test_scan_reads_only_needed_columns(spark):
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,THEATRICAL_MOVIE)]" in plan
 
 
+def test_casts_are_shuffled_once_for_both_stars_of_a_pair(spark, sf01):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = films.costar_count(spark, sf01)
+        pairs.collect()
+        plan = plan_text(pairs).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    by_title = [line for line in plan.splitlines() if "Exchange hashpartitioning(coalesce(" in line]
+    assert ["ReusedExchange" in line for line in by_title] == [False, True]
+
+
 # nodes that keep a table's row count and pass it on unchanged in kind
 _PASS_THROUGH = {"SortExec", "ProjectExec", "FilterExec", "ShuffleExchangeExec",
                  "ShuffleQueryStageExec", "AQEShuffleReadExec", "InputAdapter",
