@@ -30,6 +30,8 @@ _INSIDE = np.ones(256, dtype=bool)
 _INSIDE[[0x20, 0x09, *_ENDS]] = False
 _IS_END = np.zeros(256, dtype=np.int32)
 _IS_END[_ENDS] = 1
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 
 #: Quotient bits of a filter; a shard holds about half a million words.
 QUOTIENT = 19
@@ -53,12 +55,13 @@ def _load(stored: pa.Scalar) -> np.ndarray:
 
 
 def _word_strings(words, rows: np.ndarray) -> pa.Array:
+    """The words in ``rows``, A-Z as a-z."""
     start, size = words.start[rows], words.end[rows] - words.start[rows]
     ends = np.cumsum(size)
     at = np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
     offsets = np.concatenate(([0], ends)).astype(np.int32)
     return pa.Array.from_buffers(pa.string(), len(rows), [
-        None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(words.data[at].tobytes())])
+        None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(_LOWER[words.data[at]].tobytes())])
 
 
 def _code_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,8 +221,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100,
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     shards = written(texts.mapInArrow(
         _code_texts, f"{_CODED}, number long, lang string, word string, n long"), "shards")
-    lower = F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = shards.filter("codes is null").select("part", "number", "lang", lower.alias("word"), "n")
+    words = shards.filter("codes is null").select("part", "number", "lang", "word", "n")
     totals = written(words.groupBy("lang").agg(F.sum("n").alias("n")), "words")
     frequent = (words.groupBy("lang", "word").agg(F.sum("n").alias("count"))
                 .filter(F.col("count") >= least))

@@ -10,11 +10,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import quotient_filter as Q
-from tessera.llm.collocations import collocations
+from tessera.llm.collocations import _code_texts, collocations
 from tessera.llm.tables import written
 
 
@@ -115,3 +116,10 @@ def test_filters_keep_every_key_and_count(width, quotient, blocks):
         keys, counts = Q.merge(filters)
         got |= dict(zip(layout.restore(keys).tolist(), counts.tolist()))
     assert got == truth
+
+
+def test_words_of_a_shard_are_kept_in_lower_case():
+    batch = pa.record_batch([pa.array(["The ÄB the[Z", "", None]), pa.array(["en", "en", "de"])],
+                            ["text", "lang"])
+    rows = pa.Table.from_batches(_code_texts(iter([batch]))).to_pylist()
+    assert {(r["word"], r["n"]) for r in rows if r["word"]} == {("the", 1), ("Äb", 1), ("the[z", 1)}
