@@ -223,8 +223,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100,
         _code_texts, f"{_CODED}, number long, lang string, word string, n long"), "shards")
     words = shards.filter("codes is null").select("part", "number", "lang", "word", "n")
     totals = written(words.groupBy("lang").agg(F.sum("n").alias("n")), "words")
-    frequent = (words.groupBy("lang", "word").agg(F.sum("n").alias("count"))
-                .filter(F.col("count") >= least))
+    # written first, as sorting reads its input twice and few of all words are frequent
+    frequent = written(words.groupBy("lang", "word").agg(F.sum("n").alias("count"))
+                       .filter(F.col("count") >= least), "frequent")
     frequent = written(global_positions(frequent, [F.col("lang"), F.col("word")], "id")
                        .withColumn("id", F.col("id") + 1), "vocabulary")
     found = (words.join(sent_if_small(frequent.select("lang", "word", "id")), ["lang", "word"])
